@@ -117,7 +117,7 @@ def drop_seen(df: DataFrame, manifest_ids: DataFrame) -> DataFrame:
     kept.  Adaptive execution picks broadcast or sort-merge from runtime sizes.
     """
     seen = manifest_ids.select("ingest_date", "hour", "id")
-    return df.join(seen, ["ingest_date", "hour", "id"], "left_anti")
+    return df.join(seen, ["ingest_date", "hour", "id"], "left_anti").select(*df.columns)
 
 
 def conform_raw(records: DataFrame) -> DataFrame:

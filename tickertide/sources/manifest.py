@@ -41,3 +41,17 @@ def write_manifest(merged_ids: DataFrame, root: str) -> None:
         .partitionBy("ingest_date", "hour")
         .text(root)
     )
+
+
+def read_manifest_numbered(spark: SparkSession, root: str) -> DataFrame:
+    """Stored manifest lines with their 1-based line number in the hour's file.
+
+    Each hour's file is read whole by one task (an hour's id list is bounded
+    by one hour of collection) so that line positions are observed, not
+    derived.  The trailing newline does not make an extra line.
+    """
+    files = spark.read.schema(_TEXT_WITH_PARTITIONS).text(root, wholetext=True)
+    lines = F.split(F.regexp_replace("value", r"\n$", ""), "\n")
+    return files.select("ingest_date", "hour", F.posexplode(lines).alias("_pos", "id")).select(
+        "ingest_date", "hour", (F.col("_pos") + 1).cast("int").alias("line_no"), "id"
+    )
