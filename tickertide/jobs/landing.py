@@ -10,7 +10,10 @@ from tickertide.operators import ingest as op
 from tickertide.operators import landing as ld
 from tickertide.operators import manifest as mf
 from tickertide.plans.ingest import batch_records, new_records
+from tickertide.operators.models import stock_mentions
 from tickertide.plans.load import load_lines_to_raw
+from tickertide.plans.models import ensure_mart_table
+from tickertide.plans.models import upsert_mart_days as upsert
 from tickertide.sources import landing as lz
 from tickertide.sources import manifest as ms
 from tickertide.sources import raw_table as rt
@@ -108,3 +111,15 @@ def load_landing_to_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_lines_to_raw(spark, table(spark, tables_dir, "landing_lines"), location, quarantine_root)
 
 
+
+
+def upsert_mart_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the mart, load the landing lines into raw, then rewrite only the changed mart days."""
+    name, location = _seed_raw_table(spark, tables_dir, "upsert")
+    root = location.rsplit("/", 1)[0]
+    mart_location = f"{root}/mart"
+    mart_name = name.replace(_RAW_TABLE_PREFIX, "mart_")
+    ensure_mart_table(spark, mart_name, mart_location)
+    rt.materialize(stock_mentions(rt.read_raw(spark, location)), mart_location, "date")
+    lines = table(spark, tables_dir, "landing_lines")
+    return upsert(spark, location, lines, mart_name, mart_location, f"{root}/quarantine")

@@ -14,9 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertide import schemas
-from tickertide.operators.models import daily_mentions, stg_posts, stg_tickers, stock_mentions
+from tickertide.functions.time import created_date
+from tickertide.operators.ingest import conform_raw
+from tickertide.operators.landing import parse_landing
+from tickertide.operators.models import daily_mentions, stg_posts, stg_tickers
 from tickertide.operators.quality import TICKER_SHAPE
-from tickertide.sources.raw_table import materialize, read_model
+from tickertide.session import shared_dir
+from tickertide.sources.raw_table import materialize, overwrite_partition, read_model, read_raw
 
 
 @dataclass(frozen=True)
@@ -125,43 +129,100 @@ def build_models(spark: SparkSession, raw: DataFrame, store: ModelStore) -> Data
     return results
 
 
-def changed_post_ids(old_raw: DataFrame, new_raw: DataFrame) -> DataFrame:
-    """Post ids whose raw rows differ between two versions of the raw table.
+def changed_post_ids(old_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """Post ids whose raw rows differ between two versions of the same raw days.
 
-    Rows are compared as a multiset per id: an id is changed when some row
-    occurs a different number of times in the two versions.
+    Rows are compared as a multiset: an id is changed when one of its rows
+    occurs a different number of times in the two versions.  Both sides are
+    counted with a partial aggregation before the full outer join.
     """
-    cols = [c for c in schemas.RAW.fieldNames()]
-    a = old_raw.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_old"))
-    b = new_raw.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_new"))
-    diff = a.join(b, [a[c].eqNullSafe(b[c]) for c in cols], "full_outer").where(
+    cols = schemas.RAW.fieldNames()
+    a = old_rows.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_old"))
+    b = new_rows.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_new"))
+    cond = [a[c].eqNullSafe(b[c]) for c in cols]
+    diff = a.join(b, cond, "full_outer").where(
         ~F.coalesce(F.col("_old"), F.lit(0)).eqNullSafe(F.coalesce(F.col("_new"), F.lit(0)))
     )
     return diff.select(F.coalesce(a["id"], b["id"]).alias("id")).distinct()
 
 
-def affected_dates(old_raw: DataFrame, new_raw: DataFrame, changed_ids: DataFrame) -> DataFrame:
-    """Creation days of changed posts before and after the load: the mart days that can change."""
-    def days(raw: DataFrame) -> DataFrame:
-        posts = stg_posts(raw).select(F.col("reddit_id").alias("id"), F.col("created_date").alias("date"))
-        return posts.join(changed_ids, posts["id"].eqNullSafe(changed_ids["id"]), "left_semi").select("date")
+def _rows_of_ids(raw: DataFrame, ids: DataFrame) -> DataFrame:
+    """Raw rows of the given post ids (null ids match null)."""
+    keyed = ids.select(F.col("id").alias("_id")).distinct()
+    return raw.join(keyed, raw["id"].eqNullSafe(keyed["_id"]), "left_semi")
 
-    return days(old_raw).unionByName(days(new_raw)).distinct()
+
+def post_dates(raw: DataFrame, ids: DataFrame) -> DataFrame:
+    """Creation days of the given posts as the models see them (latest sighting wins).
+
+    Only the rows of those ids are deduplicated, so the cost follows the
+    changed posts, not the whole history.
+    """
+    return stg_posts(_rows_of_ids(raw, ids)).select(F.col("created_date").alias("date")).distinct()
 
 
 def mart_for_dates(raw: DataFrame, dates: DataFrame) -> DataFrame:
-    """The mart rows of the given creation days only."""
-    posts = stg_posts(raw)
-    kept = posts.join(dates, posts["created_date"].eqNullSafe(dates["date"]), "left_semi")
+    """The mart rows of the given creation days only.
+
+    A post's winning row is one of its rows, so only ids with some row
+    created on one of the days can land there; those ids are deduplicated
+    in full and then kept if their winning day is one of the days.
+    """
+    days = dates.select(F.col("date").alias("_date")).distinct()
+    row_days = raw.withColumn("_date", created_date("created_utc"))
+    ids = row_days.join(days, row_days["_date"].eqNullSafe(days["_date"]), "left_semi").select("id")
+    posts = stg_posts(_rows_of_ids(raw, ids))
+    kept = posts.join(days, posts["created_date"].eqNullSafe(days["_date"]), "left_semi")
     return daily_mentions(stg_tickers(kept))
 
 
-__all__ = [
-    "ModelStore",
-    "affected_dates",
-    "build_models",
-    "changed_post_ids",
-    "mart_for_dates",
-    "run_tests",
-    "stock_mentions",
-]
+def upsert_mart_days(
+    spark: SparkSession,
+    raw_location: str,
+    lines: DataFrame,
+    mart_table: str,
+    mart_location: str,
+    quarantine_root: str | None = None,
+) -> DataFrame:
+    """Load landing lines into the raw table, then rewrite only the mart days that can change.
+
+    The changed posts are found by comparing the reloaded raw days before
+    and after the load; their creation days before and after are the days
+    rewritten.  Days that end up without rows are cleared through the
+    table, every other mart day is left untouched.  Returns the stored mart.
+    """
+    shared_dir(spark)
+    parsed = parse_landing(lines)
+    new_rows = conform_raw(parsed.where("_valid").select(*schemas.LANDING_COLUMNS, "ingest_date")).checkpoint(eager=True)
+    # Loaded days are bounded by the batch's time span.
+    load_days = [r[0] for r in new_rows.select("ingest_date").distinct().collect()]
+    old_raw = read_raw(spark, raw_location)
+    old_rows = old_raw.where(F.col("ingest_date").isin(load_days)).checkpoint(eager=True)
+    changed = changed_post_ids(old_rows, new_rows).checkpoint(eager=True)
+    old_dates = post_dates(old_raw, changed).checkpoint(eager=True)
+    if quarantine_root is not None:
+        parsed.where("not _blank and not _valid").select(*lines.columns).write.mode("append").parquet(quarantine_root)
+    overwrite_partition(new_rows, raw_location)
+    new_raw = read_raw(spark, raw_location)
+    dates = old_dates.unionByName(post_dates(new_raw, changed)).distinct().checkpoint(eager=True)
+    fresh = mart_for_dates(new_raw, dates).checkpoint(eager=True)
+    overwrite_partition(fresh, mart_location, "date")
+    present = fresh.select(F.col("date").alias("_d")).distinct()
+    # Days left without any row: a handful at most, each cleared by a static overwrite.
+    emptied = dates.join(present, dates["date"].eqNullSafe(present["_d"]), "left_anti").collect()
+    for row in emptied:
+        if row["date"] is not None:
+            spark.sql(
+                f"INSERT OVERWRITE TABLE {mart_table} PARTITION (date = DATE'{row['date'].isoformat()}') "
+                "SELECT ticker, mentions, avg_sentiment, total_engagement FROM "
+                f"{mart_table} WHERE false"
+            )
+    return read_model(spark, mart_location, schemas.MART)
+
+
+def ensure_mart_table(spark: SparkSession, name: str, location: str) -> None:
+    """Register the date-partitioned mart table at ``location`` when absent."""
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} (ticker STRING, mentions BIGINT, avg_sentiment DOUBLE, "
+        f"total_engagement BIGINT, date DATE) USING parquet PARTITIONED BY (date) LOCATION '{location}'"
+    )
