@@ -211,15 +211,20 @@ def upsert_mart_days(
     # Days left without any row: a handful at most, each cleared by a static overwrite.
     emptied = dates.join(present, dates["date"].eqNullSafe(present["_d"]), "left_anti").collect()
     for row in emptied:
-        if row["date"] is not None:
-            spark.sql(
-                f"INSERT OVERWRITE TABLE {mart_table} PARTITION (date = DATE'{row['date'].isoformat()}') "
-                "SELECT ticker, mentions, avg_sentiment, total_engagement FROM "
-                f"{mart_table} WHERE false"
-            )
+        clear_mart_day(spark, mart_table, row["date"])
     return read_model(spark, mart_location, schemas.MART)
 
 
+def clear_mart_day(spark: SparkSession, mart_table: str, day) -> None:
+    """Remove every row of one mart day through the table (a static partition overwrite with no rows)."""
+    if day is None:
+        return
+    spark.sql(
+        f"INSERT OVERWRITE TABLE {mart_table} PARTITION (date = DATE'{day.isoformat()}') "
+        "SELECT CAST(NULL AS STRING), CAST(NULL AS BIGINT), CAST(NULL AS DOUBLE), CAST(NULL AS BIGINT) WHERE false"
+    )
+
+
 def ensure_mart_table(spark: SparkSession, name: str, location: str) -> None:
     """Register the date-partitioned mart table at ``location`` when absent."""
     spark.sql(

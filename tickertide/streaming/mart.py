@@ -9,11 +9,12 @@ the batch.  There is no cutoff for late creation days.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertide import schemas
-from tickertide.plans.models import mart_for_dates, post_dates
+from tickertide.plans.models import clear_mart_day, mart_for_dates, post_dates
 from tickertide.sources.raw_table import overwrite_partition, read_model
 from tickertide.streaming.common import file_stream, run_batches
 
@@ -38,8 +39,8 @@ def run_mart_stream(
     def history(exclude: int | None = None) -> DataFrame:
         try:
             h = spark.read.parquet(history_root)
-        except Exception:
-            return spark.createDataFrame([], schemas.RAW)
+        except AnalysisException:
+            return spark.createDataFrame([], schemas.RAW).select(*cols)
         if exclude is not None:
             h = h.where(F.col("batch_id") != exclude)
         return h.select(*cols)
@@ -54,12 +55,9 @@ def run_mart_stream(
         fresh = mart_for_dates(after, dates)
         overwrite_partition(fresh, mart_location, "date")
         present = fresh.select(F.col("date").alias("_d")).distinct()
+        # Days left without any row: a handful at most, each cleared through the table.
         for row in dates.join(present, dates["date"].eqNullSafe(present["_d"]), "left_anti").collect():
-            if row["date"] is not None:
-                spark.sql(
-                    f"INSERT OVERWRITE TABLE {mart_table} PARTITION (date = DATE'{row['date'].isoformat()}') "
-                    f"SELECT ticker, mentions, avg_sentiment, total_engagement FROM {mart_table} WHERE false"
-                )
+            clear_mart_day(spark, mart_table, row["date"])
 
     stream = file_stream(spark, src, schema, fmt, max_files_per_trigger)
     run_batches(stream, handle, checkpoint)
