@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickertide.functions.records import DEFAULT_HOST
 from tickertide.operators.ingest import first_per_key
@@ -38,9 +39,7 @@ def run_ingest_stream(
     its landing and manifest writes lands its records again, and the
     result keeps one row per (ingest_date, hour, id).
     """
-    schema = LISTING
-    for field in extra_schema or []:
-        schema = schema.add(field)
+    schema = T.StructType(list(LISTING.fields) + list(extra_schema or []))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         manifest = read_manifest_lines(spark, store.manifest_root)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickertide import schemas
 from tickertide.plans.models import clear_mart_day, mart_for_dates, post_dates
@@ -31,9 +32,7 @@ def run_mart_stream(
     extra_schema: list | None = None,
 ) -> DataFrame:
     """Keep the mart at ``mart_location`` equal to the mart of all raw rows seen; returns it."""
-    schema = schemas.RAW
-    for field in extra_schema or []:
-        schema = schema.add(field)
+    schema = T.StructType(list(schemas.RAW.fields) + list(extra_schema or []))
     cols = schemas.RAW.fieldNames()
 
     def history(exclude: int | None = None) -> DataFrame:
