@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertide.functions.text import extract_tickers, post_text, sentiment_label, sentiment_score
@@ -85,12 +85,6 @@ def stg_posts(raw: DataFrame) -> DataFrame:
     )
 
 
-def label_posts(posts: DataFrame, text: Column) -> DataFrame:
-    """Attach the keyword sentiment label and score computed from ``text``."""
-    label = sentiment_label(text)
-    return posts.withColumn("sentiment_label", label).withColumn("sentiment_score", sentiment_score("sentiment_label"))
-
-
 def stg_tickers(posts: DataFrame) -> DataFrame:
     """One row per ticker occurrence in each staged post, with the post's sentiment.
 
@@ -106,10 +100,21 @@ def stg_tickers(posts: DataFrame) -> DataFrame:
         sentiment_label(text).alias("sentiment_label"),
         extract_tickers(text).alias("_tickers"),
     )
-    return per_post.select(
+    # explode_outer plus a null filter: a plain explode makes the optimizer add a
+    # "tokens not empty" filter below the projection, which runs the token
+    # regex a second time per post.  Tokens are never null, so only posts
+    # without a token are removed.
+    exploded = per_post.select(
+        "reddit_id",
+        "created_date",
+        F.explode_outer("_tickers").alias("ticker"),
+        "engagement",
+        "sentiment_label",
+    )
+    return exploded.where(F.col("ticker").isNotNull()).select(
         "reddit_id",
         "created_date",
-        F.explode("_tickers").alias("ticker"),
+        "ticker",
         "engagement",
         "sentiment_label",
         sentiment_score("sentiment_label").alias("sentiment_score"),
@@ -138,11 +143,10 @@ def stock_mentions(raw: DataFrame) -> DataFrame:
 def explode_tickers(raw: DataFrame) -> DataFrame:
     """One row per token occurrence in each raw row, with its 1-based position in the text."""
     per_row = raw.select("id", "ingest_date", extract_tickers(post_text("title", "selftext")).alias("_tickers"))
-    return per_row.select(
-        "id",
-        "ingest_date",
-        F.posexplode("_tickers").alias("_pos", "ticker"),
-    ).select("id", "ingest_date", (F.col("_pos") + 1).cast("int").alias("pos"), "ticker")
+    exploded = per_row.select("id", "ingest_date", F.posexplode_outer("_tickers").alias("_pos", "ticker"))
+    return exploded.where(F.col("ticker").isNotNull()).select(
+        "id", "ingest_date", (F.col("_pos") + 1).cast("int").alias("pos"), "ticker"
+    )
 
 
 def tickers_per_row(raw: DataFrame) -> DataFrame:
