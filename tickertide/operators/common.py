@@ -19,3 +19,16 @@ def bounded_values(df: DataFrame, column: str, limit: int = MAX_INLINE_VALUES) -
     if len(rows) > limit:
         return None
     return sorted(r[0] for r in rows)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy text work when the input is under-partitioned.
+
+    A large scan already has at least as many partitions as cores and is
+    returned unchanged; a small table stored as one file would otherwise be
+    parsed by a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickertide.operators.common import spread
 from tickertide.schemas import (
     LANDING,
     LANDING_COLUMNS,
@@ -44,8 +45,9 @@ def parse_landing(lines: DataFrame, line_col: str = "line") -> DataFrame:
     declared JSON type for each value.
     """
     line = F.col(line_col)
-    v = F.try_parse_json(line)
-    staged = lines.withColumn("_v", v).withColumn("_keys", F.json_object_keys(line))
+    staged = spread(lines).select(
+        *lines.columns, F.try_parse_json(line).alias("_v"), F.json_object_keys(line).alias("_keys")
+    )
     vv = F.col("_v")
     checks = [
         vv.isNotNull(),
@@ -66,8 +68,16 @@ def parse_landing(lines: DataFrame, line_col: str = "line") -> DataFrame:
     for c in checks[1:]:
         valid = valid & F.coalesce(c, F.lit(False))
     blank = is_blank(line)
-    fields = [F.when(~blank & valid, F.try_variant_get(vv, f"$.{f.name}", f.dataType.simpleString())).alias(f.name) for f in LANDING.fields]
-    return staged.select(*lines.columns, blank.alias("_blank"), (~blank & valid).alias("_valid"), *fields)
+    # Validity is computed once per line in a projection; the generator below
+    # only refers to it.
+    checked = staged.select(*lines.columns, "_v", blank.alias("_blank"), (~blank & valid).alias("_valid"))
+    ok = F.col("_valid")
+    fields = [F.when(ok, F.try_variant_get(vv, f"$.{f.name}", f.dataType.simpleString())).alias(f.name) for f in LANDING.fields]
+    # The parsed values leave through a one-row generator: a later filter on
+    # _valid then stays above it instead of being pushed below the projection,
+    # where it would parse every line a second time.
+    parsed = F.struct(F.col("_blank"), ok, *fields)
+    return checked.select(*lines.columns, F.inline_outer(F.array(parsed)))
 
 
 def valid_records(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -86,24 +96,15 @@ def quarantine(lines: DataFrame) -> DataFrame:
 def landing_counts(lines: DataFrame) -> DataFrame:
     """Per landing hour: files, non-blank lines, valid records and distinct valid ids.
 
-    Everything but the distinct ids comes from one partial aggregation; the
-    distinct ids are reduced per (hour, id) first, so a hot id never
-    concentrates in one task.
+    One parse and one aggregation: Spark expands the two distinct counts so
+    that (hour, file) and (hour, id) pairs are reduced on the map side
+    before the final count per hour, and a hot id never lands whole in one
+    task.
     """
     parsed = parse_landing(lines).select("ingest_date", "hour", "file_name", "_blank", "_valid", "id")
-    keys = ["ingest_date", "hour"]
-    counts = parsed.groupBy(*keys).agg(
+    return parsed.groupBy("ingest_date", "hour").agg(
         F.count_distinct("file_name").alias("files"),
         F.count_if(~F.col("_blank")).alias("lines"),
         F.count_if(F.col("_valid")).alias("valid"),
-    )
-    ids = (
-        parsed.where(F.col("_valid") & F.col("id").isNotNull())
-        .select(*keys, "id")
-        .distinct()
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("ids"))
-    )
-    return counts.join(ids, keys, "left").select(
-        *keys, "files", "lines", "valid", F.coalesce(F.col("ids"), F.lit(0)).cast("long").alias("ids")
+        F.count_distinct(F.when(F.col("_valid"), F.col("id"))).alias("ids"),
     )

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tickertide.functions.text import extract_tickers, post_text, sentiment_label, sentiment_score
 from tickertide.functions.time import created_date, created_ts
+from tickertide.operators.common import spread
 
 # Order that picks the latest sighting of a post, every column descending with
 # nulls last.  Creation time alone ties for every sighting of one post, so
@@ -142,7 +143,7 @@ def stock_mentions(raw: DataFrame) -> DataFrame:
 
 def explode_tickers(raw: DataFrame) -> DataFrame:
     """One row per token occurrence in each raw row, with its 1-based position in the text."""
-    per_row = raw.select("id", "ingest_date", extract_tickers(post_text("title", "selftext")).alias("_tickers"))
+    per_row = spread(raw).select("id", "ingest_date", extract_tickers(post_text("title", "selftext")).alias("_tickers"))
     exploded = per_row.select("id", "ingest_date", F.posexplode_outer("_tickers").alias("_pos", "ticker"))
     return exploded.where(F.col("ticker").isNotNull()).select(
         "id", "ingest_date", (F.col("_pos") + 1).cast("int").alias("pos"), "ticker"
@@ -151,13 +152,13 @@ def explode_tickers(raw: DataFrame) -> DataFrame:
 
 def tickers_per_row(raw: DataFrame) -> DataFrame:
     """The token list of each raw row in text order, empty when there is none."""
-    return raw.select("id", "ingest_date", extract_tickers(post_text("title", "selftext")).alias("tickers"))
+    return spread(raw).select("id", "ingest_date", extract_tickers(post_text("title", "selftext")).alias("tickers"))
 
 
 def sentiment_per_row(raw: DataFrame) -> DataFrame:
     """Keyword sentiment label and score of each raw row."""
     label = sentiment_label(post_text("title", "selftext"))
-    return raw.select("id", "ingest_date", label.alias("sentiment_label")).withColumn(
+    return spread(raw).select("id", "ingest_date", label.alias("sentiment_label")).withColumn(
         "sentiment_score", sentiment_score("sentiment_label")
     )
 

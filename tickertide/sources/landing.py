@@ -19,11 +19,14 @@ def write_landing(records: DataFrame, root: str, codec: str = DEFAULT_CODEC) ->
     """Append records as UTF-8 JSON lines, one compressed file set per (ingest_date, hour).
 
     Explicit nulls are written, non-ASCII text is kept unescaped, and earlier
-    files stay in place.  Callers skip the call for an empty batch, so an
+    files stay in place.  Rows are rebalanced on the folder columns, so an
+    hour is written by one task (or a few, when it is too large for one)
+    instead of every task writing a small file into every hour.  Callers skip the call for an empty batch, so an
     empty batch writes nothing.
     """
     (
         records.select(*LANDING_COLUMNS, "ingest_date", "hour")
+        .hint("rebalance", "ingest_date", "hour")
         .write.mode("append")
         .partitionBy("ingest_date", "hour")
         .option("compression", codec)
