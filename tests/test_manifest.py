@@ -34,3 +34,11 @@ def test_reconcile(spark):
     listed = spark.createDataFrame([(D, "05", "b"), (D, "05", "c")], "ingest_date date, hour string, id string")
     got = sorted((r.id, r.status) for r in mf.reconcile_manifest(landed, listed).collect())
     assert got == [("a", "unlisted"), ("c", "unlanded")]
+
+
+def test_read_one_hour(spark, scratch):
+    root = f"{scratch}/m"
+    ids = spark.createDataFrame([(D, "05", "a"), (D, "06", "b")], "ingest_date date, hour string, id string")
+    ms.write_manifest(ids, root)
+    got = ms.read_manifest_lines(spark, root, ingest_date="2024-01-01", hour="06").collect()
+    assert [(r.hour, r.line) for r in got] == [("06", "b")]

@@ -205,9 +205,11 @@ def upsert_mart_days(
     overwrite_partition(new_rows, raw_location)
     new_raw = read_raw(spark, raw_location)
     dates = old_dates.unionByName(post_dates(new_raw, changed)).distinct().checkpoint(eager=True)
-    fresh = mart_for_dates(new_raw, dates).checkpoint(eager=True)
-    overwrite_partition(fresh, mart_location, "date")
-    present = fresh.select(F.col("date").alias("_d")).distinct()
+    overwrite_partition(mart_for_dates(new_raw, dates), mart_location, "date")
+    stored = read_model(spark, mart_location, schemas.MART)
+    present = stored.join(dates, stored["date"].eqNullSafe(dates["date"]), "left_semi").select(
+        F.col("date").alias("_d")
+    ).distinct()
     # Days left without any row: a handful at most, each cleared by a static overwrite.
     emptied = dates.join(present, dates["date"].eqNullSafe(present["_d"]), "left_anti").collect()
     for row in emptied:

@@ -12,8 +12,11 @@ from tickertide.schemas import MANIFEST_LINES, PARTITION_FIELDS
 _TEXT_WITH_PARTITIONS = T.StructType([T.StructField("value", T.StringType())] + PARTITION_FIELDS)
 
 
-def read_manifest_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Stored manifest lines per (ingest_date, hour); a missing store is empty."""
+def read_manifest_lines(spark: SparkSession, root: str, ingest_date=None, hour: str | None = None) -> DataFrame:
+    """Stored manifest lines per (ingest_date, hour); a missing store is empty.
+
+    Given ``ingest_date`` and/or ``hour``, only those folders are scanned.
+    """
     try:
         df = spark.read.schema(_TEXT_WITH_PARTITIONS).text(root)
         df.schema  # resolves the path now, so a missing store is caught here
@@ -21,6 +24,10 @@ def read_manifest_lines(spark: SparkSession, root: str) -> DataFrame:
         if "PATH_NOT_FOUND" not in str(e) and "Path does not exist" not in str(e):
             raise
         return spark.createDataFrame([], MANIFEST_LINES)
+    if ingest_date is not None:
+        df = df.where(F.col("ingest_date") == F.lit(ingest_date).cast("date"))
+    if hour is not None:
+        df = df.where(F.col("hour") == hour)
     return df.select("ingest_date", "hour", F.col("value").alias("line"))
 
 

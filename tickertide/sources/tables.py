@@ -75,3 +75,14 @@ def read_listing(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
     if fmt == "parquet":
         return read_checked(spark, path, schemas.LISTING)
     return spark.read.schema(schemas.LISTING).option("mode", "FAILFAST").format(fmt).load(path)
+
+
+def scan_table(spark: SparkSession, name_or_path: str, declared: T.StructType | None = None) -> DataFrame:
+    """Full scan of a catalog table or a Parquet folder, schema-checked when ``declared`` is given."""
+    if "/" in name_or_path:
+        df = spark.read.parquet(name_or_path)
+    else:
+        df = spark.table(name_or_path)
+    if declared is not None:
+        check_schema(df.schema, declared)
+    return df
