@@ -36,3 +36,14 @@ def sentiment_vs_price(spark: SparkSession, tables_dir: str) -> DataFrame:
 def created_days_per_ingest_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows per (load day, creation day): the mart days each load day touches."""
     return r.created_days_per_ingest_day(table(spark, tables_dir, "raw_posts"))
+
+
+def ticker_trend_7d(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ticker and day: mentions with trailing seven-day mentions and weighted sentiment."""
+    return r.ticker_trend(_mart(spark, tables_dir), 7)
+
+
+def community_ticker_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mentions and mean sentiment per community, ticker and creation day."""
+    posts = m.stg_posts(table(spark, tables_dir, "raw_posts"))
+    return r.community_mentions(posts, m.stg_tickers(posts))

@@ -56,3 +56,45 @@ def created_days_per_ingest_day(raw: DataFrame) -> DataFrame:
     return raw.groupBy("ingest_date", created_date("created_utc").alias("created_date")).agg(
         F.count(F.lit(1)).alias("rows")
     )
+
+
+def ticker_trend(mart: DataFrame, days: int = 7) -> DataFrame:
+    """Per ticker and mart day: mentions plus trailing ``days``-day mentions and weighted sentiment.
+
+    The trailing window covers calendar days (a day without mentions counts
+    as zero), so it is a range frame over the day number.  Each ticker's
+    window holds one row per day it was mentioned, however many mentions
+    that ticker has.
+    """
+    day_no = F.unix_date("date")
+    w = Window.partitionBy("ticker").orderBy(day_no).rangeBetween(-(days - 1), 0)
+    score_sum = F.round(F.col("avg_sentiment") * F.col("mentions"))
+    dated = mart.where(F.col("date").isNotNull())
+    return dated.select(
+        "ticker",
+        "date",
+        "mentions",
+        F.sum("mentions").over(w).cast("long").alias("mentions_7d"),
+        (F.sum(score_sum).over(w) / F.sum("mentions").over(w)).alias("avg_sentiment_7d"),
+    )
+
+
+def community_mentions(posts: DataFrame, tickers: DataFrame) -> DataFrame:
+    """Mentions and mean sentiment per (community, ticker, creation day).
+
+    Ticker occurrences carry the post id; the community comes from the
+    staged post.  Occurrences are first reduced to one row per (post,
+    ticker) with a count, so the join to posts moves far fewer rows than
+    there are occurrences.
+    """
+    per_post = tickers.groupBy("reddit_id", "ticker", "created_date", "sentiment_score").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    communities = posts.select("reddit_id", "subreddit")
+    joined = per_post.join(communities, per_post["reddit_id"].eqNullSafe(communities["reddit_id"]), "left").drop(
+        communities["reddit_id"]
+    )
+    return joined.groupBy("subreddit", "ticker", F.col("created_date").alias("date")).agg(
+        F.sum("_n").cast("long").alias("mentions"),
+        (F.sum(F.col("sentiment_score") * F.col("_n")) / F.sum("_n")).alias("avg_sentiment"),
+    )
