@@ -103,6 +103,10 @@ def ingest_batch(
     shared_dir(spark)
     records = batch_records(listing, communities, host, limit, min_engagement).checkpoint(eager=True)
     require(quality_report(records, INGEST_CHECKS))
+    # Only the batch's own landing days can hold a matching manifest entry; a
+    # batch spans few days, so the list prunes a partitioned manifest store.
+    batch_days = [r[0] for r in records.select("ingest_date").distinct().collect()]
+    manifest_lines = manifest_lines.where(F.col("ingest_date").isin(batch_days))
     landed = new_records(records, manifest_lines).checkpoint(eager=True)
     if landed.isEmpty():
         return landed

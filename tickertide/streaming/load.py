@@ -8,6 +8,7 @@ replaced in the raw table by all valid rows staged for that day so far.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +32,15 @@ def landing_line_stream(spark: SparkSession, src: str, max_files_per_trigger: in
     )
 
 
+def staged_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Staged raw rows under ``root`` (folders batch_id=/ingest_date=); none when absent."""
+    schema = T.StructType(list(schemas.RAW.fields) + [T.StructField("batch_id", T.LongType())])
+    try:
+        return spark.read.schema(schema).parquet(root).select(*schemas.RAW.fieldNames())
+    except AnalysisException:
+        return spark.createDataFrame([], schemas.RAW)
+
+
 def rebuild_models(spark: SparkSession, raw: DataFrame, store: ModelStore, results_root: str, batch_id: int) -> None:
     """Rebuild all three models from the raw table and record their test results for this batch."""
     materialize(stg_posts(raw), store.stg_posts, "created_date")
@@ -70,13 +80,15 @@ def run_load_stream(
             bad = parsed.where("not _blank and not _valid").select(*batch.columns)
             bad.write.mode("overwrite").parquet(f"{quarantine_root}/batch_id={batch_id}")
             valid = conform_raw(parsed.where("_valid").select(*schemas.LANDING_COLUMNS, "ingest_date"))
-            valid.write.mode("overwrite").parquet(f"{staging_root}/batch_id={batch_id}")
+            valid.write.mode("overwrite").partitionBy("ingest_date").parquet(f"{staging_root}/batch_id={batch_id}")
         finally:
             parsed.unpersist()
-        staged = spark.read.schema(schemas.RAW).parquet(staging_root).select(*schemas.RAW.fieldNames())
-        days = [r[0] for r in spark.read.parquet(f"{staging_root}/batch_id={batch_id}").select("ingest_date").distinct().collect()]
+        # The days one batch touches are few; each is rebuilt from the rows staged
+        # for it by every batch so far, reading only those day folders.
+        days = [r[0] for r in staged_rows(spark, f"{staging_root}/batch_id={batch_id}").select("ingest_date").distinct().collect()]
         if days:
-            overwrite_partition(staged.where(F.col("ingest_date").isin(days)), raw_location)
+            staged = staged_rows(spark, staging_root).where(F.col("ingest_date").isin(days))
+            overwrite_partition(staged, raw_location)
         if models is not None:
             rebuild_models(spark, read_raw(spark, raw_location), models, results_root, batch_id)
 
