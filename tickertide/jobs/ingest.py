@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickertide.jobs.common import table, work_dir
 from tickertide.operators import ingest as op
