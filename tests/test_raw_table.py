@@ -32,3 +32,18 @@ def test_read_listing_rejects_other_schema(spark, scratch):
     listing_df(spark, [listing_row("a")]).withColumn("score", __import__("pyspark.sql.functions", fromlist=["col"]).col("score").cast("int")).write.parquet(bad)
     with pytest.raises(SchemaMismatch):
         read_listing(spark, bad)
+
+
+def test_read_listing_json_fails_fast(spark, scratch):
+    good = f"{scratch}/captures"
+    listing_df(spark, [listing_row("a"), listing_row("b")]).write.json(good)
+    assert read_listing(spark, good, fmt="json").count() == 2
+    bad = f"{scratch}/bad_captures"
+    import os
+
+    os.makedirs(bad)
+    # Made-up capture line whose score is not a number.
+    with open(os.path.join(bad, "part.json"), "w") as f:
+        f.write('{"id": "a", "score": "many"}\n')
+    with pytest.raises(Exception):
+        read_listing(spark, bad, fmt="json").collect()

@@ -29,7 +29,8 @@ def sort_manifest(ids: DataFrame) -> DataFrame:
 
     Spark compares strings by UTF-8 bytes, which orders exactly like Unicode
     code points.  The window is partitioned by hour, so each hour sorts in
-    its own task.
+    its own task; an hour holds at most (communities x list limit x runs per
+    hour) ids, a bound set by configuration rather than data volume.
     """
     w = Window.partitionBy("ingest_date", "hour").orderBy("id")
     return ids.select("ingest_date", "hour", "id", F.row_number().over(w).cast("int").alias("position"))

@@ -36,7 +36,9 @@ def write_manifest(merged_ids: DataFrame, root: str) -> None:
 
     Only those hours' folders are replaced (dynamic partition overwrite);
     every other hour is untouched.  Each hour is written by one task, sorted
-    by id as strings, one id per line.
+    by id as strings, one id per line, so that the hour's list is one file.
+    That task's load is bounded by configuration, not by data volume: one
+    hour holds at most (communities x list limit x runs per hour) ids.
     """
     (
         merged_ids.select("ingest_date", "hour", "id")
