@@ -75,7 +75,8 @@ def test_write_read_round_trip(spark, scratch):
 
 
 def test_recompress_round_trip(spark, scratch):
-    lines = _lines(spark, extra=[""])
+    # Made-up damaged lines: a trailing and an inner carriage return stay inside their line.
+    lines = _lines(spark, extra=["", '{"id": "z"}\r', "{broken\rline"])
     src = f"{scratch}/src"
     lz.write_landing_lines(lines, src)
     back = lz.recompress_landing(spark, src, f"{scratch}/gz", "gzip")

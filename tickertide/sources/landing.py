@@ -41,7 +41,7 @@ def read_landing_lines(spark: SparkSession, root: str) -> DataFrame:
     Compressed files are decompressed by their extension.  ``line_no`` is not
     known from a distributed text scan; use the file name for provenance.
     """
-    df = spark.read.schema(_TEXT_WITH_PARTITIONS).text(root)
+    df = spark.read.schema(_TEXT_WITH_PARTITIONS).text(root, lineSep="\n")
     return df.select(
         "ingest_date",
         "hour",
@@ -75,9 +75,9 @@ def recompress_landing(spark: SparkSession, src: str, dst: str, codec: str = "gz
 
     Lines are copied as text, blank ones included; the source is only read.
     """
-    df = spark.read.schema(_TEXT_WITH_PARTITIONS).text(src)
+    df = spark.read.schema(_TEXT_WITH_PARTITIONS).text(src, lineSep="\n")
     df.write.mode("append").partitionBy("ingest_date", "hour").option("compression", codec).text(dst)
-    back = spark.read.schema(_TEXT_WITH_PARTITIONS).text(dst)
+    back = spark.read.schema(_TEXT_WITH_PARTITIONS).text(dst, lineSep="\n")
     return back.select("ingest_date", "hour", F.col("value").alias("line"))
 
 

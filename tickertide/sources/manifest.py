@@ -18,7 +18,7 @@ def read_manifest_lines(spark: SparkSession, root: str, ingest_date=None, hour:
     Given ``ingest_date`` and/or ``hour``, only those folders are scanned.
     """
     try:
-        df = spark.read.schema(_TEXT_WITH_PARTITIONS).text(root)
+        df = spark.read.schema(_TEXT_WITH_PARTITIONS).text(root, lineSep="\n")
         df.schema  # resolves the path now, so a missing store is caught here
     except AnalysisException as e:
         if "PATH_NOT_FOUND" not in str(e) and "Path does not exist" not in str(e):

@@ -15,9 +15,12 @@ def file_stream(
     schema: T.StructType,
     fmt: str,
     max_files_per_trigger: int | None = None,
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
     """A stream over files arriving under ``path``, oldest first, read with ``schema``."""
     reader = spark.readStream.schema(schema).format(fmt).option("latestFirst", "false")
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(path)

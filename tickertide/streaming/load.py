@@ -26,7 +26,7 @@ _LINES = T.StructType([T.StructField("value", T.StringType())] + schemas.PARTITI
 
 def landing_line_stream(spark: SparkSession, src: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Arriving landing files as lines with their folder and file."""
-    stream = file_stream(spark, src, _LINES, "text", max_files_per_trigger)
+    stream = file_stream(spark, src, _LINES, "text", max_files_per_trigger, {"lineSep": "\n"})
     return stream.select(
         "ingest_date", "hour", F.input_file_name().alias("file_name"), F.col("value").alias("line")
     )
