@@ -25,6 +25,11 @@ from tickertide.schemas import (
 
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
+# Marker appended after each line before parsing, written with a JSON escape
+# (the decoded value starts with the control character U+0001).
+_MARKER_JSON = "\\u0001end-of-line"
+_MARKER = "\u0001end-of-line"
+
 
 def _field_type(v: Column, field: str) -> Column:
     """JSON type of one top-level field: null when absent, 'VOID' for a JSON null."""
@@ -41,19 +46,25 @@ def parse_landing(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``_blank``, ``_valid`` and the nine typed landing fields to each line.
 
     The line must parse as exactly one JSON object (nothing but white space
-    after its closing brace, no repeated key), with only known keys and the
-    declared JSON type for each value.
+    around it, no repeated key), with only known keys and the declared JSON
+    type for each value.
     """
     line = F.col(line_col)
-    staged = spread(lines).select(
-        *lines.columns, F.try_parse_json(line).alias("_v"), F.json_object_keys(line).alias("_keys")
-    )
+    # The line is parsed as the first element of a two-element array whose
+    # second element is a fixed marker.  The variant parser ignores text after
+    # a complete value, so the marker is what proves that nothing but white
+    # space follows the object: "{...} }" or "{...}{...}" break the array.
+    wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit(f',"{_MARKER_JSON}"]')))
+    staged = spread(lines).select(*lines.columns, wrapped.alias("_w"))
+    w = F.col("_w")
+    whole = (F.variant_get(w, "$[1]", "string") == _MARKER) & F.variant_get(w, "$[2]", "variant").isNull()
+    objects = staged.select(*lines.columns, F.when(whole, F.variant_get(w, "$[0]", "variant")).alias("_v"))
     vv = F.col("_v")
+    keys = F.map_keys(F.try_variant_get(vv, "$", "map<string,variant>"))
     checks = [
         vv.isNotNull(),
-        F.col("_keys").isNotNull(),
-        line.rlike(r"\}[\p{IsWhite_Space}]*$"),
-        F.size(F.array_except(F.col("_keys"), F.array(*[F.lit(c) for c in LANDING_COLUMNS]))) == 0,
+        keys.isNotNull(),
+        F.size(F.array_except(keys, F.array(*[F.lit(c) for c in LANDING_COLUMNS]))) == 0,
     ]
     for f in LANDING_TEXT_FIELDS:
         t = _field_type(vv, f)
@@ -70,7 +81,7 @@ def parse_landing(lines: DataFrame, line_col: str = "line") -> DataFrame:
     blank = is_blank(line)
     # Validity is computed once per line in a projection; the generator below
     # only refers to it.
-    checked = staged.select(*lines.columns, "_v", blank.alias("_blank"), (~blank & valid).alias("_valid"))
+    checked = objects.select(*lines.columns, "_v", blank.alias("_blank"), (~blank & valid).alias("_valid"))
     ok = F.col("_valid")
     fields = [F.when(ok, F.try_variant_get(vv, f"$.{f.name}", f.dataType.simpleString())).alias(f.name) for f in LANDING.fields]
     # The parsed values leave through a one-row generator: a later filter on
