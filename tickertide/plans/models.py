@@ -192,8 +192,8 @@ def upsert_mart_days(
     table, every other mart day is left untouched.  Returns the stored mart.
     """
     shared_dir(spark)
-    parsed = parse_landing(lines)
-    new_rows = conform_raw(parsed.where("_valid").select(*schemas.LANDING_COLUMNS, "ingest_date")).checkpoint(eager=True)
+    parsed = parse_landing(lines).checkpoint(eager=True)
+    new_rows = conform_raw(parsed.where("_valid").select(*schemas.LANDING_COLUMNS, "ingest_date"))
     # Loaded days are bounded by the batch's time span.
     load_days = [r[0] for r in new_rows.select("ingest_date").distinct().collect()]
     old_raw = read_raw(spark, raw_location)
