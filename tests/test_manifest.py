@@ -42,3 +42,9 @@ def test_read_one_hour(spark, scratch):
     ms.write_manifest(ids, root)
     got = ms.read_manifest_lines(spark, root, ingest_date="2024-01-01", hour="06").collect()
     assert [(r.hour, r.line) for r in got] == [("06", "b")]
+
+
+def test_read_manifest_ids(spark, scratch):
+    root = f"{scratch}/m2"
+    ms.write_manifest(spark.createDataFrame([(D, "05", "a"), (D, "05", "b")], "ingest_date date, hour string, id string"), root)
+    assert sorted(r.id for r in ms.read_manifest(spark, root, hour="05").collect()) == ["a", "b"]

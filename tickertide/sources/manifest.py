@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickertide.operators.manifest import manifest_ids
 from tickertide.schemas import MANIFEST_LINES, PARTITION_FIELDS
 
 _TEXT_WITH_PARTITIONS = T.StructType([T.StructField("value", T.StringType())] + PARTITION_FIELDS)
@@ -31,6 +32,11 @@ def read_manifest_lines(spark: SparkSession, root: str, ingest_date=None, hour:
     return df.select("ingest_date", "hour", F.col("value").alias("line"))
 
 
+def read_manifest(spark: SparkSession, root: str, ingest_date=None, hour: str | None = None) -> DataFrame:
+    """The ids already landed per (ingest_date, hour): stripped, non-blank, distinct."""
+    return manifest_ids(read_manifest_lines(spark, root, ingest_date, hour))
+
+
 def write_manifest(merged_ids: DataFrame, root: str) -> None:
     """Replace the id list of each hour present in ``merged_ids`` with its sorted ids.
 

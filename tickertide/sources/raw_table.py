@@ -3,22 +3,28 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from tickertide import schemas
 
 
-def ensure_table(spark: SparkSession, name: str, location: str) -> DataFrame:
-    """Create the raw table at ``location`` when absent; an existing table is left as it is.
+def ensure_table(
+    spark: SparkSession,
+    name: str,
+    location: str,
+    schema: T.StructType = schemas.RAW,
+    partition_col: str = schemas.RAW_PARTITION,
+) -> DataFrame:
+    """Create a Parquet table at ``location`` when absent; an existing table is left as it is.
 
-    Returns one row per column: its type name in upper case and whether it is
-    the partition column.
+    By default this is the raw posts table, partitioned by its load day.
+    Returns one row per column: its type name in upper case and whether it
+    is the partition column.
     """
-    cols = ", ".join(
-        f"`{f.name}` {f.dataType.simpleString().upper()}" for f in schemas.RAW.fields
-    )
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in schema.fields)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
-        f"PARTITIONED BY ({schemas.RAW_PARTITION}) LOCATION '{location}'"
+        f"PARTITIONED BY ({partition_col}) LOCATION '{location}'"
     )
     return describe_table(spark, name)
 
