@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import Observation
 
 from fixtures import listing_df, listing_row
 from tickertide import schemas
@@ -73,7 +74,9 @@ def test_four_runs_scenario(spark, scratch):
     store = IngestStore(f"{scratch}/landing", f"{scratch}/manifests", f"{scratch}/raw")
     empty_manifest = spark.createDataFrame([], schemas.MANIFEST_LINES)
     listing = _runs(spark)
-    landed = ingest_batch(spark, listing, ["stocks"], empty_manifest, store)
+    observed = Observation("ingest")
+    landed = ingest_batch(spark, listing, ["stocks"], empty_manifest, store, observation=observed)
+    assert observed.get["records"] == 5 and observed.get["first_day"] == dt.date(2024, 1, 1)
     got = sorted((r.hour, r.id, r.run_id) for r in landed.collect())
     assert got == [("10", "a", 1), ("10", "b", 1), ("10", "c", 2), ("11", "a", 4), ("11", "d", 4)]
     manifest = read_manifest_lines(spark, store.manifest_root)

@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tickertide.functions.records import DEFAULT_HOST
@@ -92,13 +92,15 @@ def ingest_batch(
     limit: int = DEFAULT_LIMIT,
     min_engagement: int = DEFAULT_MIN_ENGAGEMENT,
     codec: str = DEFAULT_CODEC,
+    observation: Observation | None = None,
 ) -> DataFrame:
     """Run one ingest over ``listing`` (any number of runs) and return the landed records.
 
     Raises ``QualityError`` and writes nothing when the batch fails its
     checks.  An empty result writes nothing; a rerun over the same input
     with the extended manifest lands nothing.  The returned records keep
-    ``run_id`` and ``fetch_seq`` for per-run accounting.
+    ``run_id`` and ``fetch_seq`` for per-run accounting; an ``Observation``
+    receives the landed count and day range from the landing write.
     """
     shared_dir(spark)
     records = batch_records(listing, communities, host, limit, min_engagement).checkpoint(eager=True)
@@ -110,7 +112,7 @@ def ingest_batch(
     landed = new_records(records, manifest_lines).checkpoint(eager=True)
     if landed.isEmpty():
         return landed
-    write_landing(landed, store.landing_root, codec)
+    write_landing(landed, store.landing_root, codec, observation)
     hours = touched_hours(landed)
     previous = manifest_ids(manifest_lines).join(hours, ["ingest_date", "hour"], "left_semi")
     merged = merge_manifest(previous, landed).checkpoint(eager=True)

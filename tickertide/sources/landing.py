@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,15 +15,24 @@ DEFAULT_CODEC = "snappy"
 _TEXT_WITH_PARTITIONS = T.StructType([T.StructField("value", T.StringType())] + PARTITION_FIELDS)
 
 
-def write_landing(records: DataFrame, root: str, codec: str = DEFAULT_CODEC) -> None:
+def write_landing(records: DataFrame, root: str, codec: str = DEFAULT_CODEC, observation: Observation | None = None) -> None:
     """Append records as UTF-8 JSON lines, one compressed file set per (ingest_date, hour).
 
     Explicit nulls are written, non-ASCII text is kept unescaped, and earlier
     files stay in place.  Rows are rebalanced on the folder columns, so an
     hour is written by one task (or a few, when it is too large for one)
-    instead of every task writing a small file into every hour.  Callers skip the call for an empty batch, so an
+    instead of every task writing a small file into every hour.  Given an
+    ``Observation``, the record count and day range are collected by the
+    write itself, with no extra job.  Callers skip the call for an empty batch, so an
     empty batch writes nothing.
     """
+    if observation is not None:
+        records = records.observe(
+            observation,
+            F.count(F.lit(1)).alias("records"),
+            F.min("ingest_date").alias("first_day"),
+            F.max("ingest_date").alias("last_day"),
+        )
     (
         records.select(*LANDING_COLUMNS, "ingest_date", "hour")
         .hint("rebalance", "ingest_date", "hour")
