@@ -28,7 +28,12 @@ def spread(df: DataFrame) -> DataFrame:
     returned unchanged; a small table stored as one file would otherwise be
     parsed by a single task.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) leave the plan as it is.
+        return df
+    if partitions < cores:
         return df.repartition(cores)
     return df

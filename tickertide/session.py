@@ -22,15 +22,22 @@ def prepare(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's checkpoint folder; set to a fresh local folder only when unset."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    current = spark.sparkContext.getCheckpointDir()
+    try:
+        context = spark.sparkContext
+    except Exception:
+        # Spark Connect: the server's setting is all there is.
+        if not configured:
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder") from None
+        return configured.rstrip("/")
+    current = context.getCheckpointDir()
     if configured:
         if not current:
-            spark.sparkContext.setCheckpointDir(configured)
+            context.setCheckpointDir(configured)
         return configured.rstrip("/")
     if current:
         return current.rstrip("/")
     local = tempfile.mkdtemp(prefix="tickertide-")
-    spark.sparkContext.setCheckpointDir(local)
+    context.setCheckpointDir(local)
     return local
 
 
