@@ -92,3 +92,34 @@ def test_mart_stream_equals_batch(spark, scratch):
     ensure_mart_table(spark, "mart_s1", f"{scratch}/mart")
     out = run_mart_stream(spark, f"{scratch}/src/*", f"{scratch}/history", "mart_s1", f"{scratch}/mart", f"{scratch}/ck")
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, stock_mentions(raw).collect()))
+
+
+def test_ingest_stream_restart_loses_no_run(spark, scratch):
+    runs = _capture_runs(spark)
+    _write_in_order(runs[:2], f"{scratch}/src")
+    store = IngestStore(f"{scratch}/landing", f"{scratch}/manifests", f"{scratch}/raw")
+    first = run_ingest_stream(spark, f"{scratch}/src/*", ["stocks"], store, f"{scratch}/ck")
+    assert first.count() == 3
+    # The rest of the runs arrive after a stop; the same checkpoint resumes after the first two.
+    base = time.time() + 10
+    for k, df in enumerate(runs[2:]):
+        folder = f"{scratch}/src/part{k + 2:03d}"
+        df.coalesce(1).write.parquet(folder)
+        for f in os.listdir(folder):
+            os.utime(os.path.join(folder, f), (base + k, base + k))
+    again = run_ingest_stream(spark, f"{scratch}/src/*", ["stocks"], store, f"{scratch}/ck")
+    got = sorted((r.hour, r.id) for r in again.collect())
+    assert got == [("10", "a"), ("10", "b"), ("10", "c"), ("11", "a"), ("11", "c"), ("14", "a"), ("14", "d")]
+
+
+def test_load_stream_restart_neither_loses_nor_repeats(spark, scratch):
+    d1 = dt.date(2024, 1, 1)
+    line = '{{"id": "{0}", "title": "GME", "ups": 1, "num_comments": 0, "engagement": 1, "created_utc": 1704067200.0}}'
+    src, location = f"{scratch}/landing", f"{scratch}/raw"
+    rt.ensure_table(spark, "raw_s2", location)
+    _lines_df(spark, [(line.format("y1"), d1, "10")]).write.mode("append").partitionBy("ingest_date", "hour").text(src)
+    args = (spark, src, location, f"{scratch}/staging", f"{scratch}/q", f"{scratch}/ck")
+    assert [r.id for r in run_load_stream(*args).collect()] == ["y1"]
+    _lines_df(spark, [(line.format("y2"), d1, "11")]).write.mode("append").partitionBy("ingest_date", "hour").text(src)
+    out = run_load_stream(*args).collect()
+    assert sorted(r.id for r in out) == ["y1", "y2"]
