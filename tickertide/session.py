@@ -20,7 +20,11 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder; set to a fresh local folder only when unset."""
+    """The cluster's checkpoint folder.
+
+    Only a local-mode session without the setting gets a fresh local folder;
+    on a cluster the setting is required.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     try:
         context = spark.sparkContext
@@ -36,6 +40,9 @@ def shared_dir(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if current:
         return current.rstrip("/")
+    if not context.master.startswith("local"):
+        # Executors on other machines cannot see a folder on this one.
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     local = tempfile.mkdtemp(prefix="tickertide-")
     context.setCheckpointDir(local)
     return local
