@@ -123,3 +123,9 @@ def test_drop_seen_is_per_hour_and_exact(spark):
     got = sorted((r.hour, r.id) for r in new_records(records, manifest).collect())
     assert got == [("10", "b"), ("10", "c"), ("11", "a"), ("11", "d")]
 
+
+
+def test_union_listings_keeps_duplicates(spark):
+    a = listing_df(spark, [listing_row("a"), listing_row("a")])
+    b = listing_df(spark, [listing_row("a")])
+    assert op.union_listings(a, b).count() == 3

@@ -47,3 +47,16 @@ def test_read_listing_json_fails_fast(spark, scratch):
         f.write('{"id": "a", "score": "many"}\n')
     with pytest.raises(Exception):
         read_listing(spark, bad, fmt="json").collect()
+
+
+def test_scan_table_by_path_and_name(spark, scratch):
+    from tickertide import schemas
+    from tickertide.sources.tables import scan_table
+
+    location = f"{scratch}/raw_scan"
+    rt.overwrite_partition(raw_df(spark, GOLDEN_RAW), location)
+    assert scan_table(spark, location).count() == len(GOLDEN_RAW)
+    rt.ensure_table(spark, "raw_scan_t", location)
+    assert scan_table(spark, "raw_scan_t").count() == len(GOLDEN_RAW)
+    with pytest.raises(SchemaMismatch):
+        scan_table(spark, location, declared=schemas.LISTING)

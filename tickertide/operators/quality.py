@@ -196,16 +196,3 @@ INGEST_CHECKS = (
     Check("type", "subreddit", dtype="STRING"),
     Check("type", "title", dtype="STRING"),
 )
-
-# Tests of the staged models, in build order.
-STG_POSTS_CHECKS = (
-    Check("not_null", "reddit_id"),
-    Check("unique", "reddit_id"),
-    Check("not_null", "created_ts"),
-    Check("not_null", "created_date"),
-)
-STG_TICKERS_CHECKS = (
-    Check("not_null", "ticker"),
-    Check("pattern", "ticker", pattern=TICKER_SHAPE),
-    Check("accepted_values", "sentiment_label", values=("POSITIVE", "NEGATIVE", "NEUTRAL")),
-)

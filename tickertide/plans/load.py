@@ -14,7 +14,7 @@ from tickertide.operators.ingest import conform_raw
 from tickertide.operators.landing import parse_landing
 from tickertide.schemas import LANDING_COLUMNS
 from tickertide.session import shared_dir
-from tickertide.sources.raw_table import ensure_table, overwrite_partition, read_raw
+from tickertide.sources.raw_table import overwrite_partition, read_raw
 
 
 def load_lines_to_raw(
@@ -36,8 +36,3 @@ def load_lines_to_raw(
     valid = parsed.where("_valid").select(*LANDING_COLUMNS, "ingest_date")
     overwrite_partition(conform_raw(valid), raw_root)
     return read_raw(spark, raw_root)
-
-
-def ensure_raw_table(spark: SparkSession, name: str, location: str) -> DataFrame:
-    """Create the raw table when absent (never altering an existing one) and describe it."""
-    return ensure_table(spark, name, location)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertide import schemas
+from tickertide.functions.text import SENTIMENT_LABELS
 from tickertide.functions.time import created_date
 from tickertide.operators.ingest import conform_raw
 from tickertide.operators.landing import parse_landing
@@ -42,7 +43,7 @@ STG_POSTS_TESTS = (
 STG_TICKERS_TESTS = (
     ModelTest("not_null", "ticker"),
     ModelTest("pattern", "ticker", pattern=TICKER_SHAPE),
-    ModelTest("accepted_values", "sentiment_label", values=("POSITIVE", "NEGATIVE", "NEUTRAL")),
+    ModelTest("accepted_values", "sentiment_label", values=tuple(SENTIMENT_LABELS)),
 )
 
 _RESULT_SCHEMA = "model string, test string, column_name string, failures bigint, status string"

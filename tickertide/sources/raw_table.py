@@ -21,9 +21,8 @@ def ensure_table(
     Returns one row per column: its type name in upper case and whether it
     is the partition column.
     """
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in schema.fields)
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
+        f"CREATE TABLE IF NOT EXISTS {name} ({schemas.ddl(schema)}) USING parquet "
         f"PARTITIONED BY ({partition_col}) LOCATION '{location}'"
     )
     return describe_table(spark, name)
