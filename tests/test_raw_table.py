@@ -58,5 +58,8 @@ def test_scan_table_by_path_and_name(spark, scratch):
     assert scan_table(spark, location).count() == len(GOLDEN_RAW)
     rt.ensure_table(spark, "raw_scan_t", location)
     assert scan_table(spark, "raw_scan_t").count() == len(GOLDEN_RAW)
+    rt.overwrite_partition(raw_df(spark, GOLDEN_RAW[:1]), location)
+    rt.refresh_table(spark, "raw_scan_t")
+    assert scan_table(spark, "raw_scan_t").count() == rt.read_raw(spark, location).count()
     with pytest.raises(SchemaMismatch):
         scan_table(spark, location, declared=schemas.LISTING)

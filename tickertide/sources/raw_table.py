@@ -25,9 +25,30 @@ def ensure_table(
         f"CREATE TABLE IF NOT EXISTS {name} ({schemas.ddl(schema)}) USING parquet "
         f"PARTITIONED BY ({partition_col}) LOCATION '{location}'"
     )
+    # Folders already at the location are registered as partitions (metadata only).
+    _recover_partitions(spark, name)
     return describe_table(spark, name)
 
 
+def _recover_partitions(spark: SparkSession, name: str) -> None:
+    """Register the partition folders found at a table's location; none when it does not exist yet."""
+    try:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    except Exception as e:
+        if "does not exist" not in str(e) and "PATH_NOT_FOUND" not in str(e):
+            raise
+
+
+def refresh_table(spark: SparkSession, name: str) -> None:
+    """Bring a catalog table up to date after its files were written by path.
+
+    New partition folders are registered and cached file listings dropped,
+    so ``spark.table(name)`` sees the same rows as a read of the location.
+    """
+    _recover_partitions(spark, name)
+    spark.catalog.refreshTable(name)
+
+
 def describe_table(spark: SparkSession, name: str) -> DataFrame:
     """Column names, upper-case type names and partition flags of a catalog table."""
     rows = [(c.name, c.dataType.upper(), bool(c.isPartition)) for c in spark.catalog.listColumns(name)]
