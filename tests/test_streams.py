@@ -123,3 +123,23 @@ def test_load_stream_restart_neither_loses_nor_repeats(spark, scratch):
     _lines_df(spark, [(line.format("y2"), d1, "11")]).write.mode("append").partitionBy("ingest_date", "hour").text(src)
     out = run_load_stream(*args).collect()
     assert sorted(r.id for r in out) == ["y1", "y2"]
+
+
+def test_mart_stream_resumes_with_later_days(spark, scratch):
+    # The second load day adds posts and a later sighting of a1 created on another day, which
+    # must move a1's mentions off 2024-01-01; the mart must end equal to the batch mart.
+    later_a1 = ("a1", "stocks", "Sell TSLA", "", 5, 0, 5, 1704240000.0, dt.date(2024, 1, 2))
+    raw = raw_df(spark, GOLDEN_RAW + [later_a1])
+    days = sorted({r[-1] for r in GOLDEN_RAW})
+    ensure_mart_table(spark, "mart_s2", f"{scratch}/mart")
+    args = (spark, f"{scratch}/src/*", f"{scratch}/history", "mart_s2", f"{scratch}/mart", f"{scratch}/ck")
+    _write_in_order([raw.where(raw.ingest_date == days[0])], f"{scratch}/src")
+    first = run_mart_stream(*args).collect()
+    assert sorted(map(tuple, first)) == sorted(map(tuple, stock_mentions(raw.where(raw.ingest_date == days[0])).collect()))
+    folder = f"{scratch}/src/late"
+    raw.where(raw.ingest_date == days[1]).coalesce(1).write.parquet(folder)
+    later = time.time() + 10
+    for f in os.listdir(folder):
+        os.utime(os.path.join(folder, f), (later, later))
+    final = run_mart_stream(*args).collect()
+    assert sorted(map(tuple, final)) == sorted(map(tuple, stock_mentions(raw).collect()))
