@@ -47,3 +47,8 @@ def community_ticker_mentions(spark: SparkSession, tables_dir: str) -> DataFrame
     """Mentions and mean sentiment per community, ticker and creation day."""
     posts = m.stg_posts(table(spark, tables_dir, "raw_posts"))
     return r.community_mentions(posts, m.stg_tickers(posts))
+
+
+def ticker_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First creation day of each ticker, with its mentions that day and in total."""
+    return r.ticker_first_seen(_mart(spark, tables_dir))

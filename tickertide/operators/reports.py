@@ -98,3 +98,17 @@ def community_mentions(posts: DataFrame, tickers: DataFrame) -> DataFrame:
         F.sum("_n").cast("long").alias("mentions"),
         (F.sum(F.col("sentiment_score") * F.col("_n")) / F.sum("_n")).alias("avg_sentiment"),
     )
+
+
+def ticker_first_seen(mart: DataFrame) -> DataFrame:
+    """Per ticker: the first creation day it was mentioned, mentions that day and in total.
+
+    One aggregation: ``min_by`` takes the mentions of the earliest day without
+    joining back to the mart.  Rows without a day are left out.
+    """
+    dated = mart.where(F.col("date").isNotNull())
+    return dated.groupBy("ticker").agg(
+        F.min("date").alias("first_date"),
+        F.min_by("mentions", "date").cast("long").alias("first_day_mentions"),
+        F.sum("mentions").cast("long").alias("total_mentions"),
+    )
