@@ -6,14 +6,17 @@ from fixtures import GOLDEN_RAW, listing_df, listing_row, raw_df
 from tickertide import schemas
 from tickertide.operators.models import stock_mentions
 from tickertide.plans.ingest import IngestStore, ingest_batch
-from tickertide.plans.models import ensure_mart_table
 from tickertide.streaming.dedup import run_dedup_stream
 from tickertide.streaming.ingest import run_ingest_stream
 from tickertide.streaming.load import run_load_stream
-from tickertide.streaming.mart import run_mart_stream
+from tickertide.streaming.mart import MartStore, run_mart_stream
 from tickertide.sources import raw_table as rt
 
 
+def _mart_store(scratch, name):
+    return MartStore(f"{scratch}/winners", f"{scratch}/occurrences", f"occurrences_{name}", f"{scratch}/mart", f"mart_{name}")
+
+
 def _write_in_order(parts, root, fmt="parquet"):
     """Write each DataFrame as one file in its own folder, oldest first."""
     base = time.time() - 1000
@@ -89,8 +92,7 @@ def test_mart_stream_equals_batch(spark, scratch):
     raw = raw_df(spark, GOLDEN_RAW)
     days = sorted({r[-1] for r in GOLDEN_RAW})
     _write_in_order([raw.where(raw.ingest_date == d) for d in days], f"{scratch}/src")
-    ensure_mart_table(spark, "mart_s1", f"{scratch}/mart")
-    out = run_mart_stream(spark, f"{scratch}/src/*", f"{scratch}/history", "mart_s1", f"{scratch}/mart", f"{scratch}/ck")
+    out = run_mart_stream(spark, f"{scratch}/src/*", _mart_store(scratch, "s1"), f"{scratch}/ck")
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, stock_mentions(raw).collect()))
 
 
@@ -131,8 +133,7 @@ def test_mart_stream_resumes_with_later_days(spark, scratch):
     later_a1 = ("a1", "stocks", "Sell TSLA", "", 5, 0, 5, 1704240000.0, dt.date(2024, 1, 2))
     raw = raw_df(spark, GOLDEN_RAW + [later_a1])
     days = sorted({r[-1] for r in GOLDEN_RAW})
-    ensure_mart_table(spark, "mart_s2", f"{scratch}/mart")
-    args = (spark, f"{scratch}/src/*", f"{scratch}/history", "mart_s2", f"{scratch}/mart", f"{scratch}/ck")
+    args = (spark, f"{scratch}/src/*", _mart_store(scratch, "s2"), f"{scratch}/ck")
     _write_in_order([raw.where(raw.ingest_date == days[0])], f"{scratch}/src")
     first = run_mart_stream(*args).collect()
     assert sorted(map(tuple, first)) == sorted(map(tuple, stock_mentions(raw.where(raw.ingest_date == days[0])).collect()))

@@ -1,63 +1,161 @@
 """Maintain the daily ticker mart while raw rows arrive as a stream.
 
 Posts are deduplicated over all history seen so far, so a later row of an
-id replaces its earlier contribution, possibly on another day.  Each
-micro-batch stages its rows under its batch id (idempotent on replay),
-then rewrites only the mart days of the posts it touched, before and after
-the batch.  There is no cutoff for late creation days.
+id replaces its earlier contribution, possibly on another day.  The latest
+sighting is a maximum, so the winner over all history is the maximum of the
+previous winner and the new rows: the stream keeps only the current winner
+of each post, not the history.  Three stores are kept:
+
+- winners: one row per post id (the staged post), bucketed by a hash of the id;
+- occurrences: the ticker occurrences of the winners, partitioned by creation day;
+- the mart, partitioned by day.
+
+A micro-batch reads only the winner buckets of the posts it touches and the
+occurrence days those posts leave or enter, so its cost follows the batch,
+not the history.  The stores are written occurrences first, mart second and
+winners last, so a batch replayed after a crash starts again from the same
+winners and rewrites the same days.  There is no cutoff for late creation
+days.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickertide import schemas
-from tickertide.plans.models import clear_mart_day, mart_for_dates, post_dates
+from tickertide.operators.models import clean_posts, daily_mentions, dedup_latest, stg_tickers, with_event_time
+from tickertide.plans.models import clear_mart_day
+from tickertide.session import shared_dir
 from tickertide.sources.raw_table import overwrite_partition, read_model
 from tickertide.streaming.common import file_stream, run_batches
 
+DEFAULT_BUCKETS = 64
+
+_WINNER = T.StructType(
+    [
+        T.StructField("reddit_id", T.StringType()),
+        T.StructField("subreddit", T.StringType()),
+        T.StructField("title", T.StringType()),
+        T.StructField("selftext", T.StringType()),
+        T.StructField("ups", T.LongType()),
+        T.StructField("num_comments", T.LongType()),
+        T.StructField("engagement", T.LongType()),
+        T.StructField("created_utc", T.DoubleType()),
+        T.StructField("bucket", T.IntegerType()),
+    ]
+)
+
+
+@dataclass(frozen=True)
+class MartStore:
+    """Locations of the stream's winners, occurrences and mart, and the two day-partitioned tables."""
+
+    winners: str
+    occurrences: str
+    occurrences_table: str
+    mart: str
+    mart_table: str
+
+
+def ensure_store(spark: SparkSession, store: MartStore) -> None:
+    """Register the occurrence and mart tables (used to clear days that end up empty)."""
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {store.occurrences_table} (reddit_id STRING, ticker STRING, engagement BIGINT, "
+        f"sentiment_label STRING, sentiment_score DOUBLE, created_date DATE) USING parquet "
+        f"PARTITIONED BY (created_date) LOCATION '{store.occurrences}'"
+    )
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {store.mart_table} (ticker STRING, mentions BIGINT, avg_sentiment DOUBLE, "
+        f"total_engagement BIGINT, date DATE) USING parquet PARTITIONED BY (date) LOCATION '{store.mart}'"
+    )
+
+
+def _bucket(col: str, buckets: int):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
+def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def _clear_day(spark: SparkSession, table: str, column: str, day, columns: str) -> None:
+    """Remove one day of a day-partitioned table through a static overwrite with no rows."""
+    if day is None:
+        return
+    spark.sql(
+        f"INSERT OVERWRITE TABLE {table} PARTITION ({column} = DATE'{day.isoformat()}') "
+        f"SELECT {columns} WHERE false"
+    )
+
+
+def apply_batch(spark: SparkSession, raw_rows: DataFrame, store: MartStore, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Fold one batch of raw rows into the winners, occurrences and mart."""
+    shared_dir(spark)
+    rows = clean_posts(raw_rows).withColumn("bucket", _bucket("reddit_id", buckets)).checkpoint(eager=True)
+    touched_buckets = [r[0] for r in rows.select("bucket").distinct().collect()]
+    if not touched_buckets:
+        return
+    ids = rows.select(F.col("reddit_id").alias("_id")).distinct()
+    winners = _read(spark, store.winners, _WINNER).where(F.col("bucket").isin(touched_buckets))
+    old = winners.join(ids, winners["reddit_id"].eqNullSafe(ids["_id"]), "left_semi")
+    new = dedup_latest(old.unionByName(rows), "reddit_id").checkpoint(eager=True)
+
+    old_days = with_event_time(old).select(F.col("created_date").alias("day"))
+    new_posts = with_event_time(new)
+    days = old_days.unionByName(new_posts.select(F.col("created_date").alias("day"))).distinct().checkpoint(eager=True)
+    day_list = [r[0] for r in days.collect()]
+
+    # Occurrences of the affected days: drop the touched posts' rows, add their new ones.
+    occ_schema = schemas.STG_TICKERS
+    current = _read(spark, store.occurrences, occ_schema).where(
+        F.col("created_date").isin([d for d in day_list if d is not None])
+        | (F.col("created_date").isNull() if None in day_list else F.lit(False))
+    )
+    kept = current.join(ids, current["reddit_id"].eqNullSafe(ids["_id"]), "left_anti")
+    fresh = stg_tickers(new_posts.select(*schemas.STG_POSTS.fieldNames())).select(*occ_schema.fieldNames())
+    occurrences = kept.select(*occ_schema.fieldNames()).unionByName(fresh).checkpoint(eager=True)
+    overwrite_partition(occurrences, store.occurrences, "created_date")
+    present = {r[0] for r in occurrences.select("created_date").distinct().collect()}
+    occ_columns = "CAST(NULL AS STRING), CAST(NULL AS STRING), CAST(NULL AS BIGINT), CAST(NULL AS STRING), CAST(NULL AS DOUBLE)"
+    for day in day_list:
+        if day not in present:
+            _clear_day(spark, store.occurrences_table, "created_date", day, occ_columns)
+            clear_mart_day(spark, store.mart_table, day)
+
+    overwrite_partition(daily_mentions(occurrences), store.mart, "date")
+
+    # Winners last: the touched buckets keep their other posts and take the new winners.
+    others = winners.join(ids, winners["reddit_id"].eqNullSafe(ids["_id"]), "left_anti")
+    bucketed = others.unionByName(new.select(*_WINNER.fieldNames())).checkpoint(eager=True)
+    overwrite_partition(bucketed, store.winners, "bucket")
+
 
 def run_mart_stream(
     spark: SparkSession,
     src: str,
-    history_root: str,
-    mart_table: str,
-    mart_location: str,
+    store: MartStore,
     checkpoint: str,
     fmt: str = "parquet",
     max_files_per_trigger: int | None = 1,
     extra_schema: list | None = None,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
-    """Keep the mart at ``mart_location`` equal to the mart of all raw rows seen; returns it."""
+    """Keep the mart at ``store.mart`` equal to the mart of all raw rows seen; returns it."""
+    ensure_store(spark, store)
     schema = T.StructType(list(schemas.RAW.fields) + list(extra_schema or []))
     cols = schemas.RAW.fieldNames()
 
-    def history(exclude: int | None = None) -> DataFrame:
-        try:
-            h = spark.read.parquet(history_root)
-        except AnalysisException:
-            return spark.createDataFrame([], schemas.RAW).select(*cols)
-        if exclude is not None:
-            h = h.where(F.col("batch_id") != exclude)
-        return h.select(*cols)
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*cols)
-        rows.write.mode("overwrite").parquet(f"{history_root}/batch_id={batch_id}")
-        touched = spark.read.parquet(f"{history_root}/batch_id={batch_id}").select("id").distinct()
-        before = history(exclude=batch_id)
-        after = history()
-        dates = post_dates(before, touched).unionByName(post_dates(after, touched)).distinct()
-        fresh = mart_for_dates(after, dates)
-        overwrite_partition(fresh, mart_location, "date")
-        present = fresh.select(F.col("date").alias("_d")).distinct()
-        # Days left without any row: a handful at most, each cleared through the table.
-        for row in dates.join(present, dates["date"].eqNullSafe(present["_d"]), "left_anti").collect():
-            clear_mart_day(spark, mart_table, row["date"])
+        apply_batch(spark, batch.select(*cols), store, buckets)
 
     stream = file_stream(spark, src, schema, fmt, max_files_per_trigger)
     run_batches(stream, handle, checkpoint)
-    return read_model(spark, mart_location, schemas.MART)
+    return read_model(spark, store.mart, schemas.MART)
