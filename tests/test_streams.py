@@ -144,3 +144,19 @@ def test_mart_stream_resumes_with_later_days(spark, scratch):
         os.utime(os.path.join(folder, f), (later, later))
     final = run_mart_stream(*args).collect()
     assert sorted(map(tuple, final)) == sorted(map(tuple, stock_mentions(raw).collect()))
+
+
+def test_mart_batches_replayed_give_the_same_mart(spark, scratch):
+    from tickertide.streaming.mart import apply_batch, ensure_store
+
+    later_a1 = ("a1", "stocks", "Sell TSLA", "", 5, 0, 5, 1704240000.0, dt.date(2024, 1, 2))
+    raw = raw_df(spark, GOLDEN_RAW + [later_a1])
+    store = _mart_store(scratch, "s3")
+    ensure_store(spark, store)
+    first, second = raw.where(raw.ingest_date == dt.date(2024, 1, 1)), raw.where(raw.ingest_date == dt.date(2024, 1, 2))
+    apply_batch(spark, first, store, buckets=4)
+    apply_batch(spark, second, store, buckets=4)
+    # A replay of the last batch, as after a crash before its progress was committed.
+    apply_batch(spark, second, store, buckets=4)
+    got = spark.read.parquet(store.mart).select("ticker", "date", "mentions", "avg_sentiment", "total_engagement")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, stock_mentions(raw).collect()))
