@@ -100,6 +100,7 @@ def apply_batch(spark: SparkSession, raw_rows: DataFrame, store: MartStore, buck
     """Fold one batch of raw rows into the winners, occurrences and mart."""
     shared_dir(spark)
     rows = clean_posts(raw_rows).withColumn("bucket", _bucket("reddit_id", buckets)).checkpoint(eager=True)
+    # At most ``buckets`` values reach the driver; they prune the winner folders read below.
     touched_buckets = [r[0] for r in rows.select("bucket").distinct().collect()]
     if not touched_buckets:
         return
@@ -111,6 +112,7 @@ def apply_batch(spark: SparkSession, raw_rows: DataFrame, store: MartStore, buck
     old_days = with_event_time(old).select(F.col("created_date").alias("day"))
     new_posts = with_event_time(new)
     days = old_days.unionByName(new_posts.select(F.col("created_date").alias("day"))).distinct().checkpoint(eager=True)
+    # Creation days touched by one batch: bounded by the calendar, used to prune day folders.
     day_list = [r[0] for r in days.collect()]
 
     # Occurrences of the affected days: drop the touched posts' rows, add their new ones.
@@ -123,7 +125,7 @@ def apply_batch(spark: SparkSession, raw_rows: DataFrame, store: MartStore, buck
     fresh = stg_tickers(new_posts.select(*schemas.STG_POSTS.fieldNames())).select(*occ_schema.fieldNames())
     occurrences = kept.select(*occ_schema.fieldNames()).unionByName(fresh).checkpoint(eager=True)
     overwrite_partition(occurrences, store.occurrences, "created_date")
-    present = {r[0] for r in occurrences.select("created_date").distinct().collect()}
+    present = {r[0] for r in occurrences.select("created_date").distinct().collect()}  # a subset of day_list
     occ_columns = "CAST(NULL AS STRING), CAST(NULL AS STRING), CAST(NULL AS BIGINT), CAST(NULL AS STRING), CAST(NULL AS DOUBLE)"
     for day in day_list:
         if day not in present:
