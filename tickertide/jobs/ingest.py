@@ -119,3 +119,8 @@ def ingest_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landed.select(*LANDED_COLUMNS)
 
 
+
+
+def run_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per collector run: rows, posts, communities present and missing, pinned and negative shares."""
+    return op.run_health(_listing(spark, tables_dir), table(spark, tables_dir, "communities"))

@@ -161,3 +161,43 @@ def missing_communities_per_run(listing: DataFrame, communities: DataFrame | Ite
     )
     present = listing.select("run_id", F.lower("subreddit").alias("_name")).distinct()
     return expected.join(present, ["run_id", "_name"], "left_anti").select("run_id", "name")
+
+
+def run_health(
+    listing: DataFrame,
+    communities: DataFrame | Iterable[str],
+    limit: int = DEFAULT_LIMIT,
+) -> DataFrame:
+    """Per collector run: what was captured and how much of it the ingest would drop.
+
+    rows and posts (distinct ids) captured; configured communities present
+    and missing (names compared ignoring case); the shares of pinned rows and
+    of rows with negative engagement; rows at positions past ``limit``.  One
+    aggregation per run, plus the missing-community anti-join.
+    """
+    names = community_names(communities)
+    if not isinstance(names, list):
+        raise ValueError("the community list is too long to check per run")
+    lowered = sorted({n.lower() for n in names})
+    eng = engagement("score", "num_comments")
+    per_run = listing.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("id").alias("posts"),
+        F.count_distinct(F.when(F.lower("subreddit").isin(lowered), F.lower("subreddit"))).alias("communities_present"),
+        (F.count_if(F.coalesce(F.col("stickied"), F.lit(False))) / F.count(F.lit(1))).alias("pinned_share"),
+        (F.count_if(eng < 0) / F.count(F.lit(1))).alias("negative_share"),
+        F.count_if(F.col("listing_rank") > limit).alias("past_limit"),
+    )
+    missing = missing_communities_per_run(listing, names).groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("communities_missing")
+    )
+    return per_run.join(missing, "run_id", "left").select(
+        "run_id",
+        "rows",
+        "posts",
+        "communities_present",
+        F.coalesce(F.col("communities_missing"), F.lit(0)).cast("long").alias("communities_missing"),
+        "pinned_share",
+        "negative_share",
+        "past_limit",
+    )
