@@ -110,16 +110,16 @@ def ingest_batch(
     batch_days = [r[0] for r in records.select("ingest_date").distinct().collect()]
     manifest_lines = manifest_lines.where(F.col("ingest_date").isin(batch_days))
     landed = new_records(records, manifest_lines).checkpoint(eager=True)
-    if landed.isEmpty():
+    # The landed days (few, bounded by the batch's time span) also tell whether anything landed.
+    days = [r[0] for r in landed.select("ingest_date").distinct().collect()]
+    if not days:
         return landed
     write_landing(landed, store.landing_root, codec, observation)
     hours = touched_hours(landed)
     previous = manifest_ids(manifest_lines).join(hours, ["ingest_date", "hour"], "left_semi")
     merged = merge_manifest(previous, landed).checkpoint(eager=True)
     write_manifest(merged, store.manifest_root)
-    # The days of one batch are few (bounded by its time span), so they are
-    # listed on the driver to prune the landing scan to those day folders.
-    days = [r[0] for r in landed.select("ingest_date").distinct().collect()]
+    # Only the landed days' folders are scanned to rebuild those raw days.
     overwrite_partition(conform_raw(read_landing(spark, store.landing_root, days)), store.raw_root)
     return landed
 
