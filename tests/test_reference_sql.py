@@ -21,6 +21,8 @@ def _job(name):
 @pytest.mark.parametrize("name", reference_sql_names())
 def test_job_matches_reference_sql(spark, data_dir, name, scale):
     tables = os.path.join(data_dir, scale)
+    if not os.path.isdir(tables):
+        pytest.skip(f"no {scale} tables in this data folder")
     got = spark_rows(_job(name)(spark, tables))
     want = duckdb_rows(tables, reference_sql(name))
     assert compare(got, want) == []
