@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertide.jobs.common import table, work_dir
+from tickertide.session import prepare
 from tickertide.operators import ingest as op
 from tickertide.operators.manifest import manifest_ids
 from tickertide.operators.manifest import merge_manifest as merge
@@ -22,8 +23,7 @@ def _listing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Captured listings with the declared schema; any other shape is rejected."""
-    table(spark, tables_dir, "listings")
-    return read_listing_table(spark, table_path(tables_dir, "listings"))
+    return read_listing_table(prepare(spark), table_path(tables_dir, "listings"))
 
 
 def select_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
