@@ -120,6 +120,6 @@ def upsert_mart_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     mart_location = f"{root}/mart"
     mart_name = name.replace(_RAW_TABLE_PREFIX, "mart_")
     ensure_mart_table(spark, mart_name, mart_location)
-    rt.materialize(stock_mentions(rt.read_raw(spark, location)), mart_location, "date")
+    rt.materialize(stock_mentions(rt.read_raw(spark, location)), mart_location, "date", ["ticker"])
     lines = table(spark, tables_dir, "landing_lines")
     return upsert(spark, location, lines, mart_name, mart_location, f"{root}/quarantine")

@@ -72,7 +72,7 @@ def approx_ticker_posts_daily(spark: SparkSession, tables_dir: str) -> DataFrame
 def check_mart_grain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grain violations of the stored mart: repeated (ticker, date) keys and null tickers."""
     mart_root = work_dir(spark, "mart") + "/mart"
-    materialize(stock_mentions(spark, tables_dir), mart_root, "date")
+    materialize(stock_mentions(spark, tables_dir), mart_root, "date", ["ticker"])
     stored = read_model(spark, mart_root, schemas.MART)
     repeated = stored.groupBy("ticker", "date").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     null_tickers = stored.where(F.col("ticker").isNull()).select("ticker", "date", F.lit(1).cast("long").alias("n"))

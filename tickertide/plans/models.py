@@ -114,19 +114,19 @@ def build_models(spark: SparkSession, raw: DataFrame, store: ModelStore) -> Data
     The results of each model's tests are collected (a handful of rows)
     to decide whether the next model is built.
     """
-    materialize(stg_posts(raw), store.stg_posts, "created_date")
+    materialize(stg_posts(raw), store.stg_posts, "created_date", ["reddit_id"])
     posts = read_model(spark, store.stg_posts, schemas.STG_POSTS)
     posts_results = run_tests(posts, "stg_posts", STG_POSTS_TESTS)
     rows = posts_results.collect()
     results = spark.createDataFrame(rows, _RESULT_SCHEMA)
     if any(r["status"] != "pass" for r in rows):
         return results.unionByName(skipped(spark, "stg_tickers", STG_TICKERS_TESTS))
-    materialize(stg_tickers(posts), store.stg_tickers, "created_date")
+    materialize(stg_tickers(posts), store.stg_tickers, "created_date", ["ticker"])
     tickers = read_model(spark, store.stg_tickers, schemas.STG_TICKERS)
     ticker_rows = run_tests(tickers, "stg_tickers", STG_TICKERS_TESTS).collect()
     results = results.unionByName(spark.createDataFrame(ticker_rows, _RESULT_SCHEMA))
     if all(r["status"] == "pass" for r in ticker_rows):
-        materialize(daily_mentions(tickers), store.mart, "date")
+        materialize(daily_mentions(tickers), store.mart, "date", ["ticker"])
     return results
 
 

@@ -76,10 +76,17 @@ def overwrite_partition(df: DataFrame, location: str, partition_col: str = schem
     )
 
 
-def materialize(df: DataFrame, location: str, partition_col: str) -> None:
-    """Replace a whole model with a table partitioned by ``partition_col``."""
+def materialize(df: DataFrame, location: str, partition_col: str, sort_by: list[str] | None = None) -> None:
+    """Replace a whole model with a table partitioned by ``partition_col``.
+
+    With ``sort_by``, rows are sorted within each written file, so Parquet's
+    min/max statistics let filters on those columns skip row groups.
+    """
+    df = df.hint("rebalance", partition_col)
+    if sort_by:
+        df = df.sortWithinPartitions(partition_col, *sort_by)
     (
-        df.hint("rebalance", partition_col)
+        df
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(partition_col)

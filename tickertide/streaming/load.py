@@ -43,11 +43,11 @@ def staged_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def rebuild_models(spark: SparkSession, raw: DataFrame, store: ModelStore, results_root: str, batch_id: int) -> None:
     """Rebuild all three models from the raw table and record their test results for this batch."""
-    materialize(stg_posts(raw), store.stg_posts, "created_date")
+    materialize(stg_posts(raw), store.stg_posts, "created_date", ["reddit_id"])
     posts = read_model(spark, store.stg_posts, schemas.STG_POSTS)
-    materialize(stg_tickers(posts), store.stg_tickers, "created_date")
+    materialize(stg_tickers(posts), store.stg_tickers, "created_date", ["ticker"])
     tickers = read_model(spark, store.stg_tickers, schemas.STG_TICKERS)
-    materialize(daily_mentions(tickers), store.mart, "date")
+    materialize(daily_mentions(tickers), store.mart, "date", ["ticker"])
     results = run_tests(posts, "stg_posts", STG_POSTS_TESTS).unionByName(
         run_tests(tickers, "stg_tickers", STG_TICKERS_TESTS)
     )
