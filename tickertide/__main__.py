@@ -10,15 +10,16 @@ from __future__ import annotations
 
 import argparse
 import sys
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tickertide.jobs import ingest, landing, models, quality, reports
 
 _MODULES = (models, reports, ingest, quality, landing)
 
 
-def find_job(name: str):
+def find_job(name: str) -> Callable[[SparkSession, str], DataFrame]:
     """The job function called ``name`` in the job modules."""
     for module in _MODULES:
         fn = getattr(module, name, None)
