@@ -52,3 +52,15 @@ def test_require_raises_and_empty_passes(spark):
     empty = spark.createDataFrame([], T.StructType([T.StructField("c", T.StringType())]))
     rows = q.require(q.quality_report(empty, [q.Check("not_null", "c"), q.Check("unique", "c")]))
     assert all(r.passed for r in rows)
+
+
+def test_ingest_suite_counts_rows_sharing_a_run_and_id(spark):
+    df = spark.createDataFrame(
+        [(1, "a", "s", "t", 0), (1, "a", "s", "t", 1), (2, "a", "s", "t", -1), (2, None, "s", "t", 0)],
+        "run_id bigint, id string, subreddit string, title string, engagement bigint",
+    )
+    got = {(x.check, x.column_name): (x.failures, x.passed) for x in q.quality_report(df, q.INGEST_CHECKS).collect()}
+    assert got[("unique", "id")] == (2, False)
+    assert got[("not_null", "id")] == (1, False)
+    assert got[("range", "engagement")] == (1, False)
+    assert got[("type", "title")] == (0, True)
