@@ -51,3 +51,24 @@ def test_upsert_equals_rebuild_and_keeps_other_days(spark, scratch):
     assert sorted(os.listdir(f"{mart_location}/date=2024-01-01")) == untouched
     assert not any(r.date == D2 for r in stored.collect())
     assert spark.read.parquet(f"{scratch}/q").count() == 1
+
+
+def test_identical_reload_rewrites_no_mart_day(spark, scratch):
+    import json
+
+    raw_location, mart_location = f"{scratch}/raw", f"{scratch}/mart"
+    rt.ensure_table(spark, "raw_u2", raw_location)
+    rt.overwrite_partition(raw_df(spark, GOLDEN_RAW), raw_location)
+    ensure_mart_table(spark, "mart_u2", mart_location)
+    rt.materialize(stock_mentions(rt.read_raw(spark, raw_location)), mart_location, "date")
+    before = {d: sorted(os.listdir(f"{mart_location}/{d}")) for d in os.listdir(mart_location) if d.startswith("date=")}
+    names = ["id", "subreddit", "title", "selftext", "ups", "num_comments", "engagement", "created_utc"]
+    day2 = [r for r in GOLDEN_RAW if r[-1] == D2]
+    lines = spark.createDataFrame(
+        [(D2, "10", "f", i + 1, json.dumps(dict(zip(names, r[:-1])), ensure_ascii=False)) for i, r in enumerate(day2)],
+        schemas.LANDING_LINES,
+    )
+    stored = upsert_mart_days(spark, raw_location, lines, "mart_u2", mart_location)
+    after = {d: sorted(os.listdir(f"{mart_location}/{d}")) for d in os.listdir(mart_location) if d.startswith("date=")}
+    assert after == before
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, stock_mentions(raw_df(spark, GOLDEN_RAW)).collect()))
