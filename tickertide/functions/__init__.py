@@ -15,6 +15,7 @@ from tickertide.functions.time import (
     created_date,
     created_ts,
     epoch_seconds,
+    hour_start,
     ingest_date,
     ingest_hour,
     rounded_epoch_seconds,
@@ -30,6 +31,7 @@ __all__ = [
     "engagement",
     "epoch_seconds",
     "extract_tickers",
+    "hour_start",
     "ingest_date",
     "ingest_hour",
     "post_text",
