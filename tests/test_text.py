@@ -55,3 +55,16 @@ def test_strip_whitespace(spark):
     df = spark.createDataFrame([("\tab1\r",), ("  ",), (" x　",), ("a b",)], "s string")
     got = [r.x for r in df.select(strip_whitespace("s").alias("x")).collect()]
     assert got == ["ab1", "", "x", "a b"]
+
+
+def test_hour_start_truncates_to_the_utc_hour(spark):
+    from tickertide.functions import hour_start
+
+    df = spark.createDataFrame(
+        [(dt.datetime(2024, 1, 1, 10, 59, 59, 999999, tzinfo=dt.timezone.utc),),
+         (dt.datetime(2024, 1, 1, 11, 0, 0, tzinfo=dt.timezone.utc),),
+         (dt.datetime(1969, 12, 31, 23, 30, tzinfo=dt.timezone.utc),)],
+        "ts timestamp",
+    )
+    got = [r.h for r in df.select(hour_start("ts").alias("h")).collect()]
+    assert got == [dt.datetime(2024, 1, 1, 10), dt.datetime(2024, 1, 1, 11), dt.datetime(1969, 12, 31, 23)]
