@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertide.llm.expressions import word_count
+from tickertide.llm.language_model import score_texts
 from tickertide.llm.mixing import mix_sources
 from tickertide.llm.near_duplicates import near_duplicates
+from tickertide.llm.neighbours import nearest_neighbours
 from tickertide.llm.packing import pack_documents
+from tickertide.llm.page_text import extract_text
 from tickertide.llm.quality_rules import measure
 from tickertide.llm.secrets import find_secrets
 from tickertide.llm.suffix_dedup import remove_repeated_passages
@@ -97,3 +100,20 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies each document belongs to, and the one document kept of each."""
     found = near_duplicates(_table(spark, tables_dir, "documents"), shingle_words=3, percent=85)
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is under a language model of four fifths of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
+    scored = score_texts(_table(spark, tables_dir, "documents"), ~held_out)
+    return scored.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each web page, without menus, adverts and the like."""
+    return extract_text(_table(spark, tables_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    return nearest_neighbours(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
