@@ -142,3 +142,9 @@ def unpack(column: pa.ChunkedArray | pa.Array, dtype: type) -> tuple[np.ndarray,
     """The values packed in a binary column, joined, and the rows' offsets among them."""
     data, offsets = utf8(column)
     return np.frombuffer(data.tobytes(), dtype), offsets // np.dtype(dtype).itemsize
+
+
+def bin_cuts(keys: np.ndarray, bins: int) -> np.ndarray:
+    """Where each of ``bins`` equal ranges of 64-bit hashes starts among the sorted keys, and the end."""
+    share = (keys >> U64(32)) * U64(bins) >> U64(32)
+    return np.searchsorted(share, np.arange(bins + 1, dtype=np.uint64))

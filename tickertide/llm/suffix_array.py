@@ -63,10 +63,10 @@ def sort_suffixes(text: np.ndarray, wanted: np.ndarray, depth: int) -> tuple[np.
     if not len(wanted):
         return np.zeros(0, np.int64), np.zeros(0, bool)
     wide = _words(text, depth + 8)
-    # A suffix is larger than its successor if the first unequal byte after its start is smaller.
-    change = np.append(np.flatnonzero(text[1:] != text[:-1]), size - 1)
-    following = change[np.searchsorted(change, np.arange(size))]
-    larger = (following < size - 1) & (text > text[np.minimum(following + 1, size - 1)])
+    # A suffix is larger than its successor if the next different byte is smaller than its first.
+    heads = np.flatnonzero(np.append(True, text[1:] != text[:-1]))
+    falls = np.append(text[heads[:-1]] > text[heads[1:]], False)
+    larger = np.repeat(falls, np.diff(np.append(heads, size)))
     # Induction reaches a larger suffix from its successor, so the chain down to a smaller one is sorted too.
     member = np.zeros(size + 1, bool)
     member[wanted] = True

@@ -24,12 +24,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertide.llm.arrays import U64, mix, pack, prefix_hash, stretch_hash, unpack, utf8
+from tickertide.llm.arrays import U64, bin_cuts, mix, pack, prefix_hash, stretch_hash, unpack, utf8
 from tickertide.llm.suffix_array import sort_suffixes
 from tickertide.llm.work import block_count, cut
 
 _GRAM = 16  # bytes hashed to name a string
-_SLICE = 1 << 20  # bytes handled at once
+_SLICE = 1 << 17  # bytes handled at once
 _BATCH = 3 << 20  # bytes of runs in one suffix array
 _NO_ID = np.iinfo(np.int64).max
 
@@ -44,7 +44,11 @@ def _names(data: np.ndarray, length: int) -> np.ndarray:
     wide = data.astype(np.uint64)
     for step, shift in ((1, 8), (2, 16), (4, 32)):
         wide = wide[:-step] | (wide[step:] << U64(shift))
-    least = mix(wide[:-8] * U64(3) + mix(wide[8:]))
+    least = wide[:-8] * U64(0x9E3779B97F4A7C15)
+    least ^= least >> U64(29)
+    least += wide[8:]
+    least *= U64(0xD6E8FEB86659FD93)
+    least ^= least >> U64(32)
     width, reach = length - _GRAM + 1, 1
     while reach * 2 <= width:
         least = np.minimum(least[:-reach], least[reach:])
@@ -56,29 +60,27 @@ def _names(data: np.ndarray, length: int) -> np.ndarray:
 
 def _runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Runs of neighbouring string starts under one name: names, first starts, numbers of starts, rows."""
-    ends = offsets[1:]
-    found = []
+    places, names = [], []
     for start in range(0, max(len(data) - length + 1, 0), _SLICE):
         least = _names(data[start : start + _SLICE + length - 1], length)
-        place = np.arange(start, start + len(least))
-        row = np.searchsorted(ends, place, side="right")
-        inside = place + length <= ends[row]
-        least, place, row = least[inside], place[inside], row[inside]
-        new = np.ones(len(place), bool)
-        new[1:] = (least[1:] != least[:-1]) | (row[1:] != row[:-1])
-        first = np.flatnonzero(new)
-        found.append((least[first], place[first], np.diff(np.append(first, len(place))), row[first]))
-    if not found:
+        change = np.flatnonzero(least[1:] != least[:-1]) + 1
+        # Rows start runs of their own, and none starts where a row is about to end.
+        edges = offsets[np.searchsorted(offsets, start) : np.searchsorted(offsets, start + len(least))] - start
+        change = np.sort(np.concatenate([[0], change, edges]))
+        places.append(change + start)
+        names.append(least[change])
+    if not places:
         return np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3
-    names, starts, counts, rows = (np.concatenate(x) for x in zip(*found, strict=True))
+    places, names = np.concatenate(places), np.concatenate(names)
+    rows = np.searchsorted(offsets, places, side="right") - 1
+    # A run that goes on in the next slice is one run, however the rows lie in the slices.
+    new = np.ones(len(places), bool)
+    new[1:] = ((names[1:] != names[:-1]) | (rows[1:] != rows[:-1])) & (places[1:] != places[:-1])
+    places, names, rows = places[new], names[new], rows[new]
+    ends = np.minimum(np.append(places[1:], len(data)), offsets[rows + 1] - length + 1)
+    full = ends > places
     # Minima crowd near zero; scrambled again they spread evenly over the bins.
-    return mix(names + U64(1)), starts, counts, rows
-
-
-def _cuts(names: np.ndarray, bins: int) -> np.ndarray:
-    """Where each bin starts among sorted names, and the end."""
-    share = (names >> U64(32)) * U64(bins) >> U64(32)
-    return np.searchsorted(share, np.arange(bins + 1, dtype=np.uint64))
+    return mix(names[full] + U64(1)), places[full], (ends - places)[full], rows[full]
 
 
 def _gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -119,11 +121,11 @@ class _Block:
         self.ids = table["doc_id"].combine_chunks().fill_null(_NO_ID).to_numpy(zero_copy_only=False).astype(np.int64)
         self.data, self.offsets = utf8(table["text"])
         self.names, self.starts, self.counts, self.rows = _runs(self.data, self.offsets, length)
+        self.order = np.argsort(self.names)
 
     def distinct_names(self) -> tuple[np.ndarray, np.ndarray]:
         """The names in order, and whether more than one document of the block uses each."""
-        order = np.argsort(self.names)
-        names, ids = self.names[order], self.ids[self.rows[order]]
+        names, ids = self.names[self.order], self.ids[self.rows[self.order]]
         if not len(names):
             return names, np.zeros(0, bool)
         first = np.flatnonzero(np.append(True, names[1:] != names[:-1]))
@@ -135,7 +137,9 @@ class _Block:
         Of equal runs the one in the smallest document is the head; in later
         documents all its strings are repeats.
         """
-        kept = np.flatnonzero(shared[np.searchsorted(np.unique(self.names), self.names)])
+        ordered = self.names[self.order]
+        number = np.cumsum(np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)]) - 1
+        kept = np.sort(self.order[shared[number]])
         names, starts, counts, rows = self.names[kept], self.starts[kept], self.counts[kept], self.rows[kept]
         sizes = counts + self.length - 1
         content = np.zeros(len(kept), np.uint64)
@@ -158,7 +162,7 @@ class _Block:
 def _ask_names(length: int, bins: int):
     def ask(table: pa.Table) -> pa.Table:
         names, several = _Block(table, length).distinct_names()
-        cuts = _cuts(names, bins)
+        cuts = bin_cuts(names, bins)
         full = np.flatnonzero(np.diff(cuts))
         flags = [np.packbits(several[cuts[b] : cuts[b + 1]]).tobytes() for b in full]
         block = pa.array(np.full(len(full), table["block"][0].as_py()), pa.int32())
@@ -187,7 +191,7 @@ def _ask_runs(length: int, bins: int):
         block.keep_shared(_joined_bits(answers))
         heads = block.heads
         names, sizes = block.names[heads], block.sizes[heads]
-        cuts = _cuts(names, bins)
+        cuts = bin_cuts(names, bins)
         full = np.flatnonzero(np.diff(cuts))
         edges = np.append(cuts[full], len(names))
         return pa.table(
@@ -258,16 +262,21 @@ def _cut_out(length: int):
             heads = block.heads
             places = np.append(0, np.cumsum(block.counts[heads]))
             later = block.owners > block.owners[heads][block.head_of]
-            for low in range(0, len(block.names), _SLICE // 16):
-                runs = slice(low, low + _SLICE // 16)
-                counts = block.counts[runs]
-                within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-                hit = np.repeat(later[runs], counts) | repeat[np.repeat(places[block.head_of[runs]], counts) + within]
-                start = (np.repeat(block.starts[runs], counts) + within)[hit]
+            starts, counts = block.starts, block.counts
+            np.add.at(depth, starts[later], 1)
+            np.add.at(depth, starts[later] + counts[later] + length - 1, -1)
+            # Elsewhere single strings of a run can be repeats.
+            own = np.flatnonzero(~later)
+            for low in range(0, len(own), _SLICE):
+                runs = own[low : low + _SLICE]
+                counted = counts[runs]
+                within = np.arange(counted.sum()) - np.repeat(np.cumsum(counted) - counted, counted)
+                hit = repeat[np.repeat(places[block.head_of[runs]], counted) + within]
+                start = (np.repeat(starts[runs], counted) + within)[hit]
                 # No two strings start at one place, but a start may be another's end.
                 depth[start] += 1
                 depth[start + length] -= 1
-        removed = np.cumsum(depth[:-1]) > 0
+        removed = np.cumsum(depth[:-1], dtype=np.int32) > 0
         edge = np.ones(len(data) + 1, bool)
         edge[1:-1] = removed[1:] != removed[:-1]
         edge[offsets] = True
@@ -276,7 +285,7 @@ def _cut_out(length: int):
         cut_out = removed[start] if len(start) else np.zeros(0, bool)
         start, end = start[cut_out], end[cut_out]
         row = np.searchsorted(offsets[1:], start, side="right")
-        left = np.append(0, np.cumsum(~removed))[offsets]
+        left = offsets - np.append(0, np.cumsum(np.bincount(row, end - start, len(offsets) - 1).astype(np.int64)))
         spans = pa.StructArray.from_arrays([pa.array(start - offsets[row]), pa.array(end - offsets[row])], ["start", "end"])
         lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(len(offsets))), pa.int32()), spans)
         return pa.table([table["doc_id"], pa.array(np.diff(offsets)), pack(data[~removed], left), lists], ["doc_id", "n_bytes", "kept", "removed"])
