@@ -7,14 +7,15 @@
 2. Equal sets are one node from here on, however many copies there are.
 3. Nodes that agree in a band of samples share a bucket.  Every node is
    compared with the smallest one of its buckets.
-4. That leaves the buckets whose nodes are still in different components.
-   There, nodes outside the bucket's largest component are compared with all
-   others, in blocks of bounded size.
+4. Nodes that meet in buckets form a family.  Where a family is still in
+   several components, its nodes outside the largest one are compared with all
+   others, in blocks of bounded size that report one link for each pair of
+   components.
 5. Sketches discard pairs that are clearly apart.  What remains is confirmed on
    the full shingle sets.
 
-A group of n near copies thus costs about n comparisons, not n squared, and no
-link between different components is missed inside a bucket.
+A group of n near copies thus costs about n comparisons, and no link between
+different components of a family is missed.
 """
 
 from __future__ import annotations
@@ -32,7 +33,8 @@ from tickertide.llm.work import cut
 
 BANDS, ROWS = 24, 4  # two sets of similarity 0.8 share no band once in 300,000 pairs
 _SKETCH_WORDS = 8  # of 64 bits
-_BLOCK = 256  # nodes of a bucket compared at once
+_BLOCK = 256  # nodes of a family compared at once
+_COLUMNS = 8192  # shingles compared at once
 _SLICE = 1 << 20
 _FACTORS = np.random.default_rng(99).integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) | U64(1)
 
@@ -123,27 +125,81 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> D
     return cut(both.where(100 * F.col("shared") >= percent * (F.col("sizes") - F.col("shared"))).select("a", "b"), "confirmed-links")
 
 
-def _cross_pairs(most: int):
+def _block(column: pa.Array, row: int) -> tuple[np.ndarray, ...]:
+    """Components, sketches, shingles and their offsets of the nodes in a block, and the nodes."""
+    fields = column[row].values
+    sets = fields.field("shingles")
+    offsets = sets.offsets.to_numpy().astype(np.int64)
+    sketches = fields.field("sketch").flatten().to_numpy().reshape(-1, _SKETCH_WORDS).view(np.uint64)
+    return fields.field("component").to_numpy(), sketches, sets.flatten().to_numpy(), offsets - offsets[0], fields.field("node").to_numpy()
+
+
+def _shared_counts(one: np.ndarray, one_offsets: np.ndarray, two: np.ndarray, two_offsets: np.ndarray) -> np.ndarray:
+    """How many shingles each set of one block shares with each of the other."""
+    common = np.intersect1d(one, two)
+    shared = np.zeros((len(one_offsets) - 1, len(two_offsets) - 1), np.float32)
+    for first in range(0, len(common), _COLUMNS):
+        some = common[first : first + _COLUMNS]
+        sides = []
+        for values, offsets in ((one, one_offsets), (two, two_offsets)):
+            at = np.minimum(np.searchsorted(some, values), len(some) - 1)
+            hit = some[at] == values
+            side = np.zeros((len(offsets) - 1, len(some)), np.float32)
+            side[np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[hit], at[hit]] = 1
+            sides.append(side)
+        shared += sides[0] @ sides[1].T
+    return shared.astype(np.int64)
+
+
+def _cross_links(most: int, percent: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One confirmed link for each two components of a pair of blocks that have any."""
         for batch in batches:
-            found = []
-            sides = [[_members(batch.column(side), row) for row in range(batch.num_rows)] for side in ("outside", "others")]
-            for (ids, groups, marks), (more_ids, more_groups, more_marks) in zip(*sides, strict=True):
-                odd = np.zeros((len(ids), len(more_ids)), np.int64)
+            found = [np.zeros((2, 0), np.int64)]
+            for row in range(batch.num_rows):
+                groups, marks, sets, offsets, nodes = _block(batch.column("one"), row)
+                more_groups, more_marks, more_sets, more_offsets, more_nodes = _block(batch.column("two"), row)
+                odd = np.zeros((len(nodes), len(more_nodes)), np.int64)
                 for word in range(_SKETCH_WORDS):
                     odd += np.bitwise_count(marks[:, None, word] ^ more_marks[None, :, word])
-                a, b = np.nonzero((odd <= most) & (groups[:, None] != more_groups[None, :]))
-                found.append(np.stack([np.maximum(ids[a], more_ids[b]), np.minimum(ids[a], more_ids[b])]))
-            pairs = np.unique(np.concatenate(found, axis=1), axis=1) if found else np.zeros((2, 0), np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+                close = (odd <= most) & (groups[:, None] != more_groups[None, :])
+                if close.any():
+                    shared = _shared_counts(sets, offsets, more_sets, more_offsets)
+                    sizes = np.diff(offsets)[:, None] + np.diff(more_offsets)[None, :]
+                    a, b = np.nonzero(close & (100 * shared >= percent * (sizes - shared)))
+                    _, first = np.unique(np.stack([groups[a], more_groups[b]]), axis=1, return_index=True)
+                    found.append(np.stack([nodes[a[first]], more_nodes[b[first]]]))
+            links = np.concatenate(found, axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(links[0]), pa.array(links[1])], ["a", "b"])
 
     return compare
 
 
-def _members(column: pa.Array, row: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    fields = column[row].values
-    marks = fields.field("sketch").flatten().to_numpy().view(np.uint64)
-    return fields.field("node").to_numpy(), fields.field("component").to_numpy(), marks.reshape(-1, _SKETCH_WORDS)
+def _links_across(nodes: DataFrame, pairs: DataFrame, links: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between components of one family that the comparison with the leaders did not find."""
+    components = connected_components(links).withColumnRenamed("component", "of_links")
+    placed = connected_components(pairs).withColumnRenamed("component", "family").join(components, "node", "left")
+    placed = cut(placed.select("node", "family", F.coalesce("of_links", "node").alias("component")), "families")
+    shares = placed.groupBy("family", "component").count()
+    mixed = shares.groupBy("family").agg(
+        F.max_by("component", F.struct("count", "component")).alias("main"), F.sum("count").alias("members"), F.count("*").alias("parts")
+    )
+    # In a family of two, the leader has already met the other.
+    placed = cut(placed.join(mixed.where("parts > 1 and members > 2"), "family"), "mixed-families")
+    wanted = texts.join(placed, F.col("doc_id") == F.col("node"), "left_semi")
+    sets = wanted.mapInArrow(_shingle_sets(size), "doc_id long, shingles array<long>")
+    blocks = F.ceil(F.col("members") / _BLOCK)
+    member = F.struct("component", "sketch", "shingles", "node")
+    whole = placed.join(sets, F.col("node") == F.col("doc_id")).drop("doc_id").join(nodes.select("doc_id", "sketch"), F.col("node") == F.col("doc_id"))
+    whole = whole.withColumns({"blocks": blocks, "block": F.pmod(F.xxhash64("node"), blocks)})
+    blocks = cut(
+        whole.groupBy("family", "block", "blocks").agg(F.collect_list(member).alias("one"), F.max(F.col("component") != F.col("main")).alias("outside")),
+        "family-blocks",
+    )
+    others = blocks.select("family", F.col("block").alias("facing"), F.col("one").alias("two"), F.col("outside").alias("also"))
+    sent = blocks.select("family", "outside", "one", F.explode(F.sequence(F.col("block"), F.col("blocks") - 1)).alias("facing"))
+    both = sent.join(others, ["family", "facing"]).where("outside or also").select("one", "two")
+    return both.mapInArrow(_cross_links(_most_odd_bits(percent), percent), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -164,33 +220,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     placed = nodes.select("doc_id", F.explode("bands").alias("band"))
     leaders = placed.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count("*").alias("members")).where("members > 1")
     pairs = placed.join(leaders, "band").where("doc_id <> leader").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct()
+    pairs = cut(pairs, "bucket-pairs")
     sketches = nodes.select("doc_id", "sketch")
     most = _most_odd_bits(percent)
     one, two = (sketches.select(F.col("doc_id").alias(n), F.col("sketch").alias(f"sketch_{n}")) for n in "ab")
     close = pairs.join(one, "a").join(two, "b").where(_odd_bits(F.col("sketch_a"), F.col("sketch_b")) <= most).select("a", "b")
     links = _confirmed(close, texts, shingle_words, percent)
-    components = cut(connected_components(links), "components")
-
-    grouped = nodes.join(components, F.col("doc_id") == F.col("node"), "left").select(
-        F.col("doc_id").alias("node"), F.coalesce("component", "doc_id").alias("component"), "bands", "sketch"
-    )
-    shares = cut(grouped.select(F.explode("bands").alias("band"), "component").groupBy("band", "component").count(), "bucket-shares")
-    mixed = (
-        shares.groupBy("band")
-        .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.sum("count").alias("members"), F.count("*").alias("parts"))
-        .where("parts > 1 and members > 2")
-        .withColumn("blocks", F.ceil(F.col("members") / _BLOCK))
-    )
-    member = F.struct("node", "component", "sketch")
-    spread = grouped.withColumn("band", F.explode("bands")).join(mixed, "band").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-    blocks = spread.groupBy("band", "block").agg(
-        F.collect_list(F.when(F.col("component") != F.col("main"), member)).alias("outside"), F.collect_list(member).alias("others")
-    )
-    blocks = cut(blocks, "bucket-blocks")
-    facing = blocks.where(F.size("outside") > 0).select("band", "outside").join(blocks.select("band", "others"), "band").select("outside", "others")
-    more = facing.mapInArrow(_cross_pairs(most), "a long, b long").distinct()
-    more = _confirmed(more.join(pairs, ["a", "b"], "left_anti"), texts, shingle_words, percent)
-    components = cut(connected_components(links.unionByName(more)), "components")
+    more = _links_across(nodes, pairs, links, texts, shingle_words, percent)
+    components = connected_components(links.unionByName(more))
 
     copies = sets.join(components, "node", "left").select("set_key", F.coalesce("component", "node").alias("component"))
     whole = signed.withColumn("set_key", F.when(F.col("n_shingles") > 0, F.col("set_key")))
