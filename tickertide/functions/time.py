@@ -10,6 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SECONDS_PER_DAY = 86_400
+# Timestamps are 64-bit microseconds.
+_MOST_SECONDS = 9_223_372_036_854
 _MICROS_PER_DAY = 86_400_000_000
 _MICROS_PER_HOUR = 3_600_000_000
 
@@ -22,9 +24,16 @@ def rounded_epoch_seconds(created_utc: Column | str) -> Column:
     """Float epoch seconds rounded half away from zero to whole seconds.
 
     23:59:59.5 therefore belongs to the next day.  Null, NaN and values out of
-    the long range give null.
+    the timestamp range give null.
     """
-    return F.round(_col(created_utc), 0).try_cast("long")
+    seconds = F.round(_col(created_utc), 0).try_cast("long")
+    return F.when(seconds.between(-_MOST_SECONDS, _MOST_SECONDS), seconds)
+
+
+def finite(value: Column | str) -> Column:
+    """The number, or null for NaN and the infinities."""
+    value = _col(value)
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def created_ts(created_utc: Column | str) -> Column:

@@ -22,8 +22,9 @@ _RAW_TABLE_PREFIX = "raw_posts_"
 
 
 def read_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid landing records with their folder, file and line number."""
+    """Valid landing records with their folder, file and line number; invalid lines go to a quarantine."""
     lines = table(spark, tables_dir, "landing_lines")
+    lz.quarantine_landing(lines, work_dir(spark, "read-landing") + "/quarantine")
     return ld.valid_records(lines, keep=["ingest_date", "hour", "file_name", "line_no"])
 
 
@@ -72,9 +73,11 @@ def recompress_landing(spark: SparkSession, tables_dir: str, codec: str = "gzip"
 
 def write_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the merged, sorted id list of each hour the ingest lands in; read it back."""
-    root = work_dir(spark, "manifest") + "/manifests"
+    work = work_dir(spark, "manifest")
+    root = f"{work}/manifests"
     lines = table(spark, tables_dir, "manifests")
-    landed = new_records(batch_records(table(spark, tables_dir, "listings"), table(spark, tables_dir, "communities")), lines)
+    landed = new_records(batch_records(table(spark, tables_dir, "listings"), table(spark, tables_dir, "communities")), lines).checkpoint(eager=True)
+    lz.write_landing(landed, f"{work}/landing")
     previous = mf.manifest_ids(lines).join(mf.touched_hours(landed), ["ingest_date", "hour"], "left_semi")
     ms.write_manifest(mf.merge_manifest(previous, landed), root)
     return ms.read_manifest_numbered(spark, root)
@@ -92,8 +95,8 @@ def _seed_raw_table(spark: SparkSession, tables_dir: str, label: str) -> tuple[s
 
 def ensure_raw_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create the day-partitioned raw table when absent and report its columns."""
-    name, location = _seed_raw_table(spark, tables_dir, "ensure")
-    return rt.ensure_table(spark, name, location)
+    root = work_dir(spark, "ensure")
+    return rt.ensure_table(spark, _RAW_TABLE_PREFIX + root.rsplit("-", 1)[-1], f"{root}/raw_posts")
 
 
 def overwrite_partition(spark: SparkSession, tables_dir: str) -> DataFrame:

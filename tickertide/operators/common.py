@@ -4,23 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# Largest configuration list (allow-lists, accepted values) that is pulled to
-# the driver and inlined as literals.  Larger lists are joined instead.
-MAX_INLINE_VALUES = 10_000
-
-
-def bounded_values(df: DataFrame, column: str, limit: int = MAX_INLINE_VALUES) -> list | None:
-    """Distinct non-null values of a small configuration column, or None when over ``limit``.
-
-    Only ``limit + 1`` values ever reach the driver, so the size is checked
-    before anything is inlined or broadcast.
-    """
-    rows = df.select(column).where(df[column].isNotNull()).distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return sorted(r[0] for r in rows)
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over all cores before CPU-heavy text work when the input is under-partitioned.
 

@@ -10,36 +10,31 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertide.functions.records import DEFAULT_HOST, absolute_url, engagement
 from tickertide.functions.time import epoch_seconds, ingest_date, ingest_hour
-from tickertide.operators.common import bounded_values
 from tickertide.schemas import LISTING_COLUMNS, RAW_COLUMNS
 
 DEFAULT_LIMIT = 50
 DEFAULT_MIN_ENGAGEMENT = 0
 
 
-def community_names(communities: DataFrame | Iterable[str], column: str = "name") -> DataFrame | list[str]:
-    """The configured community names, as a short list when it is small enough to inline."""
-    if isinstance(communities, DataFrame):
-        names = bounded_values(communities, column)
-        return communities.select(F.col(column).alias("name")) if names is None else names
-    return sorted({n for n in communities if n is not None})
+def community_names(spark: SparkSession, communities: DataFrame | Iterable[str], column: str = "name") -> DataFrame:
+    """The distinct configured community names, as a table of any length."""
+    if not isinstance(communities, DataFrame):
+        communities = spark.createDataFrame([(n,) for n in communities], f"{column} string")
+    return communities.select(F.col(column).alias("name")).where("name is not null").distinct()
 
 
 def select_communities(df: DataFrame, communities: DataFrame | Iterable[str]) -> DataFrame:
     """Keep rows whose subreddit equals a configured name, both sides lower-cased; no trimming.
 
-    A short allow-list becomes an IN-set filter inside the scan stage; a long
-    one is a left-semi join, so listing rows are never multiplied.
+    A left-semi join, so listing rows are never multiplied; adaptive execution
+    broadcasts the names when they are few.
     """
-    names = community_names(communities)
-    if isinstance(names, list):
-        return df.where(F.lower("subreddit").isin(sorted({n.lower() for n in names})))
-    lowered = names.select(F.lower("name").alias("_name")).distinct()
+    lowered = community_names(df.sparkSession, communities).select(F.lower("name").alias("_name")).distinct()
     return df.join(lowered, F.lower(df["subreddit"]) == lowered["_name"], "left_semi")
 
 
@@ -148,17 +143,11 @@ def extract_batch(
 def missing_communities_per_run(listing: DataFrame, communities: DataFrame | Iterable[str]) -> DataFrame:
     """Configured communities with no row in a collector run, one row per (run_id, name).
 
-    The configured list is small and size-checked, so each run is expanded
-    against it as a literal array, then present (run, community) pairs are
-    removed with an anti-join.
+    Each run is expanded to all configured names, then present (run,
+    community) pairs are removed with an anti-join.
     """
-    names = community_names(communities)
-    if not isinstance(names, list):
-        raise ValueError("the community list is too long to expand per run")
-    runs = listing.select("run_id").distinct()
-    expected = runs.select("run_id", F.explode(F.array(*[F.lit(n) for n in names])).alias("name")).withColumn(
-        "_name", F.lower("name")
-    )
+    names = community_names(listing.sparkSession, communities).agg(F.collect_set("name")).scalar()
+    expected = listing.select("run_id").distinct().select("run_id", F.explode(names).alias("name")).withColumn("_name", F.lower("name"))
     present = listing.select("run_id", F.lower("subreddit").alias("_name")).distinct()
     return expected.join(present, ["run_id", "_name"], "left_anti").select("run_id", "name")
 
@@ -175,15 +164,14 @@ def run_health(
     of rows with negative engagement; rows at positions past ``limit``.  One
     aggregation per run, plus the missing-community anti-join.
     """
-    names = community_names(communities)
-    if not isinstance(names, list):
-        raise ValueError("the community list is too long to check per run")
-    lowered = sorted({n.lower() for n in names})
+    names = community_names(listing.sparkSession, communities)
+    lowered = names.select(F.lower("name").alias("_name")).distinct()
+    present = listing.select("run_id", F.lower("subreddit").alias("_name")).distinct().join(lowered, "_name", "left_semi")
+    present = present.groupBy("run_id").agg(F.count(F.lit(1)).alias("communities_present"))
     eng = engagement("score", "num_comments")
     per_run = listing.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("id").alias("posts"),
-        F.count_distinct(F.when(F.lower("subreddit").isin(lowered), F.lower("subreddit"))).alias("communities_present"),
         (F.count_if(F.coalesce(F.col("stickied"), F.lit(False))) / F.count(F.lit(1))).alias("pinned_share"),
         (F.count_if(eng < 0) / F.count(F.lit(1))).alias("negative_share"),
         F.count_if(F.col("listing_rank") > limit).alias("past_limit"),
@@ -191,11 +179,11 @@ def run_health(
     missing = missing_communities_per_run(listing, names).groupBy("run_id").agg(
         F.count(F.lit(1)).alias("communities_missing")
     )
-    return per_run.join(missing, "run_id", "left").select(
+    return per_run.join(present, "run_id", "left").join(missing, "run_id", "left").select(
         "run_id",
         "rows",
         "posts",
-        "communities_present",
+        F.coalesce(F.col("communities_present"), F.lit(0)).cast("long").alias("communities_present"),
         F.coalesce(F.col("communities_missing"), F.lit(0)).cast("long").alias("communities_missing"),
         "pinned_share",
         "negative_share",

@@ -179,13 +179,19 @@ def ticker_posts_daily(tickers: DataFrame) -> DataFrame:
     )
 
 
-def approx_ticker_posts_daily(tickers: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct posts per (ticker, day) with HyperLogLog++, exact mentions.
+# Stands for the post without an id, which counts as one post; ids are printable.
+_NO_ID = "\x00"
 
-    One aggregation with fixed-size sketches: no per-post shuffle, so it
-    scales with the number of (ticker, day) keys, not with posts.
+
+def approx_ticker_posts_daily(tickers: DataFrame, log_size: int = 13) -> DataFrame:
+    """Approximate distinct posts per (ticker, day) with HyperLogLog sketches, exact mentions.
+
+    One aggregation without a shuffle per post.  A sketch of few posts is a
+    short list, so the many small keys stay small; it has at most
+    2 ** ``log_size`` cells.
     """
+    post = F.coalesce("reddit_id", F.lit(_NO_ID))
     return tickers.groupBy("ticker", F.col("created_date").alias("date")).agg(
-        F.greatest(F.approx_count_distinct("reddit_id", rsd), F.lit(1)).cast("long").alias("posts"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(post, log_size)).alias("posts"),
         F.count(F.lit(1)).alias("mentions"),
     )

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickertide.operators.common import bounded_values
 
 # Ticker shape: the whole value is 1 to 5 capitals A-Z.
 TICKER_SHAPE = r"\A[A-Z]{1,5}\z"
@@ -79,18 +78,13 @@ def check_type(df: DataFrame, columns: dict[str, str]) -> DataFrame:
 def check_accepted_values(df: DataFrame, column: str, values: DataFrame | Iterable[str]) -> DataFrame:
     """Each non-null value outside the accepted set, with ``rows`` its row count.
 
-    Matching is exact and case-sensitive.  A short accepted list is inlined;
-    a long one is applied with an anti-join.
+    Matching is exact and case-sensitive.  A table of accepted
+    values is applied with an anti-join.
     """
     present = df.where(F.col(column).isNotNull())
     if isinstance(values, DataFrame):
-        col0 = values.columns[0]
-        inline = bounded_values(values, col0)
-        if inline is None:
-            accepted = values.select(F.col(col0).alias(column)).distinct()
-            outside = present.join(accepted, column, "left_anti")
-        else:
-            outside = present.where(~F.col(column).isin(inline))
+        accepted = values.select(F.col(values.columns[0]).alias(column)).distinct()
+        outside = present.join(accepted, column, "left_anti")
     else:
         outside = present.where(~F.col(column).isin(list(values)))
     return outside.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("rows"))

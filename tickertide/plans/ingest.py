@@ -97,8 +97,9 @@ def ingest_batch(
     """Run one ingest over ``listing`` (any number of runs) and return the landed records.
 
     Raises ``QualityError`` and writes nothing when the batch fails its
-    checks.  An empty result writes nothing; a rerun over the same input
-    with the extended manifest lands nothing.  The returned records keep
+    checks.  An empty batch writes nothing.  A rerun over the same input with
+    the extended manifest lands nothing, but rebuilds the batch's raw days, so
+    it finishes a run that stopped between its writes.  The returned records keep
     ``run_id`` and ``fetch_seq`` for per-run accounting; an ``Observation``
     receives the landed count and day range from the landing write.
     """
@@ -110,17 +111,16 @@ def ingest_batch(
     batch_days = [r[0] for r in records.select("ingest_date").distinct().collect()]
     manifest_lines = manifest_lines.where(F.col("ingest_date").isin(batch_days))
     landed = new_records(records, manifest_lines).checkpoint(eager=True)
-    # The landed days (few, bounded by the batch's time span) also tell whether anything landed.
-    days = [r[0] for r in landed.select("ingest_date").distinct().collect()]
-    if not days:
-        return landed
-    write_landing(landed, store.landing_root, codec, observation)
-    hours = touched_hours(landed)
-    previous = manifest_ids(manifest_lines).join(hours, ["ingest_date", "hour"], "left_semi")
-    merged = merge_manifest(previous, landed).checkpoint(eager=True)
-    write_manifest(merged, store.manifest_root)
-    # Only the landed days' folders are scanned to rebuild those raw days.
-    overwrite_partition(conform_raw(read_landing(spark, store.landing_root, days)), store.raw_root)
+    if not landed.isEmpty():
+        write_landing(landed, store.landing_root, codec, observation)
+        hours = touched_hours(landed)
+        previous = manifest_ids(manifest_lines).join(hours, ["ingest_date", "hour"], "left_semi")
+        merged = merge_manifest(previous, landed).checkpoint(eager=True)
+        write_manifest(merged, store.manifest_root)
+    # All days of the batch, not only those that gained records: an earlier run
+    # may have stopped after its landing write, and this repairs its raw days.
+    if batch_days:
+        overwrite_partition(conform_raw(read_landing(spark, store.landing_root, batch_days)), store.raw_root)
     return landed
 
 

@@ -203,8 +203,9 @@ def upsert_mart_days(
     old_dates = post_dates(old_raw, changed).checkpoint(eager=True)
     if quarantine_root is not None:
         parsed.where("not _blank and not _valid").select(*lines.columns).write.mode("append").parquet(quarantine_root)
-    overwrite_partition(new_rows, raw_location)
-    new_raw = read_raw(spark, raw_location)
+    # The raw table as it will be.  It is written last: after a stop between the
+    # writes, a rerun still finds the same posts changed and rewrites their days.
+    new_raw = old_raw.where(~F.col("ingest_date").isin(load_days)).unionByName(new_rows.select(*old_raw.columns))
     dates = old_dates.unionByName(post_dates(new_raw, changed)).distinct().checkpoint(eager=True)
     fresh = mart_for_dates(new_raw, dates).checkpoint(eager=True)
     overwrite_partition(fresh, mart_location, "date")
@@ -213,17 +214,19 @@ def upsert_mart_days(
     emptied = dates.join(present, dates["date"].eqNullSafe(present["_d"]), "left_anti").collect()
     for row in emptied:
         clear_mart_day(spark, mart_table, row["date"])
+    overwrite_partition(new_rows, raw_location)
     return read_model(spark, mart_location, schemas.MART)
 
 
 def clear_mart_day(spark: SparkSession, mart_table: str, day) -> None:
-    """Remove every row of one mart day through the table (a static partition overwrite with no rows)."""
-    if day is None:
-        return
-    spark.sql(
-        f"INSERT OVERWRITE TABLE {mart_table} PARTITION (date = DATE'{day.isoformat()}') "
-        "SELECT CAST(NULL AS STRING), CAST(NULL AS BIGINT), CAST(NULL AS DOUBLE), CAST(NULL AS BIGINT) WHERE false"
-    )
+    """Remove every row of one mart day; None is the day of posts without a creation time."""
+    clear_day(spark, mart_table, "date", day, "CAST(NULL AS STRING), CAST(NULL AS BIGINT), CAST(NULL AS DOUBLE), CAST(NULL AS BIGINT)")
+
+
+def clear_day(spark: SparkSession, table: str, column: str, day, columns: str) -> None:
+    """Remove one day of a day-partitioned table through a static overwrite with no rows."""
+    value = "NULL" if day is None else f"DATE'{day.isoformat()}'"
+    spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({column} = {value}) SELECT {columns} WHERE false")
 
 
 def ensure_mart_table(spark: SparkSession, name: str, location: str) -> None:

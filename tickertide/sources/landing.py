@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickertide.functions.time import finite
 from tickertide.operators.landing import quarantine, valid_records
 from tickertide.schemas import LANDING_COLUMNS, PARTITION_FIELDS
 
@@ -18,7 +20,8 @@ _TEXT_WITH_PARTITIONS = T.StructType([T.StructField("value", T.StringType())] +
 def write_landing(records: DataFrame, root: str, codec: str = DEFAULT_CODEC, observation: Observation | None = None) -> None:
     """Append records as UTF-8 JSON lines, one compressed file set per (ingest_date, hour).
 
-    Explicit nulls are written, non-ASCII text is kept unescaped, and earlier
+    Explicit nulls are written, also for a creation time that is no finite
+    number (JSON has none of those), non-ASCII text is kept unescaped, and earlier
     files stay in place.  Rows are rebalanced on the folder columns, so an
     hour is written by one task (or a few, when it is too large for one)
     instead of every task writing a small file into every hour.  Given an
@@ -34,7 +37,8 @@ def write_landing(records: DataFrame, root: str, codec: str = DEFAULT_CODEC, obs
             F.max("ingest_date").alias("last_day"),
         )
     (
-        records.select(*LANDING_COLUMNS, "ingest_date", "hour")
+        records.withColumn("created_utc", finite("created_utc"))
+        .select(*LANDING_COLUMNS, "ingest_date", "hour")
         .hint("rebalance", "ingest_date", "hour")
         .write.mode("append")
         .partitionBy("ingest_date", "hour")
@@ -65,7 +69,13 @@ def read_landing(spark: SparkSession, root: str, ingest_dates: list | None = Non
     Given ``ingest_dates``, only those day folders are scanned (partition
     pruning on the folder column).
     """
-    lines = read_landing_lines(spark, root)
+    try:
+        lines = read_landing_lines(spark, root)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        # Nothing was ever landed here.
+        lines = spark.createDataFrame([], "ingest_date date, hour string, file_name string, line string")
     if ingest_dates is not None:
         lines = lines.where(F.col("ingest_date").isin(list(ingest_dates)))
     return valid_records(lines, keep=["ingest_date", "hour"])

@@ -37,7 +37,9 @@ def staged_rows(spark: SparkSession, root: str) -> DataFrame:
     schema = T.StructType(list(schemas.RAW.fields) + [T.StructField("batch_id", T.LongType())])
     try:
         return spark.read.schema(schema).parquet(root).select(*schemas.RAW.fieldNames())
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schemas.RAW)
 
 

@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from tickertide import schemas
 from tickertide.operators.models import clean_posts, daily_mentions, dedup_latest, stg_tickers, with_event_time
-from tickertide.plans.models import clear_mart_day
+from tickertide.plans.models import clear_day, clear_mart_day
 from tickertide.session import shared_dir
 from tickertide.sources.raw_table import overwrite_partition, read_model
 from tickertide.streaming.common import file_stream, run_batches
@@ -82,20 +82,12 @@ def _bucket(col: str, buckets: int) -> Column:
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
-def _clear_day(spark: SparkSession, table: str, column: str, day, columns: str) -> None:
-    """Remove one day of a day-partitioned table through a static overwrite with no rows."""
-    if day is None:
-        return
-    spark.sql(
-        f"INSERT OVERWRITE TABLE {table} PARTITION ({column} = DATE'{day.isoformat()}') "
-        f"SELECT {columns} WHERE false"
-    )
-
-
 def apply_batch(spark: SparkSession, raw_rows: DataFrame, store: MartStore, buckets: int = DEFAULT_BUCKETS) -> None:
     """Fold one batch of raw rows into the winners, occurrences and mart."""
     shared_dir(spark)
@@ -129,7 +121,7 @@ def apply_batch(spark: SparkSession, raw_rows: DataFrame, store: MartStore, buck
     occ_columns = "CAST(NULL AS STRING), CAST(NULL AS STRING), CAST(NULL AS BIGINT), CAST(NULL AS STRING), CAST(NULL AS DOUBLE)"
     for day in day_list:
         if day not in present:
-            _clear_day(spark, store.occurrences_table, "created_date", day, occ_columns)
+            clear_day(spark, store.occurrences_table, "created_date", day, occ_columns)
             clear_mart_day(spark, store.mart_table, day)
 
     overwrite_partition(daily_mentions(occurrences), store.mart, "date")
