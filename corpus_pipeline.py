@@ -23,7 +23,7 @@ from tickertide.session import prepare
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents that a model fitted to the labelled ones finds clean."""
     model = fit_toxicity(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    return score_toxicity(docs, model).where("toxicity < 0.5").select(*docs.columns)
+    return score_toxicity(docs, model, "_toxicity").where("_toxicity < 0.5").select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -39,8 +39,9 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Bring the sources to their target shares; a document taken twice becomes two rows."""
-    mixed = mix_sources(docs.withColumn("size", word_count(F.col("text"))))
-    return mixed.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    # The row travels as one value, so that its own columns can have any name.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "source", word_count(F.col("text")).alias("size"))
+    return mix_sources(rows).where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

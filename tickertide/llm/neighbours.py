@@ -45,7 +45,7 @@ def nearest(queries: np.ndarray, vectors: np.ndarray, count: int) -> np.ndarray:
     found = []
     for first in range(0, len(queries), 512):
         apart = norms - 2 * queries[first : first + 512] @ vectors.T
-        found.append(np.argpartition(apart, min(count, len(vectors) - 1), axis=1)[:, :count])
+        found.append(np.argpartition(apart, min(count, len(vectors) - 1), axis=1)[:, :count].copy())
     return np.concatenate(found)
 
 

@@ -189,14 +189,15 @@ def branch_importance(pages: DataFrame) -> DataFrame:
 
     ``pages`` has host and html.  Importance is the entropy of the branch's
     layouts or of its contents over the pages, whichever is larger, relative to
-    all being different.  Copies of a page count once.
+    all being different.  Copies of a page count once.  A
+    branch of one page has no importance, null.
     """
     nodes = pages.select("host", "html").mapInArrow(_site_nodes, _NODES).distinct()
 
     def entropy(feature: str) -> DataFrame:
         counts = nodes.groupBy("host", "path", feature).agg(F.count("*").alias("n"))
         spread = counts.groupBy("host", "path").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log2("n")).alias("same"))
-        return spread.select("host", "path", "pages", (1 - F.col("same") / (F.col("pages") * F.log2("pages"))).alias("importance"))
+        return spread.select("host", "path", "pages", (1 - F.try_divide("same", F.col("pages") * F.log2("pages"))).alias("importance"))
 
     both = entropy("layout").unionByName(entropy("content"))
     return both.groupBy("host", "path").agg(F.max("pages").alias("pages"), F.max("importance").alias("importance"))

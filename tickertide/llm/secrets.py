@@ -127,8 +127,8 @@ def _spans(text: Column, pattern: Pattern, rank: int) -> Column:
     return let(F.filter(matches, lambda m: m["size"].isNotNull()), placed)
 
 
-def find_secrets(docs: DataFrame, patterns: tuple[Pattern, ...] = PATTERNS) -> DataFrame:
-    """Add ``secrets``: the spans (start, rank, end, kind) found in each text, by start, then pattern.
+def find_secrets(docs: DataFrame, patterns: tuple[Pattern, ...] = PATTERNS, column: str = "secrets") -> DataFrame:
+    """Add ``column``: the spans (start, rank, end, kind) found in each text, by start, then pattern.
 
     Positions count code points and ends are exclusive.  Matches of one pattern
     do not overlap, those of different patterns may.  A null text counts as
@@ -138,14 +138,14 @@ def find_secrets(docs: DataFrame, patterns: tuple[Pattern, ...] = PATTERNS) -> D
     queries = {p.kind: trigram_query(p.regex) for p in patterns}
     candidates = _candidates(docs, {k: q for k, q in queries.items() if q})
     candidates = candidates.select(F.col("doc_id").alias("_candidate"), F.col("kinds").alias("_kinds"))
-    joined = docs.drop("secrets").join(candidates, F.col("doc_id").eqNullSafe(F.col("_candidate")), "left")
+    joined = docs.drop(column).join(candidates, F.col("doc_id").eqNullSafe(F.col("_candidate")), "left")
     none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
     text = text_of("text")
     found = [
         F.when(F.array_contains("_kinds", p.kind) if queries[p.kind] else F.rlike(text, F.lit(p.regex)), _spans(text, p, rank)).otherwise(none)
         for rank, p in enumerate(patterns)
     ]
-    return joined.withColumn("secrets", F.sort_array(F.concat(*found))).drop("_candidate", "_kinds")
+    return joined.withColumn(column, F.sort_array(F.concat(*found))).drop("_candidate", "_kinds")
 
 
 def mask_secrets(docs: DataFrame, patterns: tuple[Pattern, ...] = PATTERNS, mask: str = "[secret]") -> DataFrame:
@@ -165,5 +165,5 @@ def mask_secrets(docs: DataFrame, patterns: tuple[Pattern, ...] = PATTERNS, mask
 
         return let(reach, joined)
 
-    found = find_secrets(docs, patterns)
-    return found.withColumn("text", F.when(F.size("secrets") > 0, let(F.col("secrets"), masked)).otherwise(text)).select(*docs.columns)
+    found = find_secrets(docs, patterns, "_secrets")
+    return found.withColumn("text", F.when(F.size("_secrets") > 0, let(F.col("_secrets"), masked)).otherwise(text)).select(*docs.columns)

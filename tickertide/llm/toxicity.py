@@ -121,7 +121,7 @@ def fit(terms: np.ndarray, offsets: np.ndarray, labels: np.ndarray, factors: int
     return FactorMachine(vocabulary, weights, vectors, bias)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) -> FactorMachine:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 10_000) -> FactorMachine:
     """Fit the model to labelled documents.
 
     ``labels`` has doc_id and toxic.  At most ``most_rows`` labelled documents
@@ -145,12 +145,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) ->
     return fit(terms, offsets, rows["toxic"].to_numpy().astype(np.int64))
 
 
-def score_toxicity(docs: DataFrame, model: FactorMachine) -> DataFrame:
-    """Add ``toxicity``, from 0 to 1, to every row of ``docs``; only ``text`` is looked at, and all of it.
+def score_toxicity(docs: DataFrame, model: FactorMachine, column: str = "toxicity") -> DataFrame:
+    """Add ``column``, from 0 to 1, to every row of ``docs``; only ``text`` is looked at, and all of it.
 
     A null or empty text scores what the model says of a text without known terms.
     """
-    docs = docs.drop("toxicity")
+    docs = docs.drop(column)
     names = docs.columns
     fields = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in docs.schema.fields)
 
@@ -159,6 +159,6 @@ def score_toxicity(docs: DataFrame, model: FactorMachine) -> DataFrame:
             scores = np.zeros(batch.num_rows)
             for first, last, terms, places in _term_sets(batch):
                 scores[first:last] = model.scores(terms, places)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*names, "toxicity"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*names, column])
 
-    return docs.mapInArrow(scored, f"{fields}, toxicity double")
+    return docs.mapInArrow(scored, f"{fields}, `{column}` double")
