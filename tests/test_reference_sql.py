@@ -5,9 +5,9 @@ import os
 import pytest
 
 from oracle import compare, duckdb_rows, spark_rows
-from tickertide.jobs import ingest, landing, models, quality, reference_sql, reference_sql_names, reports
+from tickertide.jobs import ingest, landing, models, monitor, quality, reference_sql, reference_sql_names, reports
 
-MODULES = [models, reports, ingest, quality, landing]
+MODULES = [models, monitor, reports, ingest, quality, landing]
 
 
 def _job(name):

@@ -2,7 +2,7 @@
 
     python -m tickertide JOB TABLES_DIR OUTPUT [--format parquet|json|csv] [--partition-by COL]
 
-JOB is a function name from tickertide.jobs.{ingest,quality,landing,models,reports},
+JOB is a function name from tickertide.jobs.{ingest,quality,landing,models,monitor,reports},
 for example stock_mentions or top_tickers.
 """
 
@@ -14,9 +14,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickertide.jobs import ingest, landing, models, quality, reports
+from tickertide.jobs import ingest, landing, models, monitor, quality, reports
 
-_MODULES = (models, reports, ingest, quality, landing)
+_MODULES = (models, reports, monitor, ingest, quality, landing)
 
 
 def find_job(name: str) -> Callable[[SparkSession, str], DataFrame]:

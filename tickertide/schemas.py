@@ -123,6 +123,9 @@ MART = T.StructType(
 
 PRICES = T.StructType([T.StructField("date", T.DateType()), T.StructField("close", T.DoubleType())])
 COMMUNITIES = T.StructType([T.StructField("name", T.StringType())])
+SENTIMENT_MODEL = T.StructType(
+    [T.StructField("term", T.StringType())] + [T.StructField(c, T.LongType()) for c in ("negative", "neutral", "positive")]
+)
 
 
 def ddl(schema: T.StructType) -> str:

@@ -25,6 +25,7 @@ DECLARED = {
     "manifests": schemas.MANIFEST_LINES,
     "prices": schemas.PRICES,
     "communities": schemas.COMMUNITIES,
+    "sentiment_model": schemas.SENTIMENT_MODEL,
 }
 
 
