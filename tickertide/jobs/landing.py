@@ -9,11 +9,13 @@ from tickertide.jobs.common import table, work_dir
 from tickertide.operators import ingest as op
 from tickertide.operators import landing as ld
 from tickertide.operators import manifest as mf
-from tickertide.plans.ingest import batch_records, new_records
 from tickertide.operators.models import stock_mentions
+from tickertide.plans.cycle import run_hourly_cycle as cycle
+from tickertide.plans.ingest import IngestStore, batch_records, new_records
 from tickertide.plans.load import load_lines_to_raw
-from tickertide.plans.models import ensure_mart_table
+from tickertide.plans.models import ModelStore, ensure_mart_table
 from tickertide.plans.models import upsert_mart_days as upsert
+from tickertide.plans.recover import recover_ingest as recover
 from tickertide.sources import landing as lz
 from tickertide.sources import manifest as ms
 from tickertide.sources import raw_table as rt
@@ -83,14 +85,11 @@ def write_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ms.read_manifest_numbered(spark, root)
 
 
-def _seed_raw_table(spark: SparkSession, tables_dir: str, label: str) -> tuple[str, str]:
-    """A raw table in a new work folder holding the stored raw_posts rows."""
-    root = work_dir(spark, label)
-    location = f"{root}/raw_posts"
-    name = _RAW_TABLE_PREFIX + root.rsplit("-", 1)[-1]
-    rt.ensure_table(spark, name, location)
+def _seed_raw_table(spark: SparkSession, tables_dir: str, label: str) -> str:
+    """The location of a raw table, in a new work folder, that holds the stored raw_posts rows."""
+    location = f"{work_dir(spark, label)}/raw_posts"
     rt.overwrite_partition(table(spark, tables_dir, "raw_posts"), location)
-    return name, location
+    return location
 
 
 def ensure_raw_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,7 +100,7 @@ def ensure_raw_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def overwrite_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace the raw days present in the listings' records, leaving other days."""
-    _, location = _seed_raw_table(spark, tables_dir, "overwrite")
+    location = _seed_raw_table(spark, tables_dir, "overwrite")
     records = op.with_ingest_partition(op.to_record(table(spark, tables_dir, "listings")))
     rt.overwrite_partition(op.conform_raw(records), location)
     return rt.read_raw(spark, location)
@@ -109,20 +108,45 @@ def overwrite_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_landing_to_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load valid landing lines into the raw table, replacing each loaded day whole."""
-    _, location = _seed_raw_table(spark, tables_dir, "load")
+    location = _seed_raw_table(spark, tables_dir, "load")
     quarantine_root = location.rsplit("/", 1)[0] + "/quarantine"
     return load_lines_to_raw(spark, table(spark, tables_dir, "landing_lines"), location, quarantine_root)
 
 
-
-
 def upsert_mart_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the mart, load the landing lines into raw, then rewrite only the changed mart days."""
-    name, location = _seed_raw_table(spark, tables_dir, "upsert")
+    location = _seed_raw_table(spark, tables_dir, "upsert")
     root = location.rsplit("/", 1)[0]
     mart_location = f"{root}/mart"
-    mart_name = name.replace(_RAW_TABLE_PREFIX, "mart_")
+    mart_name = "mart_" + root.rsplit("-", 1)[-1]
     ensure_mart_table(spark, mart_name, mart_location)
     rt.materialize(stock_mentions(rt.read_raw(spark, location)), mart_location, "date", ["ticker"])
     lines = table(spark, tables_dir, "landing_lines")
-    return upsert(spark, location, lines, mart_name, mart_location, f"{root}/quarantine")
+    mart = upsert(spark, location, lines, mart_name, mart_location, f"{root}/quarantine")
+    # The files stay at their location; only the name that this run registered goes.
+    spark.sql(f"DROP TABLE {mart_name}")
+    return mart
+
+
+def _seed_manifests(spark: SparkSession, tables_dir: str, root: str) -> str:
+    ms.write_manifest(table(spark, tables_dir, "manifests").withColumnRenamed("line", "id"), f"{root}/manifests")
+    return f"{root}/manifests"
+
+
+def recover_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring the id lists and the raw table back in step with the landed lines; the changes per day."""
+    location = _seed_raw_table(spark, tables_dir, "recover")
+    root = location.rsplit("/", 1)[0]
+    manifests = _seed_manifests(spark, tables_dir, root)
+    return recover(spark, table(spark, tables_dir, "landing_lines"), manifests, location, f"{root}/quarantine")
+
+
+def run_hourly_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the captures, load everything landed, rebuild the models; returns the mart."""
+    location = _seed_raw_table(spark, tables_dir, "cycle")
+    root = location.rsplit("/", 1)[0]
+    store = IngestStore(f"{root}/landing", _seed_manifests(spark, tables_dir, root), location)
+    lz.write_landing_lines(table(spark, tables_dir, "landing_lines"), store.landing_root)
+    models = ModelStore(f"{root}/stg_posts", f"{root}/stg_tickers", f"{root}/mart")
+    captures, names = table(spark, tables_dir, "listings"), table(spark, tables_dir, "communities")
+    return cycle(spark, captures, names, store, models, f"{root}/test_results", f"{root}/quarantine")

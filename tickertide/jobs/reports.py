@@ -46,7 +46,7 @@ def ticker_trend_7d(spark: SparkSession, tables_dir: str) -> DataFrame:
 def community_ticker_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mentions and mean sentiment per community, ticker and creation day."""
     posts = m.stg_posts(table(spark, tables_dir, "raw_posts"))
-    return r.community_mentions(posts, m.stg_tickers(posts))
+    return r.community_mentions(m.stg_tickers(posts, keep=["subreddit"]))
 
 
 def ticker_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -86,12 +86,13 @@ def stg_posts(raw: DataFrame) -> DataFrame:
     )
 
 
-def stg_tickers(posts: DataFrame) -> DataFrame:
+def stg_tickers(posts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per ticker occurrence in each staged post, with the post's sentiment.
 
     Labelling and tokenising happen once per post, before the explode, so the
     text is scanned once and dropped before rows multiply.  A post without a
-    token disappears; repeated tokens are kept.
+    token disappears; repeated tokens are kept.  ``keep`` names further columns of
+    the post to carry along.
     """
     text = post_text("title", "selftext")
     per_post = posts.select(
@@ -100,6 +101,7 @@ def stg_tickers(posts: DataFrame) -> DataFrame:
         "engagement",
         sentiment_label(text).alias("sentiment_label"),
         extract_tickers(text).alias("_tickers"),
+        *keep,
     )
     # explode_outer plus a null filter: a plain explode makes the optimizer add a
     # "tokens not empty" filter below the projection, which runs the token
@@ -111,6 +113,7 @@ def stg_tickers(posts: DataFrame) -> DataFrame:
         F.explode_outer("_tickers").alias("ticker"),
         "engagement",
         "sentiment_label",
+        *keep,
     )
     return exploded.where(F.col("ticker").isNotNull()).select(
         "reddit_id",
@@ -119,6 +122,7 @@ def stg_tickers(posts: DataFrame) -> DataFrame:
         "engagement",
         "sentiment_label",
         sentiment_score("sentiment_label").alias("sentiment_score"),
+        *keep,
     )
 
 

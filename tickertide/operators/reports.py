@@ -79,24 +79,13 @@ def ticker_trend(mart: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
-def community_mentions(posts: DataFrame, tickers: DataFrame) -> DataFrame:
+def community_mentions(tickers: DataFrame) -> DataFrame:
     """Mentions and mean sentiment per (community, ticker, creation day).
 
-    Ticker occurrences carry the post id; the community comes from the
-    staged post.  Occurrences are first reduced to one row per (post,
-    ticker) with a count, so the join to posts moves far fewer rows than
-    there are occurrences.
+    ``tickers`` are the ticker occurrences with the ``subreddit`` of their post.
     """
-    per_post = tickers.groupBy("reddit_id", "ticker", "created_date", "sentiment_score").agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    communities = posts.select("reddit_id", "subreddit")
-    joined = per_post.join(communities, per_post["reddit_id"].eqNullSafe(communities["reddit_id"]), "left").drop(
-        communities["reddit_id"]
-    )
-    return joined.groupBy("subreddit", "ticker", F.col("created_date").alias("date")).agg(
-        F.sum("_n").cast("long").alias("mentions"),
-        (F.sum(F.col("sentiment_score") * F.col("_n")) / F.sum("_n")).alias("avg_sentiment"),
+    return tickers.groupBy("subreddit", "ticker", F.col("created_date").alias("date")).agg(
+        F.count(F.lit(1)).alias("mentions"), F.avg("sentiment_score").alias("avg_sentiment")
     )
 
 

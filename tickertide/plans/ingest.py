@@ -82,7 +82,7 @@ def new_records(records: DataFrame, manifest_lines: DataFrame) -> DataFrame:
     return first_per_key(drop_seen(records, manifest_ids(manifest_lines)), ["ingest_date", "hour", "id"], "fetch_seq")
 
 
-def ingest_batch(
+def land_batch(
     spark: SparkSession,
     listing: DataFrame,
     communities: DataFrame | Iterable[str],
@@ -93,15 +93,10 @@ def ingest_batch(
     min_engagement: int = DEFAULT_MIN_ENGAGEMENT,
     codec: str = DEFAULT_CODEC,
     observation: Observation | None = None,
-) -> DataFrame:
-    """Run one ingest over ``listing`` (any number of runs) and return the landed records.
+) -> tuple[DataFrame, list]:
+    """Check the batch, land its new records and extend the hour manifests.
 
-    Raises ``QualityError`` and writes nothing when the batch fails its
-    checks.  An empty batch writes nothing.  A rerun over the same input with
-    the extended manifest lands nothing, but rebuilds the batch's raw days, so
-    it finishes a run that stopped between its writes.  The returned records keep
-    ``run_id`` and ``fetch_seq`` for per-run accounting; an ``Observation``
-    receives the landed count and day range from the landing write.
+    Returns the landed records and the landing days of the whole batch.
     """
     shared_dir(spark)
     records = batch_records(listing, communities, host, limit, min_engagement).checkpoint(eager=True)
@@ -117,6 +112,31 @@ def ingest_batch(
         previous = manifest_ids(manifest_lines).join(hours, ["ingest_date", "hour"], "left_semi")
         merged = merge_manifest(previous, landed).checkpoint(eager=True)
         write_manifest(merged, store.manifest_root)
+    return landed, batch_days
+
+
+def ingest_batch(
+    spark: SparkSession,
+    listing: DataFrame,
+    communities: DataFrame | Iterable[str],
+    manifest_lines: DataFrame,
+    store: IngestStore,
+    host: str = DEFAULT_HOST,
+    limit: int = DEFAULT_LIMIT,
+    min_engagement: int = DEFAULT_MIN_ENGAGEMENT,
+    codec: str = DEFAULT_CODEC,
+    observation: Observation | None = None,
+) -> DataFrame:
+    """Run one ingest over ``listing`` (any number of runs) and return the landed records.
+
+    Raises ``QualityError`` and writes nothing when the batch fails its
+    checks.  An empty batch writes nothing.  A rerun over the same input with
+    the extended manifest lands nothing, but rebuilds the batch's raw days, so
+    it finishes a run that stopped between its writes.  The returned records keep
+    ``run_id`` and ``fetch_seq`` for per-run accounting; an ``Observation``
+    receives the landed count and day range from the landing write.
+    """
+    landed, batch_days = land_batch(spark, listing, communities, manifest_lines, store, host, limit, min_engagement, codec, observation)
     # All days of the batch, not only those that gained records: an earlier run
     # may have stopped after its landing write, and this repairs its raw days.
     if batch_days:

@@ -130,6 +130,17 @@ def build_models(spark: SparkSession, raw: DataFrame, store: ModelStore) -> Data
     return results
 
 
+def rebuild_models(spark: SparkSession, raw: DataFrame, store: ModelStore, results_path: str) -> None:
+    """Rebuild all three models whatever their tests say, and store the test results."""
+    materialize(stg_posts(raw), store.stg_posts, "created_date", ["reddit_id"])
+    posts = read_model(spark, store.stg_posts, schemas.STG_POSTS)
+    materialize(stg_tickers(posts), store.stg_tickers, "created_date", ["ticker"])
+    tickers = read_model(spark, store.stg_tickers, schemas.STG_TICKERS)
+    materialize(daily_mentions(tickers), store.mart, "date", ["ticker"])
+    results = run_tests(posts, "stg_posts", STG_POSTS_TESTS).unionByName(run_tests(tickers, "stg_tickers", STG_TICKERS_TESTS))
+    results.write.mode("overwrite").parquet(results_path)
+
+
 def changed_post_ids(old_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Post ids whose raw rows differ between two versions of the same raw days.
 
@@ -153,28 +164,33 @@ def _rows_of_ids(raw: DataFrame, ids: DataFrame) -> DataFrame:
     return raw.join(keyed, raw["id"].eqNullSafe(keyed["_id"]), "left_semi")
 
 
-def post_dates(raw: DataFrame, ids: DataFrame) -> DataFrame:
-    """Creation days of the given posts as the models see them (latest sighting wins).
+def _latest_times(raw: DataFrame) -> DataFrame:
+    """Creation time of each post's latest sighting: the largest, as it leads the order of sightings.
 
-    Only the rows of those ids are deduplicated, so the cost follows the
-    changed posts, not the whole history.
+    Reads ids and times only, no texts.
     """
-    return stg_posts(_rows_of_ids(raw, ids)).select(F.col("created_date").alias("date")).distinct()
+    return raw.groupBy("id").agg(F.max("created_utc").alias("created_utc"))
+
+
+def post_dates(raw: DataFrame, ids: DataFrame) -> DataFrame:
+    """Creation days of the given posts as the models see them (latest sighting wins)."""
+    return _latest_times(_rows_of_ids(raw, ids)).select(created_date("created_utc").alias("date")).distinct()
 
 
 def mart_for_dates(raw: DataFrame, dates: DataFrame) -> DataFrame:
     """The mart rows of the given creation days only.
 
-    A post's winning row is one of its rows, so only ids with some row
-    created on one of the days can land there; those ids are deduplicated
-    in full and then kept if their winning day is one of the days.
+    A narrow scan finds the posts of those days and the load days that hold
+    their latest sightings; texts are read from those load days only.
     """
     days = dates.select(F.col("date").alias("_date")).distinct()
-    row_days = raw.withColumn("_date", created_date("created_utc"))
-    ids = row_days.join(days, row_days["_date"].eqNullSafe(days["_date"]), "left_semi").select("id")
-    posts = stg_posts(_rows_of_ids(raw, ids))
-    kept = posts.join(days, posts["created_date"].eqNullSafe(days["_date"]), "left_semi")
-    return daily_mentions(stg_tickers(kept))
+    times = _latest_times(raw).withColumn("_day", created_date("created_utc"))
+    posts = times.join(days, times["_day"].eqNullSafe(days["_date"]), "left_semi")
+    posts = posts.select(F.col("id").alias("_id"), F.col("created_utc").alias("_time")).checkpoint(eager=True)
+    latest = raw["id"].eqNullSafe(posts["_id"]) & raw["created_utc"].eqNullSafe(posts["_time"])
+    # Load days are bounded by the calendar.
+    load_days = [r[0] for r in raw.join(posts, latest, "left_semi").select("ingest_date").distinct().collect()]
+    return daily_mentions(stg_tickers(stg_posts(raw.where(F.col("ingest_date").isin(load_days)).join(posts, latest, "left_semi"))))
 
 
 def upsert_mart_days(

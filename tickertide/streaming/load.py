@@ -16,9 +16,8 @@ from pyspark.sql import types as T
 from tickertide import schemas
 from tickertide.operators.ingest import conform_raw
 from tickertide.operators.landing import parse_landing
-from tickertide.operators.models import daily_mentions, stg_posts, stg_tickers
-from tickertide.plans.models import STG_POSTS_TESTS, STG_TICKERS_TESTS, ModelStore, run_tests
-from tickertide.sources.raw_table import materialize, overwrite_partition, read_model, read_raw
+from tickertide.plans.models import ModelStore, rebuild_models
+from tickertide.sources.raw_table import overwrite_partition, read_raw
 from tickertide.streaming.common import file_stream, run_batches
 
 _LINES = T.StructType([T.StructField("value", T.StringType())] + schemas.PARTITION_FIELDS)
@@ -43,21 +42,6 @@ def staged_rows(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame([], schemas.RAW)
 
 
-def rebuild_models(spark: SparkSession, raw: DataFrame, store: ModelStore, results_root: str, batch_id: int) -> None:
-    """Rebuild all three models from the raw table and record their test results for this batch."""
-    materialize(stg_posts(raw), store.stg_posts, "created_date", ["reddit_id"])
-    posts = read_model(spark, store.stg_posts, schemas.STG_POSTS)
-    materialize(stg_tickers(posts), store.stg_tickers, "created_date", ["ticker"])
-    tickers = read_model(spark, store.stg_tickers, schemas.STG_TICKERS)
-    materialize(daily_mentions(tickers), store.mart, "date", ["ticker"])
-    results = run_tests(posts, "stg_posts", STG_POSTS_TESTS).unionByName(
-        run_tests(tickers, "stg_tickers", STG_TICKERS_TESTS)
-    )
-    results.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-        f"{results_root}/batch_id={batch_id}"
-    )
-
-
 def run_load_stream(
     spark: SparkSession,
     src: str,
@@ -92,7 +76,7 @@ def run_load_stream(
             staged = staged_rows(spark, staging_root).where(F.col("ingest_date").isin(days))
             overwrite_partition(staged, raw_location)
         if models is not None:
-            rebuild_models(spark, read_raw(spark, raw_location), models, results_root, batch_id)
+            rebuild_models(spark, read_raw(spark, raw_location), models, f"{results_root}/batch_id={batch_id}")
 
     stream = landing_line_stream(spark, src, max_files_per_trigger)
     run_batches(stream, handle, checkpoint)
