@@ -4,6 +4,7 @@ import pytest
 
 from fixtures import raw_df
 from tickertide.operators import monitor as op
+from tickertide.operators.entities import recognise_names
 
 D = dt.date(2024, 1, 1)
 
@@ -44,3 +45,16 @@ def test_model_sentiment_adds_words_and_pairs(spark):
     weights = spark.createDataFrame([("", 0, 100, 0), ("good", 0, 0, 900), ("not good", 2000, 0, 0)], "term string, negative long, neutral long, positive long")
     got = {r.reddit_id: (r.sentiment_label, r.negative, r.positive) for r in op.model_sentiment(posts, weights).collect()}
     assert got == {"a": ("POSITIVE", 0, 0.9), "b": ("NEGATIVE", 2, 0.9), None: ("NEUTRAL", 0, 0)}
+
+
+def test_names_are_told_from_ordinary_words(spark):
+    # Symbols, companies and weights are made up.
+    symbols = spark.createDataFrame([("IT", "Paper"), ("ARC", "Nyx & Sons"), ("ARC.B", "Nyx & Sons"), ("HND", "Paper Hands")], "symbol string, company string")
+    weights = spark.createDataFrame(
+        [("bias", -500), ("form:upper", 900), ("form:lower", -900), ("before:$", 3000), ("word:nyx sons", 800), ("word:paper hands", -2000)],
+        "feature string, weight long",
+    )
+    texts = [("a", "it fell, IT rose", "$it"), ("b", "Nyx & Sons beats ARC.B", None), ("c", "PAPER HANDS", ""), (None, None, None)]
+    posts = spark.createDataFrame([(i, D, t, b) for i, t, b in texts], "reddit_id string, created_date date, title string, selftext string")
+    got = sorted((r.reddit_id, r.position, r.mention, r.symbol, r.score) for r in recognise_names(posts, symbols, weights).collect())
+    assert got == [("a", 3, "IT", "IT", 0.4), ("a", 6, "it", "IT", 1.6), ("b", 1, "Nyx Sons", "ARC", 0.3), ("b", 4, "ARC B", "ARC.B", 0.4)]

@@ -9,11 +9,13 @@ from tickertide import schemas
 from tickertide.functions.time import created_date, created_ts
 from tickertide.operators import ingest as op
 from tickertide.operators.models import approx_ticker_posts_daily, stg_posts, stg_tickers, stock_mentions
+from tickertide.plans import cycle as cycle_plan
 from tickertide.plans import ingest as ingest_plan
 from tickertide.plans import models as model_plan
+from tickertide.plans.recover import recover_ingest
 from tickertide.sources import landing as lz
 from tickertide.sources import raw_table as rt
-from tickertide.sources.manifest import read_manifest_lines
+from tickertide.sources.manifest import read_manifest_lines, write_manifest
 
 D1, D2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
 
@@ -102,3 +104,36 @@ def test_approximate_posts_count_the_one_without_an_id(spark):
     rows = [(i, "s", "GME", "", 1, 0, 1, 1704067200.0, D1) for i in (None, "p")]
     row = approx_ticker_posts_daily(stg_tickers(stg_posts(raw_df(spark, rows)))).first()
     assert (row.ticker, row.posts, row.mentions) == ("GME", 2, 2)
+
+
+def _listed(spark, root):
+    return sorted((r.hour, r.line) for r in read_manifest_lines(spark, root).collect() if r.line)
+
+
+def test_recovery_follows_the_landed_lines(spark, scratch):
+    raw, manifests = f"{scratch}/raw", f"{scratch}/manifests"
+    rt.overwrite_partition(raw_df(spark, [("old", "s", "t", "", 1, 0, 1, 0.0, day) for day in (D1, D2)]), raw)
+    stored = [(D1, "10", "a"), (D1, "10", "gone"), (D1, "11", "gone"), (D2, "09", "gone")]
+    write_manifest(spark.createDataFrame(stored, "ingest_date date, hour string, id string"), manifests)
+    texts = [_line("a", 0.0), _line("b", 0.0), "{broken"]
+    lines = spark.createDataFrame([(D1, "10", "f", n, text) for n, text in enumerate(texts, 1)], schemas.LANDING_LINES)
+    report = recover_ingest(spark, lines, manifests, raw, f"{scratch}/bad")
+    assert sorted(map(tuple, report.collect())) == [(D1, 1, 2, 1, 2), (D2, 0, 1, 1, 1)]
+    assert _listed(spark, manifests) == [("10", "a"), ("10", "b")]
+    assert spark.read.parquet(f"{scratch}/bad").count() == 1
+    again = recover_ingest(spark, lines, manifests, raw, f"{scratch}/bad")
+    assert sorted(map(tuple, again.collect())) == [(D1, 0, 0, 2, 2), (D2, 0, 0, 1, 1)]
+
+
+@pytest.mark.parametrize("write", ["load_lines_to_raw", "rebuild_models"])
+def test_hourly_cycle_finishes_after_a_stop(spark, scratch, monkeypatch, write):
+    listing = listing_df(spark, [listing_row("a", title="GME", selftext="", fetch_seq=1)])
+    store = ingest_plan.IngestStore(f"{scratch}/landing", f"{scratch}/manifests", f"{scratch}/raw")
+    models = model_plan.ModelStore(f"{scratch}/posts", f"{scratch}/tickers", f"{scratch}/mart")
+    run = lambda: cycle_plan.run_hourly_cycle(spark, listing, ["stocks"], store, models, f"{scratch}/results")
+    with monkeypatch.context() as patch:
+        patch.setattr(cycle_plan, write, _stop)
+        with pytest.raises(Stop):
+            run()
+    assert [(r.ticker, r.date, r.mentions) for r in run().collect()] == [("GME", D1, 1)]
+    assert [r.id for r in rt.read_raw(spark, store.raw_root).collect()] == ["a"]

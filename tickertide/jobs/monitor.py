@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickertide.jobs.common import table
 from tickertide.jobs.reports import sentiment_vs_price
 from tickertide.operators import monitor as op
+from tickertide.operators.entities import recognise_names
 from tickertide.operators.models import stg_posts
 
 
@@ -28,3 +29,9 @@ def sentiment_leads_price(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Post sentiment from the weights of a trained text model instead of keywords."""
     return op.model_sentiment(stg_posts(table(spark, tables_dir, "raw_posts")), table(spark, tables_dir, "sentiment_model"))
+
+
+def ticker_entity_recognition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mentions of listed symbols and companies in the staged posts, told from ordinary words by a trained model."""
+    posts = stg_posts(table(spark, tables_dir, "raw_posts"))
+    return recognise_names(posts, table(spark, tables_dir, "symbols"), table(spark, tables_dir, "entity_model"))

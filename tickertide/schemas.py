@@ -126,6 +126,8 @@ COMMUNITIES = T.StructType([T.StructField("name", T.StringType())])
 SENTIMENT_MODEL = T.StructType(
     [T.StructField("term", T.StringType())] + [T.StructField(c, T.LongType()) for c in ("negative", "neutral", "positive")]
 )
+SYMBOLS = T.StructType([T.StructField("symbol", T.StringType()), T.StructField("company", T.StringType())])
+ENTITY_MODEL = T.StructType([T.StructField("feature", T.StringType()), T.StructField("weight", T.LongType())])
 
 
 def ddl(schema: T.StructType) -> str:

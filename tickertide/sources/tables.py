@@ -26,6 +26,8 @@ DECLARED = {
     "prices": schemas.PRICES,
     "communities": schemas.COMMUNITIES,
     "sentiment_model": schemas.SENTIMENT_MODEL,
+    "symbols": schemas.SYMBOLS,
+    "entity_model": schemas.ENTITY_MODEL,
 }
 
 
