@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickertide import schemas
 from tickertide.jobs.common import table, work_dir
 from tickertide.operators import models as m
+from tickertide.operators.quality import mart_grain_violations
 from tickertide.plans.models import ModelStore
 from tickertide.plans.models import build_models as build
 from tickertide.sources.raw_table import materialize, read_model
@@ -73,10 +73,7 @@ def check_mart_grain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grain violations of the stored mart: repeated (ticker, date) keys and null tickers."""
     mart_root = work_dir(spark, "mart") + "/mart"
     materialize(stock_mentions(spark, tables_dir), mart_root, "date", ["ticker"])
-    stored = read_model(spark, mart_root, schemas.MART)
-    repeated = stored.groupBy("ticker", "date").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    null_tickers = stored.where(F.col("ticker").isNull()).select("ticker", "date", F.lit(1).cast("long").alias("n"))
-    return repeated.where(F.col("ticker").isNotNull()).unionByName(null_tickers)
+    return mart_grain_violations(read_model(spark, mart_root, schemas.MART))
 
 
 def build_models(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -113,6 +113,13 @@ class Check:
 _REPORT_SCHEMA = "check string, column_name string, failures bigint, passed boolean"
 
 
+def mart_grain_violations(mart: DataFrame) -> DataFrame:
+    """Keys on more than one mart row with their row count ``n``, and each row without a ticker."""
+    repeated = mart.groupBy("ticker", "date").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    null_tickers = mart.where(F.col("ticker").isNull()).select("ticker", "date", F.lit(1).cast("long").alias("n"))
+    return repeated.where(F.col("ticker").isNotNull()).unionByName(null_tickers)
+
+
 def quality_report(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Run a suite: one row per check with ``failures`` and ``passed``.
 

@@ -3,16 +3,17 @@
 Posts are deduplicated over all history seen so far, so a later row of an
 id replaces its earlier contribution, possibly on another day.  The latest
 sighting is a maximum, so the winner over all history is the maximum of the
-previous winner and the new rows: the stream keeps only the current winner
-of each post, not the history.  Three stores are kept:
+previous winner and the new rows: the stream keeps winners, not the history.
+Three stores are kept:
 
-- winners: one row per post id (the staged post), bucketed by a hash of the id;
+- winners: the winning rows of each batch, bucketed by a hash of the id.  A post's
+  winner is the greatest of its rows; superseded rows go when the store is compacted;
 - occurrences: the ticker occurrences of the winners, partitioned by creation day;
 - the mart, partitioned by day.
 
-A micro-batch reads only the winner buckets of the posts it touches and the
-occurrence days those posts leave or enter, so its cost follows the batch,
-not the history.  The stores are written occurrences first, mart second and
+A micro-batch appends the winners of its own posts and rewrites only the days
+that those posts leave or enter.  It reads the stored winners of the buckets it
+touches; a large batch touches all of them.  The stores are written occurrences first, mart second and
 winners last, so a batch replayed after a crash starts again from the same
 winners and rewrites the same days.  There is no cutoff for late creation
 days.
@@ -35,6 +36,7 @@ from tickertide.sources.raw_table import overwrite_partition, read_model
 from tickertide.streaming.common import file_stream, run_batches
 
 DEFAULT_BUCKETS = 64
+DEFAULT_COMPACT_EVERY = 24  # micro-batches
 
 _WINNER = T.StructType(
     [
@@ -98,7 +100,7 @@ def apply_batch(spark: SparkSession, raw_rows: DataFrame, store: MartStore, buck
         return
     ids = rows.select(F.col("reddit_id").alias("_id")).distinct()
     winners = _read(spark, store.winners, _WINNER).where(F.col("bucket").isin(touched_buckets))
-    old = winners.join(ids, winners["reddit_id"].eqNullSafe(ids["_id"]), "left_semi")
+    old = dedup_latest(winners.join(ids, winners["reddit_id"].eqNullSafe(ids["_id"]), "left_semi"), "reddit_id")
     new = dedup_latest(old.unionByName(rows), "reddit_id").checkpoint(eager=True)
 
     old_days = with_event_time(old).select(F.col("created_date").alias("day"))
@@ -126,10 +128,14 @@ def apply_batch(spark: SparkSession, raw_rows: DataFrame, store: MartStore, buck
 
     overwrite_partition(daily_mentions(occurrences), store.mart, "date")
 
-    # Winners last: the touched buckets keep their other posts and take the new winners.
-    others = winners.join(ids, winners["reddit_id"].eqNullSafe(ids["_id"]), "left_anti")
-    bucketed = others.unionByName(new.select(*_WINNER.fieldNames())).checkpoint(eager=True)
-    overwrite_partition(bucketed, store.winners, "bucket")
+    # Winners last.  A replay may append them twice, which changes no maximum.
+    new.select(*_WINNER.fieldNames()).hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(store.winners)
+
+
+def compact_winners(spark: SparkSession, store: MartStore) -> None:
+    """Reduce the stored winners to one row per post."""
+    shared_dir(spark)
+    overwrite_partition(dedup_latest(_read(spark, store.winners, _WINNER), "reddit_id").checkpoint(eager=True), store.winners, "bucket")
 
 
 def run_mart_stream(
@@ -141,14 +147,20 @@ def run_mart_stream(
     max_files_per_trigger: int | None = 1,
     extra_schema: list | None = None,
     buckets: int = DEFAULT_BUCKETS,
+    compact_every: int = DEFAULT_COMPACT_EVERY,
 ) -> DataFrame:
-    """Keep the mart at ``store.mart`` equal to the mart of all raw rows seen; returns it."""
+    """Keep the mart at ``store.mart`` equal to the mart of all raw rows seen; returns it.
+
+    The stored winners are compacted after every ``compact_every`` micro-batches.
+    """
     ensure_store(spark, store)
     schema = T.StructType(list(schemas.RAW.fields) + list(extra_schema or []))
     cols = schemas.RAW.fieldNames()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         apply_batch(spark, batch.select(*cols), store, buckets)
+        if (batch_id + 1) % compact_every == 0:
+            compact_winners(spark, store)
 
     stream = file_stream(spark, src, schema, fmt, max_files_per_trigger)
     run_batches(stream, handle, checkpoint)
