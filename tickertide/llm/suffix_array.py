@@ -27,14 +27,15 @@ def _sort_directly(wide: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarr
     """Sort suffixes by their first ``depth`` bytes at least; only unsettled groups are sorted again."""
     if len(starts) < 2:
         return starts
-    low = U64(24)
+    # The rest of each key numbers the suffixes.
+    low = U64(24 if len(starts) <= 1 << 24 else 32)
     keys = ((wide[starts] >> low) << low) | np.arange(len(starts), dtype=np.uint64)
     keys.sort()
-    starts = starts[(keys & U64((1 << 24) - 1)).astype(np.int64)]
+    starts = starts[(keys & ((U64(1) << low) - U64(1))).astype(np.int64)]
     prefix = keys >> low
     new = np.ones(len(starts), bool)
     new[1:] = prefix[1:] != prefix[:-1]
-    done = 5
+    done = 8 - int(low) // 8
     while done < depth:
         group = np.cumsum(new) - 1
         word = wide[starts + done]
@@ -57,7 +58,7 @@ def sort_suffixes(text: np.ndarray, wanted: np.ndarray, depth: int) -> tuple[np.
 
     Returns the positions in suffix order, and for each whether it shares its
     first ``depth`` bytes with the one before.  Order beyond ``depth`` bytes
-    is arbitrary.  ``text`` may hold 16 million bytes at most.
+    is arbitrary.
     """
     size = len(text)
     if not len(wanted):

@@ -6,7 +6,10 @@ and covers every byte of every text, in three steps over blocks of documents:
 
 1. Each string is named by the smallest 16-byte hash inside it, so equal
    strings share a name.  Neighbouring strings mostly share theirs and form a
-   run.  Names that only one document uses drop out.
+   run.  Names that only one document uses drop out.  A name can gather
+   different runs from very many documents, as at the edges of a passage that
+   they share.  Above ``batch_bytes`` its strings are named by a hash of the
+   whole string instead, which still lets equal ones meet.
 2. The remaining runs go to bins by name, one copy of each per block.  A
    suffix array over a bin, built by two-stage sorting, brings equal strings
    together; adjacent common prefixes tell where they start and end.
@@ -30,10 +33,9 @@ from tickertide.llm.work import block_count, cut
 
 _GRAM = 16  # bytes hashed to name a string
 _SLICE = 1 << 17  # bytes handled at once
-_BATCH = 3 << 20  # bytes of runs in one suffix array
 _NO_ID = np.iinfo(np.int64).max
 
-_NAMES = "bin int, block int, names binary, several binary"
+_NAMES = "bin int, block int, names binary, several binary, loads binary"
 _RUNS = "bin int, block int, names binary, owners binary, sizes binary, content binary"
 _BITS = "bin int, block int, size long, bits binary"
 _KEPT = "doc_id long, n_bytes long, kept binary, removed array<struct<start: long, end: long>>"
@@ -123,32 +125,52 @@ class _Block:
         self.names, self.starts, self.counts, self.rows = _runs(self.data, self.offsets, length)
         self.order = np.argsort(self.names)
 
-    def distinct_names(self) -> tuple[np.ndarray, np.ndarray]:
-        """The names in order, and whether more than one document of the block uses each."""
+    def _hashes(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Hashes of stretches of the texts, given in order of their starts."""
+        content = np.zeros(len(starts), np.uint64)
+        at = 0
+        while at < len(starts):
+            last = max(int(np.searchsorted(starts, starts[at] + _SLICE)), at + 1)
+            low, high = starts[at], int((starts[at:last] + sizes[at:last]).max())
+            content[at:last] = stretch_hash(prefix_hash(self.data[low:high]), starts[at:last] - low, starts[at:last] + sizes[at:last] - low)
+            at = last
+        return content
+
+    def distinct_names(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The names in order, whether more than one document of the block uses each, and the bytes of its different runs."""
         names, ids = self.names[self.order], self.ids[self.rows[self.order]]
         if not len(names):
-            return names, np.zeros(0, bool)
+            return names, np.zeros(0, bool), np.zeros(0, np.int64)
         first = np.flatnonzero(np.append(True, names[1:] != names[:-1]))
-        return names[first], np.minimum.reduceat(ids, first) != np.maximum.reduceat(ids, first)
-
-    def keep_shared(self, shared: np.ndarray) -> None:
+        uses = np.diff(np.append(first, len(names)))
+        loads = self.counts + self.length - 1
+        runs = np.sort(self.order[np.repeat(uses > 1, uses)])
+        _, once = np.unique(self._hashes(self.starts[runs], loads[runs]), return_index=True)
+        loads[np.delete(runs, once)] = 0
+        return names[first], np.minimum.reduceat(ids, first) != np.maximum.reduceat(ids, first), np.add.reduceat(loads[self.order], first)
+
+    def keep_shared(self, answers: np.ndarray) -> None:
         """Keep the runs under shared names and find the distinct ones among them.
 
+        ``answers`` has two flags for each name: shared and crowded.  Runs under
+        crowded names are cut into single strings, each named by its own hash.
         Of equal runs the one in the smallest document is the head; in later
         documents all its strings are repeats.
         """
         ordered = self.names[self.order]
         number = np.cumsum(np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)]) - 1
-        kept = np.sort(self.order[shared[number]])
-        names, starts, counts, rows = self.names[kept], self.starts[kept], self.counts[kept], self.rows[kept]
+        shared, crowded = np.zeros((2, len(ordered)), bool)
+        shared[self.order], crowded[self.order] = answers[number].T
+        kept = np.flatnonzero(shared)
+        names, starts, counts, rows, crowded = self.names[kept], self.starts[kept], self.counts[kept], self.rows[kept], crowded[kept]
+        if crowded.any():
+            pieces = np.where(crowded, counts, 1)
+            within = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            counts = np.repeat(np.where(crowded, 1, counts), pieces)
+            names, starts, rows, crowded = np.repeat(names, pieces), np.repeat(starts, pieces) + within, np.repeat(rows, pieces), np.repeat(crowded, pieces)
         sizes = counts + self.length - 1
-        content = np.zeros(len(kept), np.uint64)
-        at = 0
-        while at < len(kept):
-            last = max(int(np.searchsorted(starts, starts[at] + _SLICE)), at + 1)
-            low, high = starts[at], int((starts[at:last] + sizes[at:last]).max())
-            content[at:last] = stretch_hash(prefix_hash(self.data[low:high]), starts[at:last] - low, starts[at:last] + sizes[at:last] - low)
-            at = last
+        content = self._hashes(starts, sizes)
+        names = np.where(crowded, content, names)
         owners = self.ids[rows]
         order = np.lexsort((owners, content, names))
         self.names, self.starts, self.counts, self.sizes = names[order], starts[order], counts[order], sizes[order]
@@ -161,34 +183,43 @@ class _Block:
 
 def _ask_names(length: int, bins: int):
     def ask(table: pa.Table) -> pa.Table:
-        names, several = _Block(table, length).distinct_names()
+        names, several, loads = _Block(table, length).distinct_names()
         cuts = bin_cuts(names, bins)
         full = np.flatnonzero(np.diff(cuts))
         flags = [np.packbits(several[cuts[b] : cuts[b + 1]]).tobytes() for b in full]
         block = pa.array(np.full(len(full), table["block"][0].as_py()), pa.int32())
-        return pa.table([pa.array(full, pa.int32()), block, pack(names, np.append(cuts[full], len(names))), pa.array(flags, pa.binary())], ["bin", "block", "names", "several"])
+        edges = np.append(cuts[full], len(names))
+        # Eighths of a power of two, so that a byte is enough.
+        loads = np.ceil(8 * np.log2(loads)).astype(np.uint8)
+        return pa.table([pa.array(full, pa.int32()), block, pack(names, edges), pa.array(flags, pa.binary()), pack(loads, edges)], ["bin", "block", "names", "several", "loads"])
 
     return ask
 
 
-def _shared_names(table: pa.Table) -> pa.Table:
-    """Which names are used by several documents, for each block that asked."""
-    names, offsets = unpack(table["names"], np.uint64)
-    sizes = np.diff(offsets)
-    bits, places = unpack(table["several"], np.uint8)
-    several = np.concatenate([np.unpackbits(bits[a:b], count=int(n)) for a, b, n in zip(places[:-1], places[1:], sizes, strict=True)]).astype(bool)
-    ordered = np.sort(names)
-    repeated = np.unique(np.concatenate([ordered[1:][ordered[1:] == ordered[:-1]], names[several]]))
-    if not len(repeated):
-        return _answers(table, sizes, np.zeros(len(names), bool))
-    at = np.minimum(np.searchsorted(repeated, names), len(repeated) - 1)
-    return _answers(table, sizes, repeated[at] == names)
+def _shared_names(batch_bytes: int):
+    def answer(table: pa.Table) -> pa.Table:
+        """For each block that asked, which names are used by several documents, and which of them are crowded."""
+        names, offsets = unpack(table["names"], np.uint64)
+        sizes = np.diff(offsets)
+        bits, places = unpack(table["several"], np.uint8)
+        several = np.concatenate([np.unpackbits(bits[a:b], count=int(n)) for a, b, n in zip(places[:-1], places[1:], sizes, strict=True)]).astype(bool)
+        loads = np.exp2(unpack(table["loads"], np.uint8)[0] / 8)
+        order = np.argsort(names)
+        new = np.append(True, names[order][1:] != names[order][:-1])
+        first = np.flatnonzero(new)
+        shared = (np.diff(np.append(first, len(names))) > 1) | np.logical_or.reduceat(several[order], first)
+        crowded = shared & (np.add.reduceat(loads[order], first) > batch_bytes)
+        flags = np.zeros((len(names), 2), bool)
+        flags[order] = np.stack([shared, crowded], 1)[np.cumsum(new) - 1]
+        return _answers(table, 2 * sizes, flags.ravel())
+
+    return answer
 
 
 def _ask_runs(length: int, bins: int):
     def ask(table: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block(table, length)
-        block.keep_shared(_joined_bits(answers))
+        block.keep_shared(_joined_bits(answers).reshape(-1, 2))
         heads = block.heads
         names, sizes = block.names[heads], block.sizes[heads]
         cuts = bin_cuts(names, bins)
@@ -209,7 +240,7 @@ def _ask_runs(length: int, bins: int):
     return ask
 
 
-def _repeats(length: int):
+def _repeats(length: int, batch_bytes: int):
     def answer(table: pa.Table) -> pa.Table:
         """Which strings of each run also start in a document before the run's own."""
         names, offsets = unpack(table["names"], np.uint64)
@@ -227,7 +258,7 @@ def _repeats(length: int):
         at = 0
         while at < len(order):
             # Whole names only, since equal strings share one.
-            limit = int(np.searchsorted(loads, (loads[at - 1] if at else 0) + _BATCH, side="right"))
+            limit = int(np.searchsorted(loads, (loads[at - 1] if at else 0) + batch_bytes, side="right"))
             fits = edges[(edges > at) & (edges <= limit)] if limit < len(order) else np.array([len(order)])
             last = int(fits[-1]) if len(fits) else int(np.append(edges[edges > at], len(order))[0])
             runs = order[at:last]
@@ -257,7 +288,7 @@ def _cut_out(length: int):
         depth = np.zeros(len(data) + 1, np.int32)
         kind = answers["kind"].to_numpy()
         if len(block.names):
-            block.keep_shared(_joined_bits(answers.filter(pa.array(kind == 0))))
+            block.keep_shared(_joined_bits(answers.filter(pa.array(kind == 0))).reshape(-1, 2))
             repeat = _joined_bits(answers.filter(pa.array(kind == 1)))
             heads = block.heads
             places = np.append(0, np.cumsum(block.counts[heads]))
@@ -293,7 +324,7 @@ def _cut_out(length: int):
     return finish
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = 50, block_bytes: int = 8 << 20) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, length: int = 50, block_bytes: int = 8 << 20, batch_bytes: int = 3 << 20) -> DataFrame:
     """Remove from each text the bytes covered by a string of ``length`` bytes that an earlier document holds.
 
     ``docs`` needs ``doc_id`` (whole number) and ``text``; other columns are
@@ -303,6 +334,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, block_bytes: int
     input.  A null text counts as empty and is kept as an empty one.  A null
     id counts as later than any other.  Rows that share an id are the same
     document, so none of them is the other's repeat.  ``length`` is 32 at least.
+    Suffix arrays are built over about ``batch_bytes`` at a time.
     """
     if length < 32:
         raise ValueError("length must be 32 at least")
@@ -311,8 +343,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, block_bytes: int
     texts = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"))
     by_block = texts.groupBy("block")
     names = by_block.applyInArrow(_ask_names(length, blocks), _NAMES)
-    shared = cut(names.groupBy("bin").applyInArrow(_shared_names, _BITS), "shared-names")
+    shared = cut(names.groupBy("bin").applyInArrow(_shared_names(batch_bytes), _BITS), "shared-names")
     runs = by_block.cogroup(shared.groupBy("block")).applyInArrow(_ask_runs(length, blocks), _RUNS)
-    repeats = cut(runs.groupBy("bin").applyInArrow(_repeats(length), _BITS), "repeats")
+    repeats = cut(runs.groupBy("bin").applyInArrow(_repeats(length, batch_bytes), _BITS), "repeats")
     answers = shared.withColumn("kind", F.lit(0)).unionByName(repeats.withColumn("kind", F.lit(1)))
     return by_block.cogroup(answers.groupBy("block")).applyInArrow(_cut_out(length), _KEPT)
