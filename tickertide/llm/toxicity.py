@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tickertide.llm.arrays import pack, row_slices, unpack, utf8, words
 
 _SLICE = 1 << 20
+_ROWS, _TILE = 1000, 1000  # texts and terms whose pairs are counted at once
 
 
 @dataclass(frozen=True)
@@ -71,12 +72,44 @@ def _term_sets(table: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, int, np.
         yield first, last, terms[new], np.searchsorted(owner[new], np.arange(last - first + 1))
 
 
-def fit(terms: np.ndarray, offsets: np.ndarray, labels: np.ndarray, factors: int = 4, least_texts: int = 4, least_evidence: float = 4.0, passes: int = 30, decay: float = 5e-5) -> FactorMachine:
+def _toxic_together(terms: np.ndarray, owner: np.ndarray, labels: np.ndarray, texts: np.ndarray, toxic: np.ndarray, least_toxic: int, least_evidence: float) -> np.ndarray:
+    """Which terms have a partner with which they are toxic far more often than either is at all.
+
+    ``terms`` numbers the terms of the texts in ``owner``; ``texts`` and
+    ``toxic`` count each term's texts and toxic texts.
+    """
+    able = toxic >= least_toxic
+    number, share = np.cumsum(able) - 1, (toxic[able] / texts[able]).astype(np.float32)
+    found = np.zeros(len(share), bool)
+    kept = able[terms]
+    at, owner = number[terms[kept]], owner[kept]
+    cuts = np.searchsorted(owner, np.arange(0, len(labels) + _ROWS, _ROWS))
+    for low in range(0, len(share), _TILE):
+        tile = share[low : low + _TILE, None]
+        both, bad = np.zeros((2, len(tile), len(share) - low), np.float32)
+        for k, (first, last) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
+            has = np.zeros((min(_ROWS, len(labels) - k * _ROWS), len(share)), np.float32)
+            has[owner[first:last] - k * _ROWS, at[first:last]] = 1
+            has = has[:, low:]
+            both += has[:, :_TILE].T @ has
+            has = has[labels[k * _ROWS : k * _ROWS + len(has)] == 1]
+            bad += has[:, :_TILE].T @ has
+        usual = np.maximum(tile, share[low:])
+        strong = (bad >= least_toxic) & (bad - usual * both >= least_evidence * np.sqrt(usual * (1 - usual) * both + 1e-3))
+        found[low : low + _TILE] |= strong.any(1)
+        found[low:] |= strong.any(0)
+    able[able] = found
+    return able
+
+
+def fit(terms: np.ndarray, offsets: np.ndarray, labels: np.ndarray, factors: int = 4, least_texts: int = 4, least_evidence: float = 4.0, least_toxic_pairs: int = 8, least_pair_evidence: float = 8.0, passes: int = 30, decay: float = 5e-5) -> FactorMachine:
     """Fit a model to rows of term hashes with labels 0 and 1.
 
     Rows with equal terms count once.  Terms in fewer than ``least_texts`` of
     them are left out, and so are terms whose labels stay within
-    ``least_evidence`` standard errors of the overall share.
+    ``least_evidence`` standard errors of the overall share, unless they belong
+    to a pair that is toxic in ``least_toxic_pairs`` texts at least and
+    ``least_pair_evidence`` standard errors more often than its terms are.
     """
     owner = np.repeat(np.arange(len(labels)), np.diff(offsets))
     marks = np.zeros(len(labels), np.uint64)
@@ -89,7 +122,8 @@ def fit(terms: np.ndarray, offsets: np.ndarray, labels: np.ndarray, factors: int
     toxic = np.bincount(at, labels[owner[chosen[owner]]], len(vocabulary))
     # Standard scores of how often the label is 1 where the term occurs.
     evidence = np.abs(toxic - share * texts) / np.sqrt(share * (1 - share) * texts + 1e-9)
-    common = (texts >= least_texts) & (evidence >= least_evidence)
+    together = _toxic_together(at, owner[chosen[owner]], labels, texts, toxic, least_toxic_pairs, least_pair_evidence)
+    common = (texts >= least_texts) & ((evidence >= least_evidence) | together)
     number = np.cumsum(common) - 1
     owner = owner[chosen[owner]][common[at]]
     at = number[at[common[at]]]
