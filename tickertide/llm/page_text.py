@@ -37,7 +37,7 @@ _INLINE = frozenset(
 )
 # Text blocks whose end tag is often left out; a new block ends them.
 _LINES = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th option".split())
-# Words in class, id or role that mark a branch as something other than the article.
+# Words in class, id or role that mark a branch as something other than the article; inside an article, only as a whole name.
 _ASIDE_WORDS = frozenset(
     """ad ads advert advertisement adverts adbox banner sponsor sponsored promo promotion cookie cookies consent gdpr notice notices
     sidebar menu nav navbar navigation breadcrumb breadcrumbs footer contentinfo complementary comment comments disqus reply replies
@@ -133,9 +133,14 @@ def _read(page: str, pruned: frozenset[str], nodes: list[_Element] | None = None
         if tag in _LINES and stack[-1].tag == tag:
             stack.pop()
         parent = stack[-1]
-        names = " ".join(m[2].strip("\"'").lower() for m in _NAMED.finditer(attributes)) if "=" in attributes else ""
+        named = [(m[1].lower(), m[2].strip("\"'").lower()) for m in _NAMED.finditer(attributes)] if "=" in attributes else []
+        names = " ".join(name for _, name in named)
         label = f"{parent.path}/{tag}" + ("." + ".".join(_WORD.findall(names)) if names else "")
-        words = set(_WORD.findall(names))
+        words: set[str] = set()
+        for kind, name in named:
+            # Articles use such words for their subjects too, and ids are often made from headings; there only a whole name counts.
+            whole = parent.main or (kind == "id" and (tag == "section" or tag in _LINES))
+            words.update(name.split() if whole else _WORD.findall(name))
         aside = (
             parent.aside
             or tag in _SKIPPED
