@@ -80,6 +80,8 @@ def _read(page: str, pruned: frozenset[str], nodes: list[_Element] | None = None
     def end_line() -> None:
         text = _spaced("".join(line))
         line.clear()
+        if text and stack[-1].tag == "head":
+            stack.pop()
         if text and not stack[-1].aside:
             everything.append(text)
             if stack[-1].main:
@@ -130,7 +132,8 @@ def _read(page: str, pruned: frozenset[str], nodes: list[_Element] | None = None
             continue
         if tag in _VOID or attributes.endswith("/"):
             continue
-        if tag in _LINES and stack[-1].tag == tag:
+        # All that a head can hold was passed over above, so anything else ends one without an end tag.
+        if (tag in _LINES and stack[-1].tag == tag) or stack[-1].tag == "head":
             stack.pop()
         parent = stack[-1]
         named = [(m[1].lower(), m[2].strip("\"'").lower()) for m in _NAMED.finditer(attributes)] if "=" in attributes else []
