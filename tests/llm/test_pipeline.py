@@ -19,3 +19,11 @@ def test_stages_in_order(spark, scratch):
     assert ids <= {*range(60), 102, 103, None} and {r["size"] for r in got} == {1}
     assert all("abc123xyz" not in (r.text or "") for r in got)
     assert len({(r.padded_length, r.batch, r.place) for r in got}) == len(got)
+
+
+def test_one_row_of_each_group_of_copies_stays(spark, scratch):
+    """Repeated rows and copies without an id are reduced like others."""
+    texts = [" ".join(f"{name}{k}" for k in range(30)) for name in "abc"]
+    rows = [(7, texts[0]), (7, texts[0]), (None, texts[1]), (None, texts[1]), (None, texts[2]), (9, texts[2]), (8, texts[2]), (None, None)]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), scratch).collect()
+    assert sorted(map(tuple, kept), key=repr) == sorted([(7, texts[0]), (None, texts[1]), (8, texts[2]), (None, None)], key=repr)
