@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickertide.llm.centroids import centroid_digests, cluster_vectors
 from tickertide.llm.expressions import word_count
 from tickertide.llm.language_model import score_texts
+from tickertide.llm.languages import fit_languages, predict_languages
 from tickertide.llm.mixing import mix_sources
 from tickertide.llm.near_duplicates import near_duplicates
 from tickertide.llm.neighbours import nearest_neighbours
@@ -15,6 +19,7 @@ from tickertide.llm.page_text import extract_text
 from tickertide.llm.quality_rules import measure
 from tickertide.llm.secrets import find_secrets
 from tickertide.llm.suffix_dedup import remove_repeated_passages
+from tickertide.llm.token_alignment import align_tokens, summarise_alignment
 from tickertide.llm.toxicity import fit_toxicity, score_toxicity
 from tickertide.llm.work import cut
 from tickertide.session import prepare
@@ -117,3 +122,28 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     return nearest_neighbours(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def token_alignment(spark: SparkSession, tables_dir: str, tokenizers_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers align in each document; the folder defaults to TOKENIZER_DIR."""
+    folder = tokenizers_dir or os.environ["TOKENIZER_DIR"]
+    aligned = align_tokens(_table(spark, tables_dir, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    return summarise_alignment(aligned)
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of each vector, with how far its members lie from the centroid."""
+    vectors = _table(spark, tables_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    clustered, centroids = cluster_vectors(vectors, F.sha2(F.concat(F.lit("1:"), F.col("id").cast("string")), 256))
+    sums = {row["cluster"]: row["inertia"] for row in clustered.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    rows = [(n, sums.get(n, 0), sum(sums.values()), digest) for n, digest in enumerate(centroid_digests(centroids))]
+    totals = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return clustered.withColumnRenamed("id", "vec_id").join(F.broadcast(totals), "cluster").select("vec_id", "cluster", "distance", *totals.columns[1:])
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document, by a model that never saw a third of them."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    told = predict_languages(docs.select("doc_id", "text"), fit_languages(docs.where(~held_out)))
+    return told.select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), F.col("certainty").alias("score"))

@@ -40,6 +40,25 @@ def cut(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+class Stages:
+    """Successive states of one table, of which only the last two take up room.
+
+    Each state is written while the one before it is read, in place of the
+    state before that.  Both folders are new ones of this object.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark = spark
+        self._folders = [new_work_dir(spark, label) for _ in range(2)]
+
+    def write(self, df: DataFrame) -> DataFrame:
+        """Write the next state and read it back; the state before the last one is gone afterwards."""
+        self._folders.reverse()
+        with _shuffles_dropped(self._spark):
+            df.write.mode("overwrite").parquet(self._folders[0])
+        return self._spark.read.schema(df.schema).parquet(self._folders[0])
+
+
 def block_count(texts: DataFrame, column: str, block_bytes: int) -> int:
     """How many blocks of about ``block_bytes`` the texts fill; at least one for each shuffle partition."""
     total = texts.agg(F.sum(F.octet_length(column))).first()[0] or 0
