@@ -24,6 +24,7 @@ UNDETERMINED = "und"
 _LETTER = r"\p{L}"
 _LONGEST = 3  # bytes of an n-gram; its length and bytes take 34 bits of a key, which leaves room for 4
 _SLICE = 1 << 19  # bytes of text taken apart at once
+_PARTS = 64  # of a language, when texts to learn from are chosen
 _CELLS = 1 << 23  # cells of a presence matrix
 _RIDGE = 1e-4
 
@@ -99,10 +100,14 @@ def _sample(labelled: DataFrame, texts_per_language: int, longest: int) -> DataF
     known = labelled.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
     known = known.where(F.col("lang").isNotNull() & (F.octet_length("text") <= longest) & F.col("text").rlike(_LETTER))
     known = known.withColumn("hash", F.xxhash64("text", F.lit("sample")))
-    # Rows are chosen by their hashes; only then do the texts travel.
-    first = Window.partitionBy("lang").orderBy("hash")
-    chosen = known.select("lang", "hash").distinct().withColumn("place", F.row_number().over(first)).where(F.col("place") <= texts_per_language)
-    return cut(known.join(chosen, ["lang", "hash"]).groupBy("lang", "place").agg(F.min("text").alias("text")), "language-sample")
+    # Rows are chosen by their hashes alone, first within parts of a language, so that a large one is spread.
+    chosen = known.select("lang", "hash").distinct()
+    for groups in (["lang", F.pmod("hash", F.lit(_PARTS))], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*groups).orderBy("hash"))
+        chosen = chosen.withColumn("place", place).where(F.col("place") <= texts_per_language)
+    # Few rows: a bounded number for each language.
+    sample = known.join(F.broadcast(chosen), ["lang", "hash"])
+    return cut(sample.groupBy("lang", "place").agg(F.min("text").alias("text")), "language-sample")
 
 
 def fit_languages(labelled: DataFrame, texts_per_language: int = 300, landmarks_per_language: int = 16, longest: int = 20_000) -> LanguageModel | None:

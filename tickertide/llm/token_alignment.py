@@ -22,6 +22,7 @@ from tickertide.llm.tokenizer_files import ByteLevelTokenizer, PieceTokenizer
 from tickertide.llm.work import cut
 
 _SLICE = 1 << 20  # bytes of text aligned at once
+_TOKENS = 1 << 18  # tokens of either side written out or counted at once
 _GROUPS = "doc_id long, a array<int>, b array<int>, a_ends array<int>, b_ends array<int>"
 _DIGEST = "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, a array<int>, b array<int>"
 
@@ -125,10 +126,17 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
     return texts.mapInArrow(_aligned(byte_level, pieces), _GROUPS)
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of a bounded number of tokens; a longer row stands alone."""
+    for batch in batches:
+        for first, last in row_slices(batch.column("a").offsets.to_numpy(), _TOKENS):
+            yield batch.slice(first, last - first)
+
+
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Written-out groups as SHA-256, and the last token of each group on either side."""
     names = np.zeros(0, object)
-    for batch in batches:
+    for batch in _slices(batches):
         ids, counts, ends, groups = {}, {}, {}, None
         for side in "ab":
             tokens, inner = batch.column(side), batch.column(f"{side}_ends")
@@ -171,7 +179,7 @@ def _pairs(batch: pa.RecordBatch) -> np.ndarray:
 
 
 def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _slices(batches):
         yield pa.RecordBatch.from_arrays([pa.array(part) for part in np.unique(_pairs(batch), return_counts=True)], ["pair", "links"])
 
 
@@ -202,7 +210,7 @@ def summarise_alignment(aligned: DataFrame) -> DataFrame:
 
     def rated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, links, best = table.value
-        for batch in batches:
+        for batch in _slices(batches):
             at = np.searchsorted(pairs, _pairs(batch))
             borders = batch.column("a").offsets.to_numpy()
             totals = [np.diff(np.append(0, np.cumsum(part[at], dtype=np.int64))[borders - borders[0]]) for part in (best, links)]

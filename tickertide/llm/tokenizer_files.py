@@ -32,21 +32,23 @@ class ByteLevelTokenizer:
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
-            vocabulary = json.load(file)["model"]["vocab"]
-        bytes_of = _byte_characters()
-        special = {token.content for token in tokenizers.Tokenizer.from_file(path).get_added_tokens_decoder().values()}
+            stored = json.load(file)
+        vocabulary, bytes_of = stored["model"]["vocab"], _byte_characters()
+        special = {token["content"] for token in stored["added_tokens"]}
         ranks = {bytes(bytes_of[c] for c in token): n for token, n in vocabulary.items() if token not in special}
         self.token_bytes = [b""] * (max(vocabulary.values()) + 1)
         for token, n in ranks.items():
             self.token_bytes[n] = token
         self._fast = tiktoken.Encoding("byte-level", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self._thorough = tokenizers.Tokenizer.from_file(path)
-        self._thorough.encode_special_tokens = True
+        self._path, self._thorough = path, None
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         return [self._long(text) if len(text) > _LONG else np.array(self._fast.encode_ordinary(text), np.int64) for text in texts]
 
     def _long(self, text: str) -> np.ndarray:
+        if self._thorough is None:
+            self._thorough = tokenizers.Tokenizer.from_file(self._path)
+            self._thorough.encode_special_tokens = True
         return np.array(self._thorough.encode(text, add_special_tokens=False).ids, np.int64)
 
 
