@@ -63,10 +63,12 @@ def test_groups_counts_and_digests(spark, paths):
         best[b] = max(best[b], n)
     want = [(*row, len(links), sum(found[link] == best[link[1]] for link in links), sum(found[link] for link in links)) for *row, links in want]
     docs = spark.createDataFrame([(i, text, 0, "x") for i, text in rows], "doc_id long, text string, a int, n_a string").repartition(3)
-    got = [tuple(row) for row in summarise_alignment(align_tokens(docs, *paths)).collect()]
+    got = [tuple(row) for row in summarise_alignment(docs, *paths).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
     assert sum(row[1] == 0 for row in got) == 3  # null, empty and changed by a tokenizer
-    assert summarise_alignment(align_tokens(docs.limit(0), *paths)).count() == 0
+    assert summarise_alignment(docs.limit(0), *paths).count() == 0
+    aligned = align_tokens(docs.where("doc_id = 6"), *paths).first()
+    assert [len(aligned[side]) for side in "ab"] == [aligned[f"{side}_ends"][-1] for side in "ab"]
 
 
 def test_shared_ends_are_the_intersection():

@@ -19,7 +19,7 @@ from tickertide.llm.page_text import extract_text
 from tickertide.llm.quality_rules import measure
 from tickertide.llm.secrets import find_secrets
 from tickertide.llm.suffix_dedup import remove_repeated_passages
-from tickertide.llm.token_alignment import align_tokens, summarise_alignment
+from tickertide.llm.token_alignment import summarise_alignment
 from tickertide.llm.toxicity import fit_toxicity, score_toxicity
 from tickertide.llm.work import cut
 from tickertide.session import prepare
@@ -127,8 +127,7 @@ def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_alignment(spark: SparkSession, tables_dir: str, tokenizers_dir: str | None = None) -> DataFrame:
     """How the tokens of two tokenizers align in each document; the folder defaults to TOKENIZER_DIR."""
     folder = tokenizers_dir or os.environ["TOKENIZER_DIR"]
-    aligned = align_tokens(_table(spark, tables_dir, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
-    return summarise_alignment(aligned)
+    return summarise_alignment(_table(spark, tables_dir, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
 
 
 def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:

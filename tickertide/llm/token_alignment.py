@@ -21,8 +21,8 @@ from tickertide.llm.arrays import row_slices, utf8
 from tickertide.llm.tokenizer_files import ByteLevelTokenizer, PieceTokenizer
 from tickertide.llm.work import cut
 
-_SLICE = 1 << 20  # bytes of text aligned at once
-_TOKENS = 1 << 18  # tokens of either side written out or counted at once
+_SLICE = 1 << 18  # bytes of text aligned at once
+_TOKENS = 1 << 17  # tokens of either side written out or counted at once
 _GROUPS = "doc_id long, a array<int>, b array<int>, a_ends array<int>, b_ends array<int>"
 _DIGEST = "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, a array<int>, b array<int>"
 
@@ -114,6 +114,10 @@ def _aligned(byte_level: str, pieces: str):
     return align
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+
+
 def align_tokens(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
     """Per document of ``docs`` (doc_id, text): its tokens by two tokenizers, cut into groups of equal bytes.
 
@@ -122,8 +126,7 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
     for each group, how many tokens of ``a`` and ``b`` there are up to its end.  All
     four are empty if the text is null or empty, or if a tokenizer changes it.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(_aligned(byte_level, pieces), _GROUPS)
+    return _texts(docs).mapInArrow(_aligned(byte_level, pieces), _GROUPS)
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,8 +192,8 @@ def link_counts(digests: DataFrame) -> DataFrame:
     return found.groupBy("pair").agg(F.sum("links").alias("links"))
 
 
-def summarise_alignment(aligned: DataFrame) -> DataFrame:
-    """Counts per document of what ``align_tokens`` found, with the corpus-wide standing of its links.
+def summarise_alignment(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
+    """Counts per document of what ``align_tokens`` finds, with the corpus-wide standing of its links.
 
     A link joins two tokens that end together, which are the last of each
     group.  n_best counts the links whose pair is the most frequent of its b
@@ -201,7 +204,9 @@ def summarise_alignment(aligned: DataFrame) -> DataFrame:
     the shorter is an end of the longer, so there are at most as many pairs as
     the two vocabularies have bytes, however large the corpus is.
     """
-    digests = cut(aligned.mapInArrow(_digests, _DIGEST), "token-links")
+    align = _aligned(byte_level, pieces)
+    # Both steps in one pass, so that the tokens stay inside the task.
+    digests = cut(_texts(docs).mapInArrow(lambda batches: _digests(align(batches)), _DIGEST), "token-links")
     counts = link_counts(digests).toArrow().sort_by("pair")
     pairs, links = (counts.column(name).to_numpy() for name in ("pair", "links"))
     most = np.zeros(int(pairs[-1] >> 32) + 1 if len(pairs) else 0, np.int64)
