@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from tickertide.llm.arrays import row_slices, utf8
 from tickertide.llm.tokenizer_files import ByteLevelTokenizer, PieceTokenizer
-from tickertide.llm.work import cut
+from tickertide.llm.work import arrow_batches, cut
 
 _SLICE = 1 << 18  # bytes of text aligned at once
 _TOKENS = 1 << 17  # tokens of either side written out or counted at once
+_ROWS = 1000  # texts handed over at once; their tokens take several times their room
 _GROUPS = "doc_id long, a array<int>, b array<int>, a_ends array<int>, b_ends array<int>"
 _DIGEST = "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, a array<int>, b array<int>"
 
@@ -205,13 +206,15 @@ def summarise_alignment(docs: DataFrame, byte_level: str, pieces: str) -> DataFr
     the two vocabularies have bytes, however large the corpus is.
     """
     align = _aligned(byte_level, pieces)
-    # Both steps in one pass, so that the tokens stay inside the task.
-    digests = cut(_texts(docs).mapInArrow(lambda batches: _digests(align(batches)), _DIGEST), "token-links")
-    counts = link_counts(digests).toArrow().sort_by("pair")
+    spark = docs.sparkSession
+    with arrow_batches(spark, _ROWS):
+        # Both steps in one pass, so that the tokens stay inside the task.
+        digests = cut(_texts(docs).mapInArrow(lambda batches: _digests(align(batches)), _DIGEST), "token-links")
+        counts = link_counts(digests).toArrow().sort_by("pair")
     pairs, links = (counts.column(name).to_numpy() for name in ("pair", "links"))
     most = np.zeros(int(pairs[-1] >> 32) + 1 if len(pairs) else 0, np.int64)
     np.maximum.at(most, pairs >> 32, links)
-    table = digests.sparkSession.sparkContext.broadcast((pairs, links, links == most[pairs >> 32]))
+    table = spark.sparkContext.broadcast((pairs, links, links == most[pairs >> 32]))
 
     def rated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, links, best = table.value
@@ -226,4 +229,5 @@ def summarise_alignment(docs: DataFrame, byte_level: str, pieces: str) -> DataFr
             )
 
     schema = "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, n_links long, n_best long, count_sum long"
-    return digests.mapInArrow(rated, schema)
+    with arrow_batches(spark, _ROWS):
+        return cut(digests.mapInArrow(rated, schema), "alignment")

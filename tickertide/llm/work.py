@@ -13,17 +13,27 @@ _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @contextmanager
-def _shuffles_dropped(spark: SparkSession):
-    """Let Spark delete the shuffle files of each query as soon as it has ended."""
-    before = spark.conf.get(_CLEANUP, None)
-    spark.conf.set(_CLEANUP, "true")
+def _setting(spark: SparkSession, name: str, value: str):
+    """Change one session setting for a while."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
         if before is None:
-            spark.conf.unset(_CLEANUP)
+            spark.conf.unset(name)
         else:
-            spark.conf.set(_CLEANUP, before)
+            spark.conf.set(name, before)
+
+
+def _shuffles_dropped(spark: SparkSession):
+    """Let Spark delete the shuffle files of each query as soon as it has ended."""
+    return _setting(spark, _CLEANUP, "true")
+
+
+def arrow_batches(spark: SparkSession, rows: int):
+    """Hand Python at most ``rows`` rows at once in what runs meanwhile; for rows that are much larger than usual."""
+    return _setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
 
 
 def cut(df: DataFrame, label: str) -> DataFrame:
