@@ -1,4 +1,5 @@
 import datetime as dt
+import glob
 
 from tickertide import schemas
 from tickertide.operators import manifest as mf
@@ -48,3 +49,18 @@ def test_read_manifest_ids(spark, scratch):
     root = f"{scratch}/m2"
     ms.write_manifest(spark.createDataFrame([(D, "05", "a"), (D, "05", "b")], "ingest_date date, hour string, id string"), root)
     assert sorted(r.id for r in ms.read_manifest(spark, root, hour="05").collect()) == ["a", "b"]
+
+
+def test_one_long_hour_is_spread_over_tasks(spark, scratch):
+    ids = spark.range(1_000_000).selectExpr("DATE'2024-01-01' AS ingest_date", "'05' AS hour", "lower(hex(id * 7919 % 1000000)) AS id")
+    ids = ids.unionByName(spark.createDataFrame([(D, "04", "z"), (D, "06", "a")], ids.schema))
+    placed = mf.sort_manifest(ids).where("hour = '05'")
+    root = f"{scratch}/long"
+    ms.write_manifest(ids, root)
+    stored = ms.read_manifest_numbered(spark, root)
+    assert len(glob.glob(f"{root}/ingest_date=2024-01-01/hour=05/*.txt")) > 1
+    want = sorted(format(n, "x") for n in range(1_000_000))
+    for found in (placed.select("position", "id"), stored.where("hour = '05'").select("line_no", "id")):
+        rows = found.toPandas().sort_values(found.columns[0])
+        assert rows.iloc[:, 0].tolist() == list(range(1, 1_000_001)) and rows["id"].tolist() == want
+    assert sorted((row.hour, row.line_no) for row in stored.where("hour <> '05'").collect()) == [("04", 1), ("06", 1)]

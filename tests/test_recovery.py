@@ -11,6 +11,7 @@ from tickertide.operators import ingest as op
 from tickertide.operators.models import approx_ticker_posts_daily, stg_posts, stg_tickers, stock_mentions
 from tickertide.plans import cycle as cycle_plan
 from tickertide.plans import ingest as ingest_plan
+from tickertide.plans import load as load_plan
 from tickertide.plans import models as model_plan
 from tickertide.plans.recover import recover_ingest
 from tickertide.sources import landing as lz
@@ -125,15 +126,49 @@ def test_recovery_follows_the_landed_lines(spark, scratch):
     assert sorted(map(tuple, again.collect())) == [(D1, 0, 0, 2, 2), (D2, 0, 0, 1, 1)]
 
 
-@pytest.mark.parametrize("write", ["load_lines_to_raw", "rebuild_models"])
+@pytest.mark.parametrize("write", ["load_new_landings", "rebuild_models"])
 def test_hourly_cycle_finishes_after_a_stop(spark, scratch, monkeypatch, write):
     listing = listing_df(spark, [listing_row("a", title="GME", selftext="", fetch_seq=1)])
     store = ingest_plan.IngestStore(f"{scratch}/landing", f"{scratch}/manifests", f"{scratch}/raw")
     models = model_plan.ModelStore(f"{scratch}/posts", f"{scratch}/tickers", f"{scratch}/mart")
-    run = lambda: cycle_plan.run_hourly_cycle(spark, listing, ["stocks"], store, models, f"{scratch}/results")
+    run = lambda: cycle_plan.run_hourly_cycle(spark, listing, ["stocks"], store, f"{scratch}/ledger", f"{scratch}/bad", models, f"{scratch}/results")
     with monkeypatch.context() as patch:
         patch.setattr(cycle_plan, write, _stop)
         with pytest.raises(Stop):
             run()
     assert [(r.ticker, r.date, r.mentions) for r in run().collect()] == [("GME", D1, 1)]
     assert [r.id for r in rt.read_raw(spark, store.raw_root).collect()] == ["a"]
+
+
+def test_recovery_of_an_ingest_that_stopped_before_its_first_raw_write(spark, scratch):
+    lines = spark.createDataFrame([(D1, "10", "f", 1, _line("a", 0.0))], schemas.LANDING_LINES)
+    report = recover_ingest(spark, lines, f"{scratch}/manifests", f"{scratch}/raw")
+    assert [tuple(row) for row in report.collect()] == [(D1, 1, 0, 0, 1)]
+    assert [row.id for row in rt.read_raw(spark, f"{scratch}/raw").collect()] == ["a"]
+
+
+def test_cycles_over_quiet_hours_and_broken_lines(spark, scratch, monkeypatch):
+    store = ingest_plan.IngestStore(f"{scratch}/landing", f"{scratch}/manifests", f"{scratch}/raw")
+    models = model_plan.ModelStore(f"{scratch}/posts", f"{scratch}/tickers", f"{scratch}/mart")
+
+    def run(rows):
+        mart = cycle_plan.run_hourly_cycle(
+            spark, listing_df(spark, rows), ["stocks"], store, f"{scratch}/ledger", f"{scratch}/bad", models, f"{scratch}/results"
+        )
+        return sorted((r.ticker, r.mentions) for r in mart.collect())
+
+    # The very first hour has no posts: nothing is landed or loaded.
+    assert run([]) == []
+    broken = spark.createDataFrame([(D1, "09", "f", 1, "{broken"), (D1, "09", "f", 2, _line("old", 0.0, "AMC"))], schemas.LANDING_LINES)
+    lz.write_landing_lines(broken, store.landing_root)
+    first = listing_row("a", title="GME", selftext="", fetch_seq=1)
+    for _ in range(3):
+        assert run([first]) == [("AMC", 1), ("GME", 1)]
+        assert spark.read.parquet(f"{scratch}/bad").count() == 1
+    parsed = []
+    parse = load_plan.parse_landing
+    monkeypatch.setattr(load_plan, "parse_landing", lambda lines: parsed.append({r[0] for r in lines.select("ingest_date").collect()}) or parse(lines))
+    later = listing_row("b", title="TSLA", selftext="", fetch_seq=2, fetched_at="2024-01-02T08:00:00")
+    assert run([later]) == [("AMC", 1), ("GME", 1), ("TSLA", 1)]
+    assert run([later]) == [("AMC", 1), ("GME", 1), ("TSLA", 1)]
+    assert parsed == [{D2}]

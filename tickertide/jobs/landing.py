@@ -12,7 +12,7 @@ from tickertide.operators import manifest as mf
 from tickertide.operators.models import stock_mentions
 from tickertide.plans.cycle import run_hourly_cycle as cycle
 from tickertide.plans.ingest import IngestStore, batch_records, new_records
-from tickertide.plans.load import load_lines_to_raw
+from tickertide.plans.load import LoadStore, load_lines_to_raw, load_new_files
 from tickertide.plans.models import ModelStore, ensure_mart_table
 from tickertide.plans.models import upsert_mart_days as upsert
 from tickertide.plans.recover import recover_ingest as recover
@@ -113,6 +113,15 @@ def load_landing_to_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_lines_to_raw(spark, table(spark, tables_dir, "landing_lines"), location, quarantine_root)
 
 
+def load_new_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the landing files that no earlier run has loaded; returns the ledger of loaded files."""
+    location = _seed_raw_table(spark, tables_dir, "load-new")
+    root = location.rsplit("/", 1)[0]
+    lines = table(spark, tables_dir, "landing_lines")
+    files = lines.select("ingest_date", "hour", "file_name").distinct()
+    return load_new_files(spark, lines, files, LoadStore(location, f"{root}/ledger", f"{root}/quarantine"))
+
+
 def upsert_mart_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the mart, load the landing lines into raw, then rewrite only the changed mart days."""
     location = _seed_raw_table(spark, tables_dir, "upsert")
@@ -149,4 +158,4 @@ def run_hourly_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     lz.write_landing_lines(table(spark, tables_dir, "landing_lines"), store.landing_root)
     models = ModelStore(f"{root}/stg_posts", f"{root}/stg_tickers", f"{root}/mart")
     captures, names = table(spark, tables_dir, "listings"), table(spark, tables_dir, "communities")
-    return cycle(spark, captures, names, store, models, f"{root}/test_results", f"{root}/quarantine")
+    return cycle(spark, captures, names, store, f"{root}/ledger", f"{root}/quarantine", models, f"{root}/test_results")

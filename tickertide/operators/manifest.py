@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertide.functions.text import strip_whitespace
+from tickertide.operators.common import numbered
 
 
 def manifest_ids(lines: DataFrame) -> DataFrame:
@@ -28,12 +29,10 @@ def sort_manifest(ids: DataFrame) -> DataFrame:
     """1-based position of each id within its hour, ascending by code point.
 
     Spark compares strings by UTF-8 bytes, which orders exactly like Unicode
-    code points.  The window is partitioned by hour, so each hour sorts in
-    its own task; an hour holds at most (communities x list limit x runs per
-    hour) ids, a bound set by configuration rather than data volume.
+    code points.  A long hour is spread over several tasks.
     """
-    w = Window.partitionBy("ingest_date", "hour").orderBy("id")
-    return ids.select("ingest_date", "hour", "id", F.row_number().over(w).cast("int").alias("position"))
+    placed = numbered(ids.select("ingest_date", "hour", "id"), ["ingest_date", "hour"], ["id"], "position")
+    return placed.withColumn("position", F.col("position").cast("int"))
 
 
 def touched_hours(landed: DataFrame) -> DataFrame:

@@ -86,6 +86,11 @@ LANDING_LINES = T.StructType(
     ]
 )
 
+# One loaded landing file with its valid and its invalid lines.
+LOAD_LEDGER = T.StructType(
+    LANDING_LINES.fields[:3] + [T.StructField("loaded", T.LongType()), T.StructField("quarantined", T.LongType())]
+)
+
 STG_POSTS = T.StructType(
     [
         T.StructField("reddit_id", T.StringType()),

@@ -12,6 +12,7 @@ from tickertide.operators.landing import quarantine, valid_records
 from tickertide.schemas import LANDING_COLUMNS, PARTITION_FIELDS
 
 DEFAULT_CODEC = "snappy"
+LANDING_FILES = "ingest_date date, hour string, file_name string"
 
 # Schema used to read landing files as text: the hour folder stays a string.
 _TEXT_WITH_PARTITIONS = T.StructType([T.StructField("value", T.StringType())] + PARTITION_FIELDS)
@@ -48,19 +49,42 @@ def write_landing(records: DataFrame, root: str, codec: str = DEFAULT_CODEC, obs
     )
 
 
+def _nothing_landed(error: AnalysisException) -> bool:
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
+def landed_files(spark: SparkSession, root: str) -> DataFrame:
+    """The files of the landing zone by folder and name; none when nothing was ever landed.
+
+    Only the folders are listed: no file is opened.
+    """
+    try:
+        files = spark.read.format("binaryFile").load(root)
+    except AnalysisException as e:
+        if not _nothing_landed(e):
+            raise
+        return spark.createDataFrame([], LANDING_FILES)
+    path = F.col("_metadata.file_path")
+    return files.select(
+        F.regexp_extract(path, "/ingest_date=([^/]+)/", 1).cast("date").alias("ingest_date"),
+        F.regexp_extract(path, "/hour=([^/]+)/", 1).alias("hour"),
+        F.col("_metadata.file_name").alias("file_name"),
+    )
+
+
 def read_landing_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every physical line of the landing files with its folder and file.
+    """Every physical line of the landing files with its folder and file name; none when nothing was ever landed.
 
     Compressed files are decompressed by their extension.  ``line_no`` is not
     known from a distributed text scan; use the file name for provenance.
     """
-    df = spark.read.schema(_TEXT_WITH_PARTITIONS).text(root, lineSep="\n")
-    return df.select(
-        "ingest_date",
-        "hour",
-        F.input_file_name().alias("file_name"),
-        F.col("value").alias("line"),
-    )
+    try:
+        df = spark.read.schema(_TEXT_WITH_PARTITIONS).text(root, lineSep="\n")
+    except AnalysisException as e:
+        if not _nothing_landed(e):
+            raise
+        return spark.createDataFrame([], f"{LANDING_FILES}, line string")
+    return df.select("ingest_date", "hour", F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
 
 
 def read_landing(spark: SparkSession, root: str, ingest_dates: list | None = None) -> DataFrame:
@@ -69,13 +93,7 @@ def read_landing(spark: SparkSession, root: str, ingest_dates: list | None = Non
     Given ``ingest_dates``, only those day folders are scanned (partition
     pruning on the folder column).
     """
-    try:
-        lines = read_landing_lines(spark, root)
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        # Nothing was ever landed here.
-        lines = spark.createDataFrame([], "ingest_date date, hour string, file_name string, line string")
+    lines = read_landing_lines(spark, root)
     if ingest_dates is not None:
         lines = lines.where(F.col("ingest_date").isin(list(ingest_dates)))
     return valid_records(lines, keep=["ingest_date", "hour"])

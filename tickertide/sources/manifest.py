@@ -1,9 +1,9 @@
-"""The manifest store: one text file of sorted ids per landing hour."""
+"""The manifest store: a sorted list of ids per landing hour, as text files."""
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,14 +41,13 @@ def write_manifest(merged_ids: DataFrame, root: str) -> None:
     """Replace the id list of each hour present in ``merged_ids`` with its sorted ids.
 
     Only those hours' folders are replaced (dynamic partition overwrite);
-    every other hour is untouched.  Each hour is written by one task, sorted
-    by id as strings, one id per line, so that the hour's list is one file.
-    That task's load is bounded by configuration, not by data volume: one
-    hour holds at most (communities x list limit x runs per hour) ids.
+    every other hour is untouched.  Ids are dealt out in ranges of their order,
+    so a long hour is written by several tasks.  Its files, in the order of their
+    names, are then one sorted list with one id per line.
     """
     (
         merged_ids.select("ingest_date", "hour", "id")
-        .repartition("ingest_date", "hour")
+        .repartitionByRange("ingest_date", "hour", "id")
         .sortWithinPartitions("ingest_date", "hour", "id")
         .select(F.col("id").alias("value"), "ingest_date", "hour")
         .write.mode("overwrite")
@@ -59,14 +58,19 @@ def write_manifest(merged_ids: DataFrame, root: str) -> None:
 
 
 def read_manifest_numbered(spark: SparkSession, root: str) -> DataFrame:
-    """Stored manifest lines with their 1-based line number in the hour's file.
+    """Stored manifest lines with their 1-based line number in the hour's list.
 
-    Each hour's file is read whole by one task (an hour's id list is bounded
-    by one hour of collection) so that line positions are observed, not
-    derived.  The trailing newline does not make an extra line.
+    Each file is read whole, so that line positions are observed, not derived.
+    The lines of an hour's earlier files are added to them.  A trailing newline
+    does not make an extra line.
     """
     files = spark.read.schema(_TEXT_WITH_PARTITIONS).text(root, wholetext=True)
+    # Files are numbered by the task that wrote them.
+    task = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("long")
     lines = F.split(F.regexp_replace("value", r"\n$", ""), "\n")
-    return files.select("ingest_date", "hour", F.posexplode(lines).alias("_pos", "id")).select(
-        "ingest_date", "hour", (F.col("_pos") + 1).cast("int").alias("line_no"), "id"
-    )
+    files = files.select("ingest_date", "hour", F.struct(task.alias("task"), F.col("_metadata.file_name").alias("name")).alias("file"), lines.alias("ids"))
+    earlier = Window.partitionBy("ingest_date", "hour").orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    lengths = files.select("ingest_date", "hour", "file", F.size("ids").alias("size"))
+    offsets = lengths.select("file", "ingest_date", "hour", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
+    placed = files.select("ingest_date", "hour", "file", F.posexplode("ids").alias("at", "id")).join(offsets, ["ingest_date", "hour", "file"])
+    return placed.select("ingest_date", "hour", (F.col("before") + F.col("at") + 1).cast("int").alias("line_no"), "id")

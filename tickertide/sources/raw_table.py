@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -55,9 +56,20 @@ def describe_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame(rows, "column_name string, data_type string, is_partition boolean")
 
 
+def read_or_empty(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
+    """A Parquet table with its declared columns; one that was never written has no rows."""
+    try:
+        stored = spark.read.schema(schema).parquet(location)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+    return stored.select(*schema.fieldNames())
+
+
 def read_raw(spark: SparkSession, location: str) -> DataFrame:
-    """The raw table's rows with the declared schema."""
-    return spark.read.schema(schemas.RAW).parquet(location).select(*schemas.RAW.fieldNames())
+    """The raw table's rows with the declared schema; none before the first load."""
+    return read_or_empty(spark, location, schemas.RAW)
 
 
 def overwrite_partition(df: DataFrame, location: str, partition_col: str = schemas.RAW_PARTITION) -> None:
