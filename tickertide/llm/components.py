@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertide.llm.work import cut
+from tickertide.llm.work import Stages
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,14 +17,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     after a few turns.  A node with many links is spread by the joins.
     """
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
-    links, state = cut(links, "links"), None
+    stages, state = Stages(links.sparkSession, "links"), None
+    links = stages.write(links)
     while True:
         after = _state(links)
         if after == state:
             break
         state = after
-        links = cut(_towards_least(links, larger=True), "links")
-        links = cut(_towards_least(links, larger=False), "links")
+        links = stages.write(_towards_least(links, larger=True))
+        links = stages.write(_towards_least(links, larger=False).distinct())
     centres = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(centres)
 
@@ -47,4 +48,4 @@ def _towards_least(links: DataFrame, larger: bool) -> DataFrame:
     else:
         own = least.select(F.col("centre").alias("a"), F.col("least").alias("b"))
         moved = moved.select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(own)
-    return moved.where("a <> b").distinct()
+    return moved.where("a <> b")

@@ -6,16 +6,15 @@
    similar the sets are.
 2. Equal sets are one node from here on, however many copies there are.
 3. Nodes that agree in a band of samples share a bucket.  Every node is
-   compared with the smallest one of its buckets.
-4. Nodes that meet in buckets form a family.  Where a family is still in
-   several components, its nodes outside the largest one are compared with all
-   others, in blocks of bounded size that report one link for each pair of
-   components.
-5. Sketches discard pairs that are clearly apart.  What remains is confirmed on
-   the full shingle sets.
+   compared with the smallest one of its buckets.  Sketches discard pairs that
+   are clearly apart; the others are confirmed on the full shingle sets.
+4. Where a bucket is still in several components, the sketches of its nodes
+   outside the largest one are compared with all others, in blocks of bounded size.
+5. Components that come close in this way form a family.  Only the nodes that
+   came close are compared on their full sets.
 
 A group of n near copies thus costs about n comparisons, and no link between
-different components of a family is missed.
+different components is missed.
 """
 
 from __future__ import annotations
@@ -29,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tickertide.llm.arrays import U64, mix, row_slices, shingles, utf8, words
 from tickertide.llm.components import connected_components
-from tickertide.llm.work import cut
+from tickertide.llm.work import Slot, cut
 
 BANDS, ROWS = 24, 4  # two sets of similarity 0.8 share no band once in 300,000 pairs
 _SKETCH_WORDS = 8  # of 64 bits
@@ -112,12 +111,12 @@ def _odd_bits(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int, room: Slot) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     pairs = cut(pairs, "candidate-pairs")
     asked = pairs.select(F.col("a").alias("id")).union(pairs.select(F.col("b").alias("id"))).distinct()
     found = texts.join(asked, F.col("doc_id") == F.col("id"), "left_semi")
-    found = cut(found.mapInArrow(_shingle_sets(size), "doc_id long, shingles array<long>"), "shingle-sets")
+    found = room.write(found.mapInArrow(_shingle_sets(size), "doc_id long, shingles array<long>"))
     one, two = (found.select(F.col("doc_id").alias(n), F.col("shingles").alias(f"set_{n}")) for n in "ab")
     both = pairs.join(one, "a").join(two, "b")
     shared = F.size(F.array_intersect("set_a", "set_b"))
@@ -125,13 +124,52 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> D
     return cut(both.where(100 * F.col("shared") >= percent * (F.col("sizes") - F.col("shared"))).select("a", "b"), "confirmed-links")
 
 
-def _block(column: pa.Array, row: int) -> tuple[np.ndarray, ...]:
-    """Components, sketches, shingles and their offsets of the nodes in a block, and the nodes."""
-    fields = column[row].values
-    sets = fields.field("shingles")
-    offsets = sets.offsets.to_numpy().astype(np.int64)
-    sketches = fields.field("sketch").flatten().to_numpy().reshape(-1, _SKETCH_WORDS).view(np.uint64)
-    return fields.field("component").to_numpy(), sketches, sets.flatten().to_numpy(), offsets - offsets[0], fields.field("node").to_numpy()
+def _facing_blocks(rows: DataFrame, room: Slot) -> DataFrame:
+    """Pairs of blocks (one, two) in which all nodes of a group meet that are in different components.
+
+    ``rows`` has group, node, component and what else is to travel.  The nodes of
+    a group's largest component have blocks of their own, which never meet each
+    other, so a group that is nearly one component takes little work.
+    """
+    carried = [c for c in rows.columns if c != "group"]
+    parts = rows.groupBy("group", "component").count()
+    shape = parts.groupBy("group").agg(
+        F.max_by("component", F.struct("count", "component")).alias("main"), F.max("count").alias("inside"), F.sum("count").alias("members")
+    )
+    rows = rows.join(shape.where("members > inside"), "group")
+    first = F.ceil(F.col("inside") / _BLOCK)  # of the blocks outside the main component
+    others, hashed = F.ceil((F.col("members") - F.col("inside")) / _BLOCK), F.xxhash64("node")
+    block = F.when(F.col("component") == F.col("main"), F.pmod(hashed, first)).otherwise(first + F.pmod(hashed, others))
+    blocks = rows.groupBy("group", block.alias("block"), first.alias("first")).agg(F.collect_list(F.struct(*carried)).alias("one"))
+    blocks = room.write(blocks)
+    sent = blocks.where("block >= first").select("group", "one", F.explode(F.sequence(F.lit(0), "block")).alias("facing"))
+    return sent.join(blocks.select("group", F.col("block").alias("facing"), F.col("one").alias("two")), ["group", "facing"]).select("one", "two")
+
+
+def _close_nodes(fields: list[pa.Array], most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of nodes in two blocks that have close sketches and different components."""
+    groups = [each.field("component").to_numpy() for each in fields]
+    marks = [each.field("sketch").flatten().to_numpy().reshape(-1, _SKETCH_WORDS).view(np.uint64) for each in fields]
+    odd = np.zeros((len(groups[0]), len(groups[1])), np.int64)
+    for word in range(_SKETCH_WORDS):
+        odd += np.bitwise_count(marks[0][:, None, word] ^ marks[1][None, :, word])
+    return np.nonzero((odd <= most) & (groups[0][:, None] != groups[1][None, :]))
+
+
+def _close_across(most: int):
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Every node with a close one in another component, and that component."""
+        for batch in batches:
+            found = [np.zeros((3, 0), np.int64)]
+            for row in range(batch.num_rows):
+                fields = [batch.column(name)[row].values for name in ("one", "two")]
+                close = _close_nodes(fields, most)
+                node, component = ([each.field(name).to_numpy()[at] for each, at in zip(fields, close)] for name in ("node", "component"))
+                pairs = [np.stack([node[0], component[0], component[1]]), np.stack([node[1], component[1], component[0]])]
+                found.append(np.unique(np.concatenate(pairs, axis=1), axis=1))
+            yield pa.RecordBatch.from_arrays([pa.array(part) for part in np.concatenate(found, axis=1)], ["node", "component", "other"])
+
+    return compare
 
 
 def _shared_counts(one: np.ndarray, one_offsets: np.ndarray, two: np.ndarray, two_offsets: np.ndarray) -> np.ndarray:
@@ -151,55 +189,52 @@ def _shared_counts(one: np.ndarray, one_offsets: np.ndarray, two: np.ndarray, tw
     return shared.astype(np.int64)
 
 
-def _cross_links(most: int, percent: int):
+def _linked_across(most: int, percent: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One confirmed link for each two components of a pair of blocks that have any."""
+        """The pairs of components that have a confirmed link in a pair of blocks."""
         for batch in batches:
             found = [np.zeros((2, 0), np.int64)]
             for row in range(batch.num_rows):
-                groups, marks, sets, offsets, nodes = _block(batch.column("one"), row)
-                more_groups, more_marks, more_sets, more_offsets, more_nodes = _block(batch.column("two"), row)
-                odd = np.zeros((len(nodes), len(more_nodes)), np.int64)
-                for word in range(_SKETCH_WORDS):
-                    odd += np.bitwise_count(marks[:, None, word] ^ more_marks[None, :, word])
-                close = (odd <= most) & (groups[:, None] != more_groups[None, :])
-                if close.any():
-                    shared = _shared_counts(sets, offsets, more_sets, more_offsets)
-                    sizes = np.diff(offsets)[:, None] + np.diff(more_offsets)[None, :]
-                    a, b = np.nonzero(close & (100 * shared >= percent * (sizes - shared)))
-                    _, first = np.unique(np.stack([groups[a], more_groups[b]]), axis=1, return_index=True)
-                    found.append(np.stack([nodes[a[first]], more_nodes[b[first]]]))
-            links = np.concatenate(found, axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(links[0]), pa.array(links[1])], ["a", "b"])
+                fields = [batch.column(name)[row].values for name in ("one", "two")]
+                a, b = _close_nodes(fields, most)
+                if len(a):
+                    sets = [each.field("shingles") for each in fields]
+                    offsets = [each.offsets.to_numpy().astype(np.int64) for each in sets]
+                    offsets = [each - each[0] for each in offsets]
+                    shared = _shared_counts(sets[0].flatten().to_numpy(), offsets[0], sets[1].flatten().to_numpy(), offsets[1])[a, b]
+                    sizes = np.diff(offsets[0])[a] + np.diff(offsets[1])[b]
+                    linked = 100 * shared >= percent * (sizes - shared)
+                    groups = [each.field("component").to_numpy()[at[linked]] for each, at in zip(fields, (a, b))]
+                    found.append(np.unique(np.stack(groups), axis=1))
+            yield pa.RecordBatch.from_arrays([pa.array(part) for part in np.concatenate(found, axis=1)], ["a", "b"])
 
     return compare
 
 
-def _links_across(nodes: DataFrame, pairs: DataFrame, links: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links between components of one family that the comparison with the leaders did not find."""
-    components = connected_components(links).withColumnRenamed("component", "of_links")
-    placed = connected_components(pairs).withColumnRenamed("component", "family").join(components, "node", "left")
-    placed = cut(placed.select("node", "family", F.coalesce("of_links", "node").alias("component")), "families")
-    shares = placed.groupBy("family", "component").count()
-    mixed = shares.groupBy("family").agg(
-        F.max_by("component", F.struct("count", "component")).alias("main"), F.sum("count").alias("members"), F.count("*").alias("parts")
-    )
-    # In a family of two, the leader has already met the other.
-    placed = cut(placed.join(mixed.where("parts > 1 and members > 2"), "family"), "mixed-families")
-    wanted = texts.join(placed, F.col("doc_id") == F.col("node"), "left_semi")
-    sets = wanted.mapInArrow(_shingle_sets(size), "doc_id long, shingles array<long>")
-    blocks = F.ceil(F.col("members") / _BLOCK)
-    member = F.struct("component", "sketch", "shingles", "node")
-    whole = placed.join(sets, F.col("node") == F.col("doc_id")).drop("doc_id").join(nodes.select("doc_id", "sketch"), F.col("node") == F.col("doc_id"))
-    whole = whole.withColumns({"blocks": blocks, "block": F.pmod(F.xxhash64("node"), blocks)})
-    blocks = cut(
-        whole.groupBy("family", "block", "blocks").agg(F.collect_list(member).alias("one"), F.max(F.col("component") != F.col("main")).alias("outside")),
-        "family-blocks",
-    )
-    others = blocks.select("family", F.col("block").alias("facing"), F.col("one").alias("two"), F.col("outside").alias("also"))
-    sent = blocks.select("family", "outside", "one", F.explode(F.sequence(F.col("block"), F.col("blocks") - 1)).alias("facing"))
-    both = sent.join(others, ["family", "facing"]).where("outside or also").select("one", "two")
-    return both.mapInArrow(_cross_links(_most_odd_bits(percent), percent), "a long, b long")
+def _links_across(members: DataFrame, nodes: DataFrame, components: DataFrame, texts: DataFrame, size: int, percent: int, room: Slot) -> DataFrame | None:
+    """Links between components that the comparison with the leaders did not find, as pairs of components; None if no sketches are close.
+
+    Nodes meet in their buckets by sketch alone.  Full sets are fetched only for
+    nodes whose sketch is close to one of another component.
+    """
+    most = _most_odd_bits(percent)
+    known = F.coalesce("component", "doc_id").alias("component")
+    # In a bucket of two, the leader has already met the other.
+    crowded = members.where("members > 2").join(components, F.col("doc_id") == F.col("node"), "left").select("band", "doc_id", known)
+    mixed = crowded.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    rows = crowded.join(mixed, "band", "left_semi").join(nodes.select("doc_id", "sketch"), "doc_id")
+    rows = rows.select(F.col("band").alias("group"), F.col("doc_id").alias("node"), "component", "sketch")
+    close = _facing_blocks(rows, room).mapInArrow(_close_across(most), "node long, component long, other long")
+    close = cut(close.distinct(), "close-nodes")
+    if close.isEmpty():
+        return None
+    families = connected_components(close.select(F.col("component").alias("a"), F.col("other").alias("b")))
+    families = families.select(F.col("node").alias("component"), F.col("component").alias("group"))
+    wanted = close.select("node", "component").distinct().join(families, "component")
+    asked = wanted.join(nodes.select(F.col("doc_id").alias("node"), "sketch"), "node")
+    sets = texts.join(wanted, F.col("doc_id") == F.col("node"), "left_semi").mapInArrow(_shingle_sets(size), "doc_id long, shingles array<long>")
+    whole = asked.join(sets, F.col("doc_id") == F.col("node")).drop("doc_id")
+    return cut(_facing_blocks(whole, room).mapInArrow(_linked_across(most, percent), "a long, b long"), "links-across")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -219,16 +254,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     placed = nodes.select("doc_id", F.explode("bands").alias("band"))
     leaders = placed.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count("*").alias("members")).where("members > 1")
-    pairs = placed.join(leaders, "band").where("doc_id <> leader").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct()
-    pairs = cut(pairs, "bucket-pairs")
+    members = cut(placed.join(leaders, "band"), "bucket-members")
+    pairs = members.where("doc_id <> leader").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct()
     sketches = nodes.select("doc_id", "sketch")
     most = _most_odd_bits(percent)
     one, two = (sketches.select(F.col("doc_id").alias(n), F.col("sketch").alias(f"sketch_{n}")) for n in "ab")
     close = pairs.join(one, "a").join(two, "b").where(_odd_bits(F.col("sketch_a"), F.col("sketch_b")) <= most).select("a", "b")
-    links = _confirmed(close, texts, shingle_words, percent)
-    more = _links_across(nodes, pairs, links, texts, shingle_words, percent)
-    components = connected_components(links.unionByName(more))
+    # The largest intermediate tables follow each other in one place.
+    room = Slot(docs.sparkSession, "sets")
+    components = cut(connected_components(_confirmed(close, texts, shingle_words, percent, room)), "components")
+    more = _links_across(members, nodes, components, texts, shingle_words, percent, room)
+    room.clear()
 
     copies = sets.join(components, "node", "left").select("set_key", F.coalesce("component", "node").alias("component"))
+    if more is not None:
+        joined = connected_components(more).select(F.col("node").alias("component"), F.col("component").alias("joined"))
+        copies = copies.join(joined, "component", "left").select("set_key", F.coalesce("joined", "component").alias("component"))
     whole = signed.withColumn("set_key", F.when(F.col("n_shingles") > 0, F.col("set_key")))
     return whole.join(copies, "set_key", "left").select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))

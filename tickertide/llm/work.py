@@ -50,23 +50,33 @@ def cut(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
-class Stages:
-    """Successive states of one table, of which only the last two take up room.
-
-    Each state is written while the one before it is read, in place of the
-    state before that.  Both folders are new ones of this object.
-    """
+class Slot:
+    """A new folder that holds one intermediate table at a time."""
 
     def __init__(self, spark: SparkSession, label: str):
-        self._spark = spark
-        self._folders = [new_work_dir(spark, label) for _ in range(2)]
+        self._spark, self._folder = spark, new_work_dir(spark, label)
 
     def write(self, df: DataFrame) -> DataFrame:
-        """Write the next state and read it back; the state before the last one is gone afterwards."""
-        self._folders.reverse()
+        """Write a table in place of the last one, which ``df`` must not read, and read it back."""
         with _shuffles_dropped(self._spark):
-            df.write.mode("overwrite").parquet(self._folders[0])
-        return self._spark.read.schema(df.schema).parquet(self._folders[0])
+            df.write.mode("overwrite").parquet(self._folder)
+        return self._spark.read.schema(df.schema).parquet(self._folder)
+
+    def clear(self) -> None:
+        """Give back the room of a table that is no longer needed."""
+        self.write(self._spark.range(0))
+
+
+class Stages:
+    """Successive states of one table, of which only the last two take up room."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._slots = [Slot(spark, label) for _ in range(2)]
+
+    def write(self, df: DataFrame) -> DataFrame:
+        """Write the next state, which may read the last one, and read it back; older ones are gone."""
+        self._slots.reverse()
+        return self._slots[0].write(df)
 
 
 def block_count(texts: DataFrame, column: str, block_bytes: int) -> int:
