@@ -21,36 +21,54 @@ from tickertide.session import prepare
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the documents that a model fitted to the labelled ones finds clean."""
+    """Keep the documents that a model fitted to the labelled ones finds clean.
+
+    A null or empty text is judged like one without known words, which is clean as a rule.
+    """
     model = fit_toxicity(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
     return score_toxicity(docs, model, "_toxicity").where("_toxicity < 0.5").select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one row of each group of near copies, that with the smallest id; rows without an id come last."""
-    # Ids can be missing or repeated, so each row gets a key, written down to stay the same.
-    rows = cut(docs.select(F.monotonically_increasing_id().alias("key"), F.struct(*docs.columns).alias("row")), "keyed-rows")
-    groups = near_duplicates(rows.select(F.col("key").alias("doc_id"), "row.text")).select(F.col("doc_id").alias("key"), "component_id")
-    ids = rows.select("key", F.col("row.doc_id").alias("id"))
+    """Keep one row of each group of near copies, that with the smallest id; rows without an id come last.
+
+    Of rows with the same id and text one stays.  Texts that are null, empty or
+    without words have no other copies.
+    """
+    # Ids can be missing or repeated, so a document is told by its id and text together.
+    key = F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit("\n"), F.coalesce("text", F.lit("")))
+    keys = docs.select(key.alias("key"), F.col("doc_id").alias("id"))
+    groups = near_duplicates(docs.select(key.alias("doc_id"), "text")).select(F.col("doc_id").alias("key"), "component_id")
     first = F.min(F.struct(F.col("id").isNull().alias("missing"), "id", "key"))
-    kept = groups.join(ids, "key").groupBy("component_id").agg(first.alias("first")).select("first.key")
-    return rows.join(kept, "key", "left_semi").select("row.*")
+    kept = groups.join(keys, "key").groupBy("component_id").agg(first.alias("first")).select("first.key")
+    # The rows travel once: the last step finds those with equal keys already together.
+    rows = docs.select(key.alias("key"), F.struct(*docs.columns).alias("row")).join(kept, "key", "left_semi")
+    return rows.dropDuplicates(["key"]).select("row.*")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Replace passwords, keys and tokens in the texts by a mask."""
+    """Replace passwords, keys and tokens in the texts by a mask.
+
+    Null and empty texts stay as they are.
+    """
     return mask_secrets(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Bring the sources to their target shares; a document taken twice becomes two rows."""
+    """Bring the sources to their target shares; a document taken twice becomes two rows.
+
+    A null or empty text takes nothing of its source's share and stays.
+    """
     # The row travels as one value, so that its own columns can have any name.
     rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "source", word_count(F.col("text")).alias("size"))
     return mix_sources(rows).where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Give each document its place in a training batch of similar lengths."""
+    """Give each document its place in a training batch of similar lengths.
+
+    A null or empty text has no tokens and goes into the shortest bucket.
+    """
     return pack_documents(docs.withColumn("n_tokens", word_count(F.col("text"))))
 
 
