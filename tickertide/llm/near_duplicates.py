@@ -19,7 +19,7 @@ different components is missed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +28,12 @@ from pyspark.sql import functions as F
 
 from tickertide.llm.arrays import U64, mix, row_slices, shingles, utf8, words
 from tickertide.llm.components import connected_components
-from tickertide.llm.work import Slot, cut
+from tickertide.llm.work import Slot, arrow_batches, cut
 
 BANDS, ROWS = 24, 4  # two sets of similarity 0.8 share no band once in 300,000 pairs
 _SKETCH_WORDS = 8  # of 64 bits
 _BLOCK = 256  # nodes of a family compared at once
+_PAIRS = 16  # pairs of blocks handed over at once
 _COLUMNS = 8192  # shingles compared at once
 _SLICE = 1 << 20
 _FACTORS = np.random.default_rng(99).integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) | U64(1)
@@ -156,18 +157,60 @@ def _close_nodes(fields: list[pa.Array], most: int) -> tuple[np.ndarray, np.ndar
     return np.nonzero((odd <= most) & (groups[0][:, None] != groups[1][None, :]))
 
 
+def _rooted(pairs: np.ndarray) -> np.ndarray:
+    """Each member of the pairs (2 x n) beside the smallest one it is connected to."""
+    members, at = np.unique(pairs, return_inverse=True)
+    a, b = at.reshape(pairs.shape)
+    root = np.arange(len(members))
+    while True:
+        least = np.minimum(root[a], root[b])
+        after = root.copy()
+        np.minimum.at(after, a, least)
+        np.minimum.at(after, b, least)
+        after = after[after]
+        if np.array_equal(after, root):
+            return np.stack([members, members[root]])
+        root = after
+
+
+def _block_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
+    """The fields of both blocks of each pair."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            yield [batch.column(name)[row].values for name in ("one", "two")]
+
+
+def _folded(parts: Iterator[np.ndarray], fold: Callable[[np.ndarray], np.ndarray], rows: int) -> np.ndarray:
+    """``fold`` of all parts side by side, taken each time they have grown to twice what it left."""
+    kept, left, size = [np.zeros((rows, 0), np.int64)], 1 << 16, 0
+    for part in parts:
+        kept.append(part)
+        size += part.shape[1]
+        if size > 2 * left:
+            kept = [fold(np.concatenate(kept, axis=1))]
+            size = kept[0].shape[1]
+            left = max(left, size)
+    return fold(np.concatenate(kept, axis=1))
+
+
+def _tied_nodes(rows: np.ndarray) -> np.ndarray:
+    """Each node once, with its component and the smallest one that this is connected to by the rows (node, component, other)."""
+    ties = _rooted(rows[1:])
+    _, first = np.unique(rows[0], return_index=True)
+    node, component, _ = rows[:, first]
+    return np.stack([node, component, ties[1][np.searchsorted(ties[0], component)]])
+
+
 def _close_across(most: int):
+    def close(fields: list[pa.Array]) -> np.ndarray:
+        at = _close_nodes(fields, most)
+        node, component = ([each.field(name).to_numpy()[n] for each, n in zip(fields, at)] for name in ("node", "component"))
+        return np.stack([np.concatenate(node), np.concatenate(component), np.concatenate(component[::-1])])
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Every node with a close one in another component, and that component."""
-        for batch in batches:
-            found = [np.zeros((3, 0), np.int64)]
-            for row in range(batch.num_rows):
-                fields = [batch.column(name)[row].values for name in ("one", "two")]
-                close = _close_nodes(fields, most)
-                node, component = ([each.field(name).to_numpy()[at] for each, at in zip(fields, close)] for name in ("node", "component"))
-                pairs = [np.stack([node[0], component[0], component[1]]), np.stack([node[1], component[1], component[0]])]
-                found.append(np.unique(np.concatenate(pairs, axis=1), axis=1))
-            yield pa.RecordBatch.from_arrays([pa.array(part) for part in np.concatenate(found, axis=1)], ["node", "component", "other"])
+        """Every node with a close one in another component, and the smallest component that its own is tied to in this way."""
+        found = _folded(map(close, _block_pairs(batches)), _tied_nodes, 3)
+        yield pa.RecordBatch.from_arrays([pa.array(part) for part in found], ["node", "component", "other"])
 
     return compare
 
@@ -190,23 +233,21 @@ def _shared_counts(one: np.ndarray, one_offsets: np.ndarray, two: np.ndarray, tw
 
 
 def _linked_across(most: int, percent: int):
+    def linked(fields: list[pa.Array]) -> np.ndarray:
+        a, b = _close_nodes(fields, most)
+        if len(a):
+            sets = [each.field("shingles") for each in fields]
+            offsets = [each.offsets.to_numpy().astype(np.int64) for each in sets]
+            offsets = [each - each[0] for each in offsets]
+            shared = _shared_counts(sets[0].flatten().to_numpy(), offsets[0], sets[1].flatten().to_numpy(), offsets[1])[a, b]
+            enough = 100 * shared >= percent * (np.diff(offsets[0])[a] + np.diff(offsets[1])[b] - shared)
+            a, b = a[enough], b[enough]
+        return np.stack([each.field("component").to_numpy()[at] for each, at in zip(fields, (a, b))])
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The pairs of components that have a confirmed link in a pair of blocks."""
-        for batch in batches:
-            found = [np.zeros((2, 0), np.int64)]
-            for row in range(batch.num_rows):
-                fields = [batch.column(name)[row].values for name in ("one", "two")]
-                a, b = _close_nodes(fields, most)
-                if len(a):
-                    sets = [each.field("shingles") for each in fields]
-                    offsets = [each.offsets.to_numpy().astype(np.int64) for each in sets]
-                    offsets = [each - each[0] for each in offsets]
-                    shared = _shared_counts(sets[0].flatten().to_numpy(), offsets[0], sets[1].flatten().to_numpy(), offsets[1])[a, b]
-                    sizes = np.diff(offsets[0])[a] + np.diff(offsets[1])[b]
-                    linked = 100 * shared >= percent * (sizes - shared)
-                    groups = [each.field("component").to_numpy()[at[linked]] for each, at in zip(fields, (a, b))]
-                    found.append(np.unique(np.stack(groups), axis=1))
-            yield pa.RecordBatch.from_arrays([pa.array(part) for part in np.concatenate(found, axis=1)], ["a", "b"])
+        """Each component with confirmed links to others, and the smallest one that they lead to."""
+        found = _folded(map(linked, _block_pairs(batches)), _rooted, 2)
+        yield pa.RecordBatch.from_arrays([pa.array(part) for part in found], ["a", "b"])
 
     return compare
 
@@ -225,7 +266,8 @@ def _links_across(members: DataFrame, nodes: DataFrame, components: DataFrame, t
     rows = crowded.join(mixed, "band", "left_semi").join(nodes.select("doc_id", "sketch"), "doc_id")
     rows = rows.select(F.col("band").alias("group"), F.col("doc_id").alias("node"), "component", "sketch")
     close = _facing_blocks(rows, room).mapInArrow(_close_across(most), "node long, component long, other long")
-    close = cut(close.distinct(), "close-nodes")
+    with arrow_batches(texts.sparkSession, _PAIRS):
+        close = cut(close.distinct(), "close-nodes")
     if close.isEmpty():
         return None
     families = connected_components(close.select(F.col("component").alias("a"), F.col("other").alias("b")))
@@ -234,7 +276,9 @@ def _links_across(members: DataFrame, nodes: DataFrame, components: DataFrame, t
     asked = wanted.join(nodes.select(F.col("doc_id").alias("node"), "sketch"), "node")
     sets = texts.join(wanted, F.col("doc_id") == F.col("node"), "left_semi").mapInArrow(_shingle_sets(size), "doc_id long, shingles array<long>")
     whole = asked.join(sets, F.col("doc_id") == F.col("node")).drop("doc_id")
-    return cut(_facing_blocks(whole, room).mapInArrow(_linked_across(most, percent), "a long, b long"), "links-across")
+    found = _facing_blocks(whole, room).mapInArrow(_linked_across(most, percent), "a long, b long")
+    with arrow_batches(texts.sparkSession, _PAIRS):
+        return cut(found, "links-across")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
