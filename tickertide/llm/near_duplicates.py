@@ -115,7 +115,8 @@ def _odd_bits(a: Column, b: Column) -> Column:
 def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int, room: Slot) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     pairs = cut(pairs, "candidate-pairs")
-    asked = pairs.select(F.col("a").alias("id")).union(pairs.select(F.col("b").alias("id"))).distinct()
+    # Written down, so that Spark knows their size and moves the texts only if there are many.
+    asked = cut(pairs.select(F.col("a").alias("id")).union(pairs.select(F.col("b").alias("id"))).distinct(), "asked-nodes")
     found = texts.join(asked, F.col("doc_id") == F.col("id"), "left_semi")
     found = room.write(found.mapInArrow(_shingle_sets(size), "doc_id long, shingles array<long>"))
     one, two = (found.select(F.col("doc_id").alias(n), F.col("shingles").alias(f"set_{n}")) for n in "ab")
@@ -272,7 +273,7 @@ def _links_across(members: DataFrame, nodes: DataFrame, components: DataFrame, t
         return None
     families = connected_components(close.select(F.col("component").alias("a"), F.col("other").alias("b")))
     families = families.select(F.col("node").alias("component"), F.col("component").alias("group"))
-    wanted = close.select("node", "component").distinct().join(families, "component")
+    wanted = cut(close.select("node", "component").distinct().join(families, "component"), "asked-nodes")
     asked = wanted.join(nodes.select(F.col("doc_id").alias("node"), "sketch"), "node")
     sets = texts.join(wanted, F.col("doc_id") == F.col("node"), "left_semi").mapInArrow(_shingle_sets(size), "doc_id long, shingles array<long>")
     whole = asked.join(sets, F.col("doc_id") == F.col("node")).drop("doc_id")
