@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["listings", "raw_posts", "landing_lines", "manifests", "prices", "communities"]
+TABLES = ["listings", "raw_posts", "landing_lines", "manifests", "prices", "communities", "symbols"]
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

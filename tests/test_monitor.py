@@ -4,7 +4,9 @@ import pytest
 
 from fixtures import raw_df
 from tickertide.operators import monitor as op
+from tickertide.operators import reports
 from tickertide.operators.entities import recognise_names
+from tickertide.operators.models import stg_posts
 
 D = dt.date(2024, 1, 1)
 
@@ -58,3 +60,38 @@ def test_names_are_told_from_ordinary_words(spark):
     posts = spark.createDataFrame([(i, D, t, b) for i, t, b in texts], "reddit_id string, created_date date, title string, selftext string")
     got = sorted((r.reddit_id, r.position, r.mention, r.symbol, r.score) for r in recognise_names(posts, symbols, weights).collect())
     assert got == [("a", 3, "IT", "IT", 0.4), ("a", 6, "it", "IT", 1.6), ("b", 1, "Nyx Sons", "ARC", 0.3), ("b", 4, "ARC B", "ARC.B", 0.4)]
+
+
+def test_drift_between_equal_shifted_and_missing_distributions(spark):
+    ups = {0: [1, 2, 3, 4], 1: [1, 2, 3, 4], 3: [9, 9], 20: [1], 21: [None]}
+    rows = [("p", "s", "t", "", n, 0, None if n is None else n + 5, 0.0, _day(day)) for day, values in ups.items() for n in values]
+    for times in (1, 3):
+        found = op.engagement_drift(raw_df(spark, rows * times)).collect()
+        got = {(r.ingest_date, r.column_name): (r.day_values, r.baseline_values, r.distance) for r in found}
+        for column in ("ups", "engagement"):
+            assert [got[_day(day), column] for day in ups] == [
+                (4 * times, 0, None),
+                (4 * times, 4 * times, 0.0),
+                (2 * times, 8 * times, 1.0),
+                (times, 0, None),
+                (0, times, None),
+            ]
+        assert got[_day(21), "num_comments"] == (times, times, 0.0)
+
+
+def test_a_surge_beside_a_day_on_which_less_was_collected(spark):
+    counts = {("GME", 0): 10, ("AMC", 0): 10, ("GME", 5): 9, ("AMC", 5): 1, ("NEW", 5): 10, ("GME", 40): 1}
+    mart = spark.createDataFrame([(t, _day(n), m) for (t, n), m in counts.items()] + [("GME", None, 5)], "ticker string, date date, mentions long")
+    got = {(r.ticker, r.date): (r.expected, r.surge) for r in reports.mention_surges(mart).collect()}
+    assert len(got) == 6 and got["GME", _day(0)] == got["GME", _day(40)] == (None, None)
+    assert got["GME", _day(5)] == (10.0, pytest.approx(10 / 11)) and got["NEW", _day(5)] == (0.0, 11.0)
+
+
+def test_symbols_named_together_in_a_range_of_days(spark):
+    texts = {"a": "GME and AMC, GME", "b": "gme amc BRK.B", "c": "GME", "d": "none"}
+    rows = [(i, "s", text, "", 1, 0, 1, 86400.0 * n, D) for n, (i, text) in enumerate(texts.items())]
+    symbols = spark.createDataFrame([("GME", "G"), ("AMC", "A"), ("BRK.B", "B")], "symbol string, company string")
+    posts = stg_posts(raw_df(spark, rows))
+    assert [tuple(r) for r in reports.symbol_comentions(posts, symbols).collect()] == [("AMC", "GME", 2, 2, 3, 4 * 2 / 6)]
+    later = reports.symbol_comentions(posts, symbols, dt.date(1970, 1, 2), dt.date(1970, 1, 3))
+    assert [tuple(r) for r in later.collect()] == [("AMC", "GME", 1, 1, 2, 1.0)]

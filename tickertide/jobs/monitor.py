@@ -21,6 +21,11 @@ def raw_load_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return op.raw_load_anomalies(table(spark, tables_dir, "raw_posts"))
 
 
+def engagement_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each load day's votes and comments are distributed unlike the two weeks before."""
+    return op.engagement_drift(table(spark, tables_dir, "raw_posts"))
+
+
 def sentiment_leads_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether daily sentiment runs ahead of the reference coin's price, by lag."""
     return op.sentiment_leads_price(sentiment_vs_price(spark, tables_dir), table(spark, tables_dir, "prices"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertide.jobs.common import table
@@ -52,3 +54,14 @@ def community_ticker_mentions(spark: SparkSession, tables_dir: str) -> DataFrame
 def ticker_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First creation day of each ticker, with its mentions that day and in total."""
     return r.ticker_first_seen(_mart(spark, tables_dir))
+
+
+def mention_surges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's mentions of a ticker against what the two weeks before let expect."""
+    return r.mention_surges(_mart(spark, tables_dir))
+
+
+def symbol_comentions(spark: SparkSession, tables_dir: str, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
+    """Listed symbols that posts name together, over any range of days."""
+    posts = m.stg_posts(table(spark, tables_dir, "raw_posts"))
+    return r.symbol_comentions(posts, table(spark, tables_dir, "symbols"), first_day, last_day)

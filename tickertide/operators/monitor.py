@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,6 +65,35 @@ def raw_load_anomalies(raw: DataFrame, days: int = 14, least: int = 7, limit: fl
     return scored.withColumn("z_score", z).withColumn("anomaly", F.coalesce(odd, F.lit(False))).drop("_flat", "_usual")
 
 
+def engagement_drift(raw: DataFrame, days: int = 14, columns: Sequence[str] = ("ups", "num_comments", "engagement")) -> DataFrame:
+    """How far each load day's values are distributed unlike those of the ``days`` calendar days before.
+
+    distance is the largest gap between the two cumulative shares, from 0 (equal
+    distributions) to 1 (no overlap); it is null if either side has no values.
+    Equal values are counted first, so that a window holds each number of
+    votes or comments once, however many rows there are.
+    """
+    loads = raw.select("ingest_date").distinct()
+    one = lambda c: F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))
+    values = raw.select("ingest_date", F.inline(F.array(*map(one, columns)))).where("value is not null")
+    values = values.groupBy("ingest_date", "column_name", "value").count()
+    # Every value counts for its own day and for the baseline of the days after it.
+    after = F.explode(F.sequence(F.lit(0), F.lit(days))).alias("after")
+    shown = values.select(F.col("ingest_date").alias("_from"), "column_name", "value", "count", after)
+    shown = shown.withColumn("ingest_date", F.date_add("_from", F.col("after"))).join(loads, "ingest_date", "left_semi")
+    sides = [F.sum(F.when(F.col("after") == 0, F.col("count")).otherwise(0)), F.sum(F.when(F.col("after") > 0, F.col("count")).otherwise(0))]
+    both = shown.groupBy("ingest_date", "column_name", "value").agg(sides[0].alias("day"), sides[1].alias("baseline"))
+    group = Window.partitionBy("ingest_date", "column_name")
+    so_far = group.orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    share = lambda c: F.try_divide(F.sum(c).over(so_far), F.sum(c).over(group))
+    gaps = both.withColumn("gap", F.abs(share("day") - share("baseline")))
+    found = gaps.groupBy("ingest_date", "column_name").agg(
+        F.sum("day").alias("day_values"), F.sum("baseline").alias("baseline_values"), F.max("gap").alias("distance")
+    )
+    every = loads.select("ingest_date", F.explode(F.array(*map(F.lit, columns))).alias("column_name"))
+    return every.join(found, ["ingest_date", "column_name"], "left").na.fill(0, ["day_values", "baseline_values"])
+
+
 def sentiment_leads_price(daily: DataFrame, prices: DataFrame, most: int = 7) -> DataFrame:
     """Correlation of daily sentiment with the price change ``lag`` days later, for each lag up to ``most``.
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickertide.functions.text import extract_tickers, post_text
 from tickertide.functions.time import created_date
 
 DEFAULT_TOP_K = 10
@@ -101,3 +104,47 @@ def ticker_first_seen(mart: DataFrame) -> DataFrame:
         F.min_by("mentions", "date").cast("long").alias("first_day_mentions"),
         F.sum("mentions").cast("long").alias("total_mentions"),
     )
+
+
+def mention_surges(mart: DataFrame, days: int = 14) -> DataFrame:
+    """Each ticker's mentions per day beside what the ``days`` calendar days before let expect.
+
+    The expectation is the ticker's share of all mentions in those days, times all
+    mentions of the day, so a day on which less was collected does not look
+    quiet.  It is null if nothing was mentioned before.  A surge well above 1 is
+    news.  Mart rows without a day are left out.
+    """
+    dated = mart.where(F.col("date").isNotNull()).select("ticker", "date", "mentions")
+    frame = lambda window: window.orderBy(F.unix_date("date")).rangeBetween(-days, -1)
+    # One row per day: few, so one task orders them all.
+    totals = dated.groupBy("date").agg(F.sum("mentions").alias("all"))
+    totals = totals.withColumn("all_before", F.sum("all").over(frame(Window.partitionBy())))
+    before = F.coalesce(F.sum("mentions").over(frame(Window.partitionBy("ticker"))), F.lit(0))
+    expected = F.try_divide(F.col("before") * F.col("all"), F.col("all_before"))
+    rated = dated.withColumn("before", before).join(totals, "date").withColumn("expected", expected)
+    return rated.select("ticker", "date", "mentions", "expected", ((F.col("mentions") + 1) / (F.col("expected") + 1)).alias("surge"))
+
+
+def symbol_comentions(posts: DataFrame, symbols: DataFrame, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
+    """Pairs of listed symbols that staged posts name together, with how much oftener than by chance.
+
+    The days bound the posts' creation day, both inclusive; without them posts
+    without a day count too.  Naming a symbol again adds nothing.  lift is 1 if
+    two symbols meet as often as chance would have it.
+    """
+    if first_day is not None:
+        posts = posts.where(F.col("created_date") >= F.lit(first_day))
+    if last_day is not None:
+        posts = posts.where(F.col("created_date") <= F.lit(last_day))
+    tickers = posts.select(F.struct("reddit_id").alias("post"), F.explode(F.array_distinct(extract_tickers(post_text("title", "selftext")))).alias("ticker"))
+    named = tickers.join(symbols, F.col("ticker") == F.col("symbol"), "left_semi")
+    # A post names few listed symbols, so its pairs are made in place.
+    together = named.groupBy("post").agg(F.array_sort(F.collect_set("ticker")).alias("named"))
+    other = F.explode(F.expr("slice(named, at + 2, size(named))")).alias("symbol_b")
+    pairs = together.select("named", F.posexplode("named").alias("at", "symbol_a")).select("symbol_a", other)
+    each = named.groupBy("ticker").agg(F.count(F.lit(1)).alias("posts"))
+    a, b = (each.select(F.col("ticker").alias(f"symbol_{side}"), F.col("posts").alias(f"posts_{side}")) for side in "ab")
+    found = pairs.groupBy("symbol_a", "symbol_b").agg(F.count(F.lit(1)).alias("posts")).join(a, "symbol_a").join(b, "symbol_b")
+    found = found.crossJoin(F.broadcast(posts.agg(F.count(F.lit(1)).alias("all"))))  # one row
+    lift = F.col("posts").cast("double") * F.col("all") / (F.col("posts_a").cast("double") * F.col("posts_b"))
+    return found.select("symbol_a", "symbol_b", "posts", "posts_a", "posts_b", lift.alias("lift"))
