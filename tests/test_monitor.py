@@ -5,7 +5,7 @@ import pytest
 from fixtures import raw_df
 from tickertide.operators import monitor as op
 from tickertide.operators import reports
-from tickertide.operators.entities import recognise_names
+from tickertide.operators.entities import company_mentions, recognise_names
 from tickertide.operators.models import stg_posts
 
 D = dt.date(2024, 1, 1)
@@ -95,3 +95,13 @@ def test_symbols_named_together_in_a_range_of_days(spark):
     assert [tuple(r) for r in reports.symbol_comentions(posts, symbols).collect()] == [("AMC", "GME", 2, 2, 3, 4 * 2 / 6)]
     later = reports.symbol_comentions(posts, symbols, dt.date(1970, 1, 2), dt.date(1970, 1, 3))
     assert [tuple(r) for r in later.collect()] == [("AMC", "GME", 1, 1, 2, 1.0)]
+
+
+def test_companies_with_all_their_symbols(spark):
+    # Posts, symbols and labels are made up.
+    posts = spark.createDataFrame([("a", D, 5), ("b", D, None), (None, D, 2)], "reddit_id string, created_date date, engagement long")
+    names = [("a", "ARC", "Nyx"), ("a", "ARC.B", "Nyx"), ("b", "ARC", "Nyx"), (None, "HND", "Hands")]
+    names = spark.createDataFrame(names, "reddit_id string, symbol string, company string")
+    moods = spark.createDataFrame([("a", "POSITIVE"), ("b", "NEUTRAL"), (None, "NEGATIVE")], "reddit_id string, sentiment_label string")
+    got = sorted(tuple(r) for r in company_mentions(posts, names, moods).collect())
+    assert got == [("Hands", D, ["HND"], 1, 1, -1.0, 2), ("Nyx", D, ["ARC", "ARC.B"], 2, 3, 0.5, 5)]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickertide import schemas
 from tickertide.jobs.common import table, work_dir
+from tickertide.operators import history
 from tickertide.operators import models as m
 from tickertide.operators.quality import mart_grain_violations
 from tickertide.plans.models import ModelStore
@@ -18,6 +19,11 @@ def stock_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return m.stock_mentions(table(spark, tables_dir, "raw_posts"))
 
 
+def mart_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state of the mart with the load day on which it became known, for backtests."""
+    return history.mart_history(table(spark, tables_dir, "raw_posts"))
+
+
 def stg_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned raw posts, one row per post id, with creation time and day."""
     return m.stg_posts(table(spark, tables_dir, "raw_posts"))

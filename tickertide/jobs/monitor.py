@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickertide.jobs.common import table
 from tickertide.jobs.reports import sentiment_vs_price
 from tickertide.operators import monitor as op
+from tickertide.operators.entities import company_mentions as daily_companies
 from tickertide.operators.entities import recognise_names
 from tickertide.operators.models import stg_posts
 
@@ -40,3 +41,9 @@ def ticker_entity_recognition(spark: SparkSession, tables_dir: str) -> DataFrame
     """Mentions of listed symbols and companies in the staged posts, told from ordinary words by a trained model."""
     posts = stg_posts(table(spark, tables_dir, "raw_posts"))
     return recognise_names(posts, table(spark, tables_dir, "symbols"), table(spark, tables_dir, "entity_model"))
+
+
+def company_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily mentions and model sentiment of listed companies, all share classes together."""
+    posts = stg_posts(table(spark, tables_dir, "raw_posts"))
+    return daily_companies(posts, ticker_entity_recognition(spark, tables_dir), model_sentiment(spark, tables_dir))

@@ -57,3 +57,26 @@ def recognise_names(posts: DataFrame, symbols: DataFrame, weights: DataFrame) ->
     clues = found.withColumn("mention", mention).select(*columns, F.explode(features).alias("feature"))
     scored = clues.join(weights, "feature", "left").groupBy(*columns).agg((F.coalesce(F.sum("weight"), F.lit(0)) / 1000).alias("score"))
     return scored.where("score > 0")
+
+
+def company_mentions(posts: DataFrame, names: DataFrame, moods: DataFrame) -> DataFrame:
+    """Daily mart of companies: posts that name one, mentions, sentiment and engagement.
+
+    ``names`` holds the recognised mentions of the staged ``posts`` and ``moods``
+    their sentiment labels.  All symbols of a company count together.  A post
+    counts once in posts, avg_sentiment and total_engagement, however often it
+    names the company.
+    """
+    per_post = names.groupBy("company", "reddit_id").agg(F.count(F.lit(1)).alias("mentions"), F.collect_set("symbol").alias("symbols"))
+    score = F.when(F.col("sentiment_label") == "POSITIVE", 1.0).when(F.col("sentiment_label") == "NEGATIVE", -1.0).otherwise(0.0)
+    facts = posts.select(F.col("reddit_id").alias("_post"), F.col("created_date").alias("date"), "engagement")
+    moods = moods.select(F.col("reddit_id").alias("_mood"), score.alias("score"))
+    # The post without an id is one post, so nulls meet here.
+    joined = per_post.join(facts, F.col("reddit_id").eqNullSafe(F.col("_post"))).join(moods, F.col("reddit_id").eqNullSafe(F.col("_mood")))
+    return joined.groupBy("company", "date").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("symbols")))).alias("symbols"),
+        F.count(F.lit(1)).alias("posts"),
+        F.sum("mentions").alias("mentions"),
+        F.avg("score").alias("avg_sentiment"),
+        F.sum("engagement").alias("total_engagement"),
+    )

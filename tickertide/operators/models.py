@@ -26,10 +26,11 @@ from tickertide.operators.common import spread
 LATEST_ORDER = ["created_utc", "engagement", "ups", "num_comments", "title", "selftext", "subreddit"]
 
 
-def clean_posts(raw: DataFrame) -> DataFrame:
+def clean_posts(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Rename ``id`` to ``reddit_id`` and turn a missing title or body into ''.
 
-    Numbers and creation time are kept as they are, nulls included.
+    Numbers and creation time are kept as they are, nulls included.  ``keep``
+    names further columns to carry along.
     """
     return raw.select(
         F.col("id").cast("string").alias("reddit_id"),
@@ -40,6 +41,7 @@ def clean_posts(raw: DataFrame) -> DataFrame:
         F.col("num_comments").cast("long").alias("num_comments"),
         F.col("engagement").cast("long").alias("engagement"),
         F.col("created_utc").cast("double").alias("created_utc"),
+        *keep,
     )
 
 
