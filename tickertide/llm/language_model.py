@@ -27,7 +27,7 @@ _STEPS = 8  # histogram cells for each factor of two of a probability
 _NEVER = -(1 << 20)
 
 _COUNTS = "bin int, block int, keys binary, counts binary"
-_TOTALS = "bin int, block int, counts binary, tokens long, types long"
+_TOTALS = "bin int, block int, counts binary, high binary, tokens long, types long"
 _CELLS = "level int, pair int, single int, n long"
 _SCORES = "doc_id long, trained boolean, n_tokens long, n_known long, base_score double, score double"
 
@@ -77,8 +77,7 @@ class _Tokens:
 
     def totals(self, answers: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Corpus counts of each token, its predecessor and the pair."""
-        counts, _ = unpack(answers.sort_by("bin")["counts"], np.uint32)
-        return self._spread(counts.astype(np.int64)[np.cumsum(self.new) - 1])
+        return self._spread(_read_counts(answers.sort_by("bin"))[np.cumsum(self.new) - 1])
 
     def own(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The counts of the same within the token's own document."""
@@ -89,6 +88,15 @@ class _Tokens:
         return self._spread(np.repeat(np.diff(np.append(first, len(new))), np.diff(np.append(first, len(new)))))
 
 
+def _read_counts(answers: pa.Table) -> np.ndarray:
+    """Counts from their lower halves and, where a bin has any beyond 32 bits, their upper halves."""
+    low, offsets = unpack(answers["counts"], np.uint32)
+    high, tops = unpack(answers["high"], np.uint32)
+    counts = low.astype(np.int64)
+    counts[np.repeat(np.diff(tops) > 0, np.diff(offsets))] += high.astype(np.int64) << 32
+    return counts
+
+
 def _level(seen: np.ndarray) -> np.ndarray:
     return np.floor(np.log2(seen + 1.0)).astype(np.int64)
 
@@ -114,14 +122,16 @@ def _add_up(table: pa.Table) -> pa.Table:
     ordered = keys[order]
     first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
     sums = np.add.reduceat(counts[order].astype(np.int64), first)
-    totals = np.empty(len(keys), np.uint32)
-    totals[order] = np.repeat(np.minimum(sums, (1 << 32) - 1), np.diff(np.append(first, len(keys))))
+    totals = np.empty(len(keys), np.int64)
+    totals[order] = np.repeat(sums, np.diff(np.append(first, len(keys))))
+    high = (totals >> 32).astype(np.uint32)
     single = (ordered[first] & U64(1)).astype(bool)
     # The bin's own sums travel with its first row.
     tokens, types = np.zeros((2, table.num_rows), np.int64)
     tokens[0], types[0] = sums[single].sum(), (sums[single] > 0).sum()
-    columns = [table["bin"], table["block"], pack(totals, offsets), pa.array(tokens), pa.array(types)]
-    return pa.table(columns, ["bin", "block", "counts", "tokens", "types"])
+    # Few bins have counts that need upper halves; the others send none.
+    halves = [pack(totals.astype(np.uint32), offsets), pack(high, offsets if high.any() else np.zeros_like(offsets))]
+    return pa.table([table["bin"], table["block"], *halves, pa.array(tokens), pa.array(types)], ["bin", "block", "counts", "high", "tokens", "types"])
 
 
 def _cells(size: int):
