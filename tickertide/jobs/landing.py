@@ -15,6 +15,7 @@ from tickertide.plans.ingest import IngestStore, batch_records, new_records
 from tickertide.plans.load import LoadStore, load_lines_to_raw, load_new_files
 from tickertide.plans.models import ModelStore, ensure_mart_table
 from tickertide.plans.models import upsert_mart_days as upsert
+from tickertide.plans.purge import purge_communities as purge
 from tickertide.plans.recover import recover_ingest as recover
 from tickertide.sources import landing as lz
 from tickertide.sources import manifest as ms
@@ -159,3 +160,14 @@ def run_hourly_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     models = ModelStore(f"{root}/stg_posts", f"{root}/stg_tickers", f"{root}/mart")
     captures, names = table(spark, tables_dir, "listings"), table(spark, tables_dir, "communities")
     return cycle(spark, captures, names, store, f"{root}/ledger", f"{root}/quarantine", models, f"{root}/test_results")
+
+
+def purge_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove posts of communities that are no longer configured from all layers; what went and stayed per day."""
+    location = _seed_raw_table(spark, tables_dir, "purge")
+    root = location.rsplit("/", 1)[0]
+    store = IngestStore(f"{root}/landing", _seed_manifests(spark, tables_dir, root), location)
+    lz.write_landing_lines(table(spark, tables_dir, "landing_lines"), store.landing_root)
+    clean = IngestStore(f"{root}/clean/landing", f"{root}/clean/manifests", f"{root}/clean/raw_posts")
+    models = ModelStore(*(f"{root}/clean/{name}" for name in ("stg_posts", "stg_tickers", "mart")))
+    return purge(spark, table(spark, tables_dir, "communities"), store, clean, models, f"{root}/clean/test_results")

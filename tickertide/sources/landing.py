@@ -118,18 +118,19 @@ def recompress_landing(spark: SparkSession, src: str, dst: str, codec: str = "gz
     return back.select("ingest_date", "hour", F.col("value").alias("line"))
 
 
-def write_landing_lines(lines: DataFrame, root: str, codec: str = DEFAULT_CODEC) -> None:
+def write_landing_lines(lines: DataFrame, root: str, codec: str = DEFAULT_CODEC, mode: str = "append") -> None:
     """Write stored landing lines (ingest_date, hour, line) back as files in their folders.
 
     Lines keep their order within each hour when ``file_name`` and
-    ``line_no`` are given.
+    ``line_no`` are given.  With mode "overwrite" they replace the whole landing zone.
     """
     order = [c for c in ("ingest_date", "hour", "file_name", "line_no") if c in lines.columns]
     (
         lines.hint("rebalance", "ingest_date", "hour")
         .sortWithinPartitions(*order)
         .select(F.col("line").alias("value"), "ingest_date", "hour")
-        .write.mode("append")
+        .write.mode(mode)
+        .option("partitionOverwriteMode", "static")
         .partitionBy("ingest_date", "hour")
         .option("compression", codec)
         .text(root)
