@@ -3,7 +3,8 @@
 Each micro-batch goes through the batch ingest with the manifest as
 extended by earlier micro-batches.  Capture files must hold whole runs, and
 arrive in capture order, so that one run is never split across
-micro-batches.
+micro-batches.  Without a limit of files per trigger, a micro-batch takes
+all that has arrived, so a run may then consist of several files.
 """
 
 from __future__ import annotations
